@@ -1,0 +1,20 @@
+"""Joins that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, this library broadcasts.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on, how: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join, broadcasting ``small`` only when it holds at most ``max_rows`` rows.
+
+    Past the bound the join shuffles both sides and adaptive execution splits
+    skewed partitions; the result is the same either way.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
