@@ -36,7 +36,7 @@ def with_position(df: DataFrame, order: list[str], out: str = "pos", group: str
         base = F.element_at(offsets, pid)
     else:
         base = F.lit(0).cast("long")
-    result = tagged.withColumn(out, base + F.bitwise_and(F.col("_rid"), F.lit(_LOW_BITS)) + 1)
+    result = tagged.withColumn(out, base + F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)) + 1)
     if group:
         sizes = sorted(tuple(r) for r in ranged.groupBy(group).count().collect() if r[0] is not None)
         before = [0] + list(accumulate(c for _, c in sizes))[:-1]

@@ -82,6 +82,17 @@ class Part:
     max_ts: datetime | None
 
 
+@dataclass(frozen=True)
+class TableState:
+    """A committed snapshot of the log: live and all folders, next commit, applied batches and epochs."""
+
+    live: list
+    every: list
+    next_commit: int
+    batches: set
+    epochs: set
+
+
 def new_dir_id() -> int:
     """A fresh positive 63-bit folder id; never reused, even after a failed write."""
     return uuid.uuid4().int >> 65
@@ -166,29 +177,40 @@ class TimeSeriesTable:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def next_commit(self) -> int:
-        if not self.exists(self.spark, self.path):
-            return 0
-        row = self.log().agg(F.max("commit")).collect()[0][0]
-        return 0 if row is None else int(row) + 1
+        return self.state().next_commit
 
     def append_log(self, rows: list[tuple]) -> None:
         """Write one commit's log rows as a single file: the commit point."""
         df = self.spark.createDataFrame(rows, LOG_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def state(self) -> "TableState":
+        """Everything a writer needs from the log, from one read of it."""
+        if not self.exists(self.spark, self.path):
+            return TableState([], [], 0, set(), set())
+        wanted = ["commit", "kind", "epoch", "batch_id", "bucket", "op", "dir_id", "n_rows", "min_ts", "max_ts"]
+        rows = self.log().where(F.col("kind").isin("part", "drop", "batch", "commit")).select(*wanted).collect()
+        last_end: dict[int, int] = {}
+        for r in rows:
+            if r.kind == "drop" or (r.kind == "part" and r.op == "base"):
+                last_end[r.bucket] = max(last_end.get(r.bucket, -1), r.commit)
+        every = [
+            Part(r.bucket, r.dir_id, r.op, r.commit, r.n_rows, r.min_ts, r.max_ts) for r in rows if r.kind == "part"
+        ]
+        live = [p for p in every if p.commit >= last_end.get(p.bucket, -1)]
+        commits = [r.commit for r in rows]
+        return TableState(
+            sorted(live, key=lambda p: (p.bucket, p.commit)),
+            sorted(every, key=lambda p: (p.bucket, p.commit)),
+            (max(commits) + 1) if commits else 0,
+            {r.batch_id for r in rows if r.kind == "batch"},
+            {r.epoch for r in rows if r.epoch is not None},
+        )
+
     def parts(self, live_only: bool = True) -> list[Part]:
         """Folders of each partition (live ones by default), from the log."""
-        log = self.log().where(F.col("kind").isin("part", "drop"))
-        ends = log.where((F.col("kind") == "drop") | (F.col("op") == "base"))
-        base = ends.groupBy("bucket").agg(F.max("commit").alias("_base"))
-        parts = log.where(F.col("kind") == "part").join(base, "bucket", "left")
-        if live_only:
-            parts = parts.where(F.col("commit") >= F.coalesce(F.col("_base"), F.lit(-1)))
-        rows = parts.select("bucket", "dir_id", "op", "commit", "n_rows", "min_ts", "max_ts").collect()
-        return sorted(
-            (Part(r.bucket, r.dir_id, r.op, r.commit, r.n_rows, r.min_ts, r.max_ts) for r in rows),
-            key=lambda p: (p.bucket, p.commit),
-        )
+        st = self.state()
+        return st.live if live_only else st.every
 
     def max_ts(self) -> datetime | None:
         values = [p.max_ts for p in self.parts() if p.max_ts is not None]
@@ -261,7 +283,7 @@ class TimeSeriesTable:
             out = out.withColumn("_sym", self.sym_expr(F.col(self.spec.index_column)))
         return out
 
-    def write_folder(self, rows: DataFrame, dir_id: int) -> list[tuple]:
+    def write_folder(self, rows: DataFrame, dir_id: int, stats: bool = True) -> list[tuple]:
         """Write prepared rows to a new folder; return (bucket, n, min_ts, max_ts) per partition.
 
         Range partitioning on (partition, hash folder, time, sequence) keeps
@@ -280,17 +302,19 @@ class TimeSeriesTable:
             .parquet(out)
         )
         fs.mark_made(out)
+        if not stats:
+            return []
         written = self.spark.read.schema(self._stored_schema(with_version=False)).parquet(out)
         ts = F.col(self.spec.ts_column)
         stats = written.groupBy("_bucket").agg(F.count(F.lit(1)), F.min(ts), F.max(ts)).collect()
         return [tuple(r) for r in stats]
 
-    def write_quarantine(self, rows: DataFrame, dir_id: int, reason: str) -> int:
+    def write_quarantine(self, rows: DataFrame, dir_id: int, reason: str, count: bool = True) -> int:
         out = f"{self.quarantine_path}/_v={dir_id}"
         cols = self.columns + [BATCH_COL]
         rows.select(*cols).withColumn("reason", F.lit(reason)).write.mode("errorifexists").parquet(out)
         fs.mark_made(out)
-        return self.spark.read.parquet(out).count()
+        return self.spark.read.parquet(out).count() if count else -1
 
 
 def create_table(
