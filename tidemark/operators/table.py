@@ -231,7 +231,9 @@ class TimeSeriesTable:
         Only the live folders of those partitions are listed and read; the
         caller still filters rows on the timestamp itself.
         """
-        live = self.parts() if parts is None else parts
+        state = self.state() if parts is None else None
+        live = state.live if parts is None else parts
+        every = state.every if state is not None else live
         wanted = [
             p
             for p in live
@@ -242,7 +244,21 @@ class TimeSeriesTable:
         if not wanted:
             df = self.spark.createDataFrame([], schema)
         else:
-            paths = [f"{self.data_path}/_v={p.dir_id}/_bucket={p.bucket}" for p in wanted]
+            # A folder whose every partition is wanted is read whole (one
+            # listing); otherwise only its wanted partitions are listed.
+            wanted_keys = {(p.dir_id, p.bucket) for p in wanted}
+            in_dir: dict[int, set] = {}
+            for p in every:
+                in_dir.setdefault(p.dir_id, set()).add(p.bucket)
+            paths = []
+            for dir_id in sorted({p.dir_id for p in wanted}):
+                if all((dir_id, b) in wanted_keys for b in in_dir.get(dir_id, ())):
+                    paths.append(f"{self.data_path}/_v={dir_id}")
+                else:
+                    paths.extend(
+                        f"{self.data_path}/_v={dir_id}/_bucket={b}"
+                        for b in sorted(b for d, b in wanted_keys if d == dir_id)
+                    )
             df = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
         if hidden:
             return df
@@ -293,9 +309,12 @@ class TimeSeriesTable:
         order = self.partition_columns + self.spec.order_columns
         cols = self.columns + [BATCH_COL] + self.partition_columns
         out = f"{self.data_path}/_v={dir_id}"
+        # An explicit task count: adaptive coalescing would otherwise fold a
+        # small input into one task that writes every folder serially.
+        width = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
         (
             rows.select(*cols)
-            .repartitionByRange(*order)
+            .repartitionByRange(width, *order)
             .sortWithinPartitions(*order)
             .write.mode("errorifexists")
             .partitionBy(*self.partition_columns)
@@ -345,6 +364,7 @@ def create_table(
     for extra in (spec.index_column, spec.seq_column):
         if extra and extra not in user.columns:
             raise ValueError(f"no column {extra!r}")
+    spec = spec.resolved()
     table = TimeSeriesTable(spark, path, spec, user.schema)
     meta = {"spec": json.loads(spec.to_json()), "schema": json.loads(user.schema.json())}
     # A spec left by a create that never committed is overwritten; the

@@ -33,6 +33,7 @@ class TableSpec:
     index_column: str | None = None
     index_capacity: int | None = None
     seq_column: str | None = None
+    index_folders: int | None = None
 
     def __post_init__(self):
         unit = normalize_unit(self.unit)
@@ -42,15 +43,25 @@ class TableSpec:
             raise ValueError(f"unknown partition unit {self.unit!r}; use one of {UNITS}")
         if self.index_capacity is not None and self.index_capacity <= 0:
             raise ValueError("index capacity must be positive")
+        if self.index_folders is not None and self.index_folders <= 0:
+            raise ValueError("index folders must be positive")
         object.__setattr__(self, "unit", unit)
 
     @property
     def index_buckets(self) -> int:
-        """Hash directories per partition: one per 16 expected values, 1 to 16."""
+        """Hash folders per partition: one per 16 expected values, 1 to 16.
+
+        Hour and day partitions are many and small, so they get one folder per
+        32 expected values, keeping files per partition few.  A stored table
+        records the number it was written with in ``index_folders``.
+        """
         if not self.index_column:
             return 0
+        if self.index_folders is not None:
+            return self.index_folders
         capacity = self.index_capacity or 128
-        return max(1, min(16, capacity // 16))
+        per_folder = 32 if self.unit in ("hour", "day") else 16
+        return max(1, min(16, capacity // per_folder))
 
     @property
     def order_columns(self) -> list[str]:
@@ -59,6 +70,14 @@ class TableSpec:
             cols.append(self.seq_column)
         return cols
 
+    def resolved(self) -> "TableSpec":
+        """This spec with the hash folder count fixed, as stored beside a table."""
+        if not self.index_column or self.index_folders is not None:
+            return self
+        return TableSpec(
+            self.ts_column, self.unit, self.index_column, self.index_capacity, self.seq_column, self.index_buckets
+        )
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
 
