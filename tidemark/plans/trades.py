@@ -125,6 +125,17 @@ def flagship_whole_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagship(spark, data_dir, whole_period=True)
 
 
+def _duck_text(col: str) -> str:
+    return f"CASE WHEN isnan({col}) THEN 'NaN' ELSE CAST({col} AS VARCHAR) END"
+
+
+RENDER_TRADE_ROWS_SQL = (
+    f"SELECT seq, symbol || ' [price=' || {_duck_text('price')} || ', amount=' || {_duck_text('amount')} "
+    "|| ', timestamp=' || strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') || ']' AS line "
+    f"FROM ({FLAGSHIP_QUERY_SQL})"
+)
+
+
 def render_trade_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flagship row as one log line: 'SYM [price=P, amount=A, timestamp=T]'."""
     rows = flagship(spark, data_dir)
@@ -329,6 +340,42 @@ def symbol_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------- requests
+def _duck_bounds(col: str, prefix: str) -> str:
+    """DuckDB expressions for a partial date's start and end (null when malformed)."""
+    x = f"trim({col})"
+    ok = f"regexp_full_match({x}, '[0-9]{{4}}(-[0-9]{{2}}(-[0-9]{{2}}(T[0-9]{{2}}(:[0-9]{{2}}(:[0-9]{{2}})?)?)?)?)?')"
+    fmts = [(4, "%Y", "1 YEAR"), (7, "%Y-%m", "1 MONTH"), (10, "%Y-%m-%d", "1 DAY"),
+            (13, "%Y-%m-%dT%H", "1 HOUR"), (16, "%Y-%m-%dT%H:%M", "1 MINUTE"), (19, "%Y-%m-%dT%H:%M:%S", "1 SECOND")]
+    start = "CASE " + " ".join(f"WHEN length({x}) = {n} THEN try_strptime({x}, '{f}')" for n, f, _ in fmts) + " END"
+    step = "CASE " + " ".join(f"WHEN length({x}) = {n} THEN INTERVAL {i}" for n, _, i in fmts) + " END"
+    return (
+        f"timezone('UTC', CASE WHEN {ok} THEN {start} END) AS {prefix}_start, "
+        f"timezone('UTC', CASE WHEN {ok} THEN {start} + {step} END) AS {prefix}_end"
+    )
+
+
+PARSE_PERIOD_BOUNDS_SQL = (
+    f"SELECT request_id, {_duck_bounds('period_from', 'from')}, {_duck_bounds('period_to', 'to')} "
+    "FROM filter_requests"
+)
+
+_REQUEST_MATCHES = (
+    f"{STORED}, req AS (SELECT request_id, symbol, min_price, min_amount, coalesce(whole_period, false) AS w, "
+    f"{_duck_bounds('period_from', 'from')}, {_duck_bounds('period_to', 'to')} FROM filter_requests), "
+    "m AS (SELECT r.request_id, s.seq, s.ts FROM req r JOIN stored s ON s.symbol = r.symbol "
+    "AND s.price > r.min_price AND s.amount > r.min_amount AND s.ts >= r.from_start "
+    "AND ((r.w AND s.ts < r.to_end) OR (NOT r.w AND s.ts <= r.to_start)))"
+)
+
+BATCH_REQUEST_ROWS_SQL = f"WITH {_REQUEST_MATCHES} SELECT request_id, seq, ts FROM m"
+
+BATCH_REQUEST_COUNTS_SQL = (
+    f"WITH {_REQUEST_MATCHES}, c AS (SELECT request_id, count(*) AS n FROM m GROUP BY request_id) "
+    "SELECT r.request_id, CASE WHEN r.from_start IS NULL OR r.to_start IS NULL THEN NULL "
+    "ELSE coalesce(c.n, 0) END AS n_rows FROM req r LEFT JOIN c USING (request_id)"
+)
+
+
 def parse_period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved request's partial dates as period start and end instants (null when malformed)."""
     reqs = _raw(spark, data_dir, "filter_requests")
