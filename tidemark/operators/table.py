@@ -56,6 +56,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("n_replayed", T.LongType()),
         T.StructField("n_rejected", T.LongType()),
         T.StructField("new_partition", T.BooleanType()),
+        T.StructField("location", T.StringType()),
     ]
 )
 LOG_FIELDS = LOG_SCHEMA.fieldNames()
@@ -80,6 +81,7 @@ class Part:
     n_rows: int
     min_ts: datetime | None
     max_ts: datetime | None
+    location: str | None = None
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,10 @@ class TableState:
     next_commit: int
     batches: set
     epochs: set
+    quarantine: list = ()
+
+
+_STATE_CACHE: dict[str, tuple] = {}
 
 
 def new_dir_id() -> int:
@@ -185,27 +191,41 @@ class TimeSeriesTable:
         df.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def state(self) -> "TableState":
-        """Everything a writer needs from the log, from one read of it."""
-        if not self.exists(self.spark, self.path):
+        """Everything readers and writers need from the log, from one read of it.
+
+        The parsed log is cached per table and reused while the log folder's
+        listing (file names and sizes) is unchanged, so repeated reads of an
+        unchanged table run no Spark job for their metadata.
+        """
+        key = fs.listing(self.spark, self.log_path)
+        cached = _STATE_CACHE.get(self.log_path)
+        if cached is not None and cached[0] == key:
+            return cached[1]
+        if not any(name == "_SUCCESS" for name, _ in key):
             return TableState([], [], 0, set(), set())
-        wanted = ["commit", "kind", "epoch", "batch_id", "bucket", "op", "dir_id", "n_rows", "min_ts", "max_ts"]
-        rows = self.log().where(F.col("kind").isin("part", "drop", "batch", "commit")).select(*wanted).collect()
+        wanted = ["commit", "kind", "epoch", "batch_id", "bucket", "op", "dir_id", "n_rows", "min_ts", "max_ts", "location"]
+        rows = self.log().where(F.col("kind").isin("part", "drop", "batch", "commit", "quarantine")).select(*wanted).collect()
         last_end: dict[int, int] = {}
         for r in rows:
             if r.kind == "drop" or (r.kind == "part" and r.op == "base"):
                 last_end[r.bucket] = max(last_end.get(r.bucket, -1), r.commit)
         every = [
-            Part(r.bucket, r.dir_id, r.op, r.commit, r.n_rows, r.min_ts, r.max_ts) for r in rows if r.kind == "part"
+            Part(r.bucket, r.dir_id, r.op, r.commit, r.n_rows, r.min_ts, r.max_ts, r.location)
+            for r in rows
+            if r.kind == "part"
         ]
         live = [p for p in every if p.commit >= last_end.get(p.bucket, -1)]
         commits = [r.commit for r in rows]
-        return TableState(
+        state = TableState(
             sorted(live, key=lambda p: (p.bucket, p.commit)),
             sorted(every, key=lambda p: (p.bucket, p.commit)),
             (max(commits) + 1) if commits else 0,
             {r.batch_id for r in rows if r.kind == "batch"},
             {r.epoch for r in rows if r.epoch is not None},
+            [(r.dir_id, r.location) for r in rows if r.kind == "quarantine"],
         )
+        _STATE_CACHE[self.log_path] = (key, state)
+        return state
 
     def parts(self, live_only: bool = True) -> list[Part]:
         """Folders of each partition (live ones by default), from the log."""
@@ -231,9 +251,9 @@ class TimeSeriesTable:
         Only the live folders of those partitions are listed and read; the
         caller still filters rows on the timestamp itself.
         """
-        state = self.state() if parts is None else None
+        state = self.state()
         live = state.live if parts is None else parts
-        every = state.every if state is not None else live
+        every = state.every
         wanted = [
             p
             for p in live
@@ -246,20 +266,30 @@ class TimeSeriesTable:
         else:
             # A folder whose every partition is wanted is read whole (one
             # listing); otherwise only its wanted partitions are listed.
+            # Folders shared from a cloned source are read from its root.
             wanted_keys = {(p.dir_id, p.bucket) for p in wanted}
+            root_of = {p.dir_id: p.location or self.data_path for p in wanted}
             in_dir: dict[int, set] = {}
             for p in every:
                 in_dir.setdefault(p.dir_id, set()).add(p.bucket)
-            paths = []
-            for dir_id in sorted({p.dir_id for p in wanted}):
-                if all((dir_id, b) in wanted_keys for b in in_dir.get(dir_id, ())):
-                    paths.append(f"{self.data_path}/_v={dir_id}")
+            by_root: dict[str, list] = {}
+            for dir_id in sorted(root_of):
+                root = root_of[dir_id]
+                # Only own folders are fully described by this table's log.
+                whole = root == self.data_path and dir_id in in_dir
+                if whole and all((dir_id, b) in wanted_keys for b in in_dir[dir_id]):
+                    by_root.setdefault(root, []).append(f"{root}/_v={dir_id}")
                 else:
-                    paths.extend(
-                        f"{self.data_path}/_v={dir_id}/_bucket={b}"
-                        for b in sorted(b for d, b in wanted_keys if d == dir_id)
+                    by_root.setdefault(root, []).extend(
+                        f"{root}/_v={dir_id}/_bucket={b}" for b in sorted(b for d, b in wanted_keys if d == dir_id)
                     )
-            df = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
+            frames = [
+                self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+                for root, paths in sorted(by_root.items())
+            ]
+            df = frames[0]
+            for extra in frames[1:]:
+                df = df.unionByName(extra)
         if hidden:
             return df
         return df.select(*self.columns)
@@ -279,17 +309,15 @@ class TimeSeriesTable:
 
     def quarantine(self) -> DataFrame:
         """Committed quarantined rows: those whose designated timestamp was null."""
-        dirs = [
-            r.dir_id
-            for r in self.log().where(F.col("kind") == "quarantine").select("dir_id").collect()
-        ]
+        dirs = self.state().quarantine
         schema = T.StructType(
             list(self.schema.fields)
             + [T.StructField(BATCH_COL, T.LongType()), T.StructField("reason", T.StringType())]
         )
         if not dirs:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.quarantine_path}/_v={d}" for d in dirs])
+        paths = [f"{loc or self.quarantine_path}/_v={d}" for d, loc in dirs]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     # ----------------------------------------------------------------- write
     def prepare(self, df: DataFrame) -> DataFrame:
@@ -378,8 +406,13 @@ def create_table(
         # Pre-aggregated on the map side, so a hot group of copies never
         # lands whole in one task.
         rows = rows.dropDuplicates(table.partition_columns + spec.order_columns)
+    # Pinned once: per-partition statistics come from this copy, and the
+    # write reads it instead of recomputing the de-duplication.
+    rows = rows.checkpoint(eager=True)
+    ts_col = F.col(spec.ts_column)
+    stats = [tuple(r) for r in rows.groupBy("_bucket").agg(F.count(F.lit(1)), F.min(ts_col), F.max(ts_col)).collect()]
     dir_id = new_dir_id()
-    stats = table.write_folder(rows, dir_id)
+    table.write_folder(rows, dir_id, stats=False)
 
     commit = 0
     log = [
@@ -399,3 +432,34 @@ def create_table(
     log.append(log_row(commit=commit, kind="commit", op="create", n_rows=total, min_ts=lo, max_ts=hi, n_rejected=n_bad))
     table.append_log(log)
     return table
+
+
+def clone_table(source: TimeSeriesTable, path: str) -> TimeSeriesTable:
+    """A new table at ``path`` whose first commit shares ``source``'s current folders.
+
+    No data is copied: folders are immutable, so the clone reads them in
+    place, and every later write of the clone goes to its own folders.
+    Retention on the clone never deletes the shared folders.
+    """
+    spark = source.spark
+    if TimeSeriesTable.exists(spark, path):
+        raise TableExistsError(path)
+    table = TimeSeriesTable(spark, path, source.spec, source.schema)
+    meta = {"spec": json.loads(source.spec.to_json()), "schema": json.loads(source.schema.json())}
+    fs.write_text(spark, table.spec_path, json.dumps(meta), overwrite=True)
+    state = source.state()
+    log = [
+        log_row(commit=0, kind="part", bucket=p.bucket, op=p.op, dir_id=p.dir_id, n_rows=p.n_rows,
+                min_ts=p.min_ts, max_ts=p.max_ts, location=p.location or source.data_path)
+        for p in state.live
+    ]
+    log += [
+        log_row(commit=0, kind="quarantine", dir_id=d, location=loc or source.quarantine_path)
+        for d, loc in state.quarantine
+    ]
+    lows = [p.min_ts for p in state.live if p.min_ts is not None]
+    highs = [p.max_ts for p in state.live if p.max_ts is not None]
+    log.append(log_row(commit=0, kind="commit", op="clone", n_rows=sum(p.n_rows for p in state.live),
+                       min_ts=min(lows, default=None), max_ts=max(highs, default=None), location=source.path))
+    table.append_log(log)
+    return table

@@ -13,7 +13,7 @@ import threading
 
 from pyspark.sql import SparkSession
 
-from tidemark.operators.table import TimeSeriesTable, create_table
+from tidemark.operators.table import TimeSeriesTable, clone_table, create_table
 from tidemark.session import configure, work_root
 from tidemark.sources.raw import read_raw
 from tidemark.spec import TableSpec
@@ -45,3 +45,12 @@ def stored_trades(spark: SparkSession, data_dir: str) -> TimeSeriesTable:
 
 def stored_readings(spark: SparkSession, data_dir: str) -> TimeSeriesTable:
     return stored(spark, data_dir, "readings", READINGS_SPEC)
+
+
+def copy_of(spark: SparkSession, data_dir: str, base: TimeSeriesTable, name: str) -> TimeSeriesTable:
+    """A table named ``name`` that starts as a shallow clone of ``base``; reused when present."""
+    path = table_folder(spark, data_dir, name)
+    with _lock:
+        if TimeSeriesTable.exists(spark, path):
+            return TimeSeriesTable.open(spark, path)
+        return clone_table(base, path)

@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 from tidemark.operators import dictionary, ingest, inventory
 from tidemark.operators.positions import with_position
 from tidemark.operators.table import BATCH_COL, TimeSeriesTable
-from tidemark.plans.catalog import TRADES_SPEC, stored
+from tidemark.plans.catalog import copy_of, stored_trades
 from tidemark.session import configure
 from tidemark.sources.raw import TRADE_COLUMNS, read_raw
 
+# The table after the feed: stored trades, plus each feed seq not already
+# stored, taken from the first batch that carries it with a timestamp.
 STORED_AND_FEED = (
-    "final AS (SELECT DISTINCT seq, symbol, price, amount, ts, venue, recv_ts FROM ("
-    "SELECT seq, symbol, price, amount, ts, venue, recv_ts FROM trades UNION ALL "
-    "SELECT seq, symbol, price, amount, ts, venue, recv_ts FROM trade_batches) WHERE ts IS NOT NULL)"
+    "base AS (SELECT DISTINCT seq, symbol, price, amount, ts, venue, recv_ts FROM trades WHERE ts IS NOT NULL), "
+    "arrivals AS (SELECT *, min(batch_id) OVER (PARTITION BY seq) AS b0 FROM "
+    "(SELECT DISTINCT * FROM trade_batches WHERE ts IS NOT NULL)), "
+    "final AS (SELECT * FROM base UNION ALL SELECT seq, symbol, price, amount, ts, venue, recv_ts FROM arrivals "
+    "WHERE batch_id = b0 AND seq NOT IN (SELECT seq FROM base))"
 )
 
 
@@ -37,7 +41,7 @@ def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingested_trades(spark: SparkSession, data_dir: str) -> TimeSeriesTable:
     """Stored trades with every feed batch applied (each batch once, one commit per batch)."""
-    table = stored(spark, data_dir, "trades", TRADES_SPEC, name="trades-ingested")
+    table = copy_of(spark, data_dir, stored_trades(spark, data_dir), "trades-ingested")
     ingest.ingest(table, feed_rows(spark, data_dir))
     return table
 
@@ -152,14 +156,14 @@ def append_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     The table keeps the appending batch's id per row (null for the stored
     trades); the log lists each refused batch with path 'refused'.
     """
-    table = stored(spark, data_dir, "trades", TRADES_SPEC, name="trades-append-only")
+    table = copy_of(spark, data_dir, stored_trades(spark, data_dir), "trades-append-only")
     ingest.ingest(table, feed_rows(spark, data_dir), append_only=True)
     return table.read(hidden=True).select(*TRADE_COLUMNS, F.col(BATCH_COL).alias("batch_id"))
 
 
 def refused_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch ids the append-only ingest refused."""
-    table = stored(spark, data_dir, "trades", TRADES_SPEC, name="trades-append-only")
+    table = copy_of(spark, data_dir, stored_trades(spark, data_dir), "trades-append-only")
     ingest.ingest(table, feed_rows(spark, data_dir), append_only=True)
     return ingest.batch_log(table).where(F.col("op") == "refused").select("batch_id")
 
@@ -212,7 +216,7 @@ def read_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The read resolves the committed folders at the moment it is taken, so it
     returns the table after some prefix of the batches, never part of one.
     """
-    table = stored(spark, data_dir, "trades", TRADES_SPEC, name=f"trades-live-{uuid.uuid4().hex[:8]}")
+    table = copy_of(spark, data_dir, stored_trades(spark, data_dir), f"trades-live-{uuid.uuid4().hex[:8]}")
     feed = feed_rows(spark, data_dir)
     errors: list[BaseException] = []
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.buckets import bucket_key
 from tidemark.operators import filters, ingest, inventory, order, retention
 from tidemark.operators.table import create_table
-from tidemark.plans.catalog import READINGS_SPEC, stored, stored_readings, table_folder
+from tidemark.plans.catalog import READINGS_SPEC, copy_of, stored_readings, table_folder
 from tidemark.session import configure
 from tidemark.sources.raw import read_raw
 
@@ -91,7 +91,7 @@ RETAIN_READINGS_SQL = f"WITH {STORED} SELECT * FROM stored WHERE ts >= TIMESTAMP
 
 def retain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop hour partitions of a stored-readings copy that end by 12:30 on 2026-03-20."""
-    table = stored(spark, data_dir, "readings", READINGS_SPEC, name=f"readings-retained-{uuid.uuid4().hex[:8]}")
+    table = copy_of(spark, data_dir, stored_readings(spark, data_dir), f"readings-retained-{uuid.uuid4().hex[:8]}")
     retention.retain(table, READINGS_CUTOFF)
     retention.retain(table, READINGS_CUTOFF)
     return table.read()

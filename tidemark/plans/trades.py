@@ -20,7 +20,7 @@ from tidemark.functions.periods import period_end, period_start
 from tidemark.functions.render import trade_line
 from tidemark.operators import dictionary, filters, inventory, order, requests, retention, sketches
 from tidemark.operators.table import TableExistsError, create_table
-from tidemark.plans.catalog import TRADES_SPEC, stored, stored_trades
+from tidemark.plans.catalog import TRADES_SPEC, copy_of, stored_trades
 from tidemark.session import configure, work_root
 from tidemark.sources.raw import TRADE_COLUMNS, read_raw
 from tidemark.spec import TableSpec
@@ -404,7 +404,7 @@ RETAIN_TRADES_SQL = f"WITH {STORED} SELECT * FROM stored WHERE ts >= TIMESTAMPTZ
 
 def retain_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop month partitions of a stored-trades copy that end by 2026-03-15, then read what remains."""
-    table = stored(spark, data_dir, "trades", TRADES_SPEC, name=f"trades-retained-{uuid.uuid4().hex[:8]}")
+    table = copy_of(spark, data_dir, stored_trades(spark, data_dir), f"trades-retained-{uuid.uuid4().hex[:8]}")
     retention.retain(table, TRADES_CUTOFF)
     retention.retain(table, TRADES_CUTOFF)
     return table.read()

@@ -26,6 +26,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def listing(spark: SparkSession, path: str) -> tuple:
+    """(name, length) of the files directly under ``path``; empty when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return ()
+    return tuple(sorted((st.getPath().getName(), st.getLen()) for st in fs.listStatus(p)))
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     """Write a small text file; fails when it exists unless ``overwrite``."""
     fs, p = _fs_path(spark, path)
