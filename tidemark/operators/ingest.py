@@ -96,12 +96,22 @@ def ingest_group(
         raise ValueError("ingest needs a table with a sequence column")
     cols = table.columns
     state = table.state()
-    # Identical deliveries collapse map-side; the result is pinned so every
-    # step below sees the same rows.
+    # Identical deliveries collapse map-side.  The group is kept in memory
+    # for the steps below; a lost executor recomputes it from the feed.
     prepared = table.prepare(rows.select(F.col(batch_col).cast("long").alias(batch_col), *cols))
     if state.batches:
         prepared = prepared.where(~F.col(batch_col).isin(sorted(state.batches)))
-    prepared = prepared.dropDuplicates([batch_col, key]).checkpoint(eager=True)
+    prepared = prepared.dropDuplicates([batch_col, key]).persist()
+    try:
+        return _apply(table, state, prepared, batch_col, epoch, append_only)
+    finally:
+        prepared.unpersist()
+
+
+def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchStats]:
+    spec = table.spec
+    ts, key = spec.ts_column, spec.seq_column
+    cols = table.columns
     shape = prepared.groupBy(batch_col, "_bucket").count().collect()
     ids = sorted({r[0] for r in shape})
     if not ids:
@@ -134,42 +144,43 @@ def ingest_group(
     flagged = firsts.join(held, ["_bucket", key], "left").withColumn("_held", F.coalesce("_held", F.lit(False)))
     added = flagged.where(~F.col("_held")).drop("_held")
 
-    # Per batch, one pass: earliest timestamp (replays included), replayed
-    # and rejected rows.
-    per_row = prepared.select(batch_col, key, ts).join(flagged.select(key, "_first", "_held"), key, "left")
-    replay = F.col(ts).isNotNull() & (F.col("_held") | (F.col(batch_col) > F.col("_first")))
-    batch_rows = (
-        per_row.groupBy(batch_col)
-        .agg(
-            F.min(ts).alias("lo"),
-            F.count(F.when(replay, 1)).alias("rep"),
-            F.count(F.when(F.col(ts).isNull(), 1)).alias("bad"),
-        )
-        .collect()
+    # One pass over the group's rows gives, per (batch, partition): earliest
+    # timestamp (replays included), replayed, rejected and added rows, and
+    # the added rows' span and lateness against the table before the commit.
+    per_row = prepared.select(batch_col, key, ts, "_bucket").join(
+        flagged.select(key, "_first", "_held"), key, "left"
     )
+    has_ts = F.col(ts).isNotNull()
+    is_added = has_ts & ~F.col("_held") & (F.col(batch_col) == F.col("_first"))
+    replay = has_ts & (F.col("_held") | (F.col(batch_col) > F.col("_first")))
     late = F.lit(False) if table_max is None else F.col(ts) <= F.lit(table_max)
-    add_rows = (
-        added.groupBy("_first", "_bucket")
+    cells = (
+        per_row.groupBy(batch_col, "_bucket")
         .agg(
-            F.count(F.lit(1)).alias("n"),
             F.min(ts).alias("lo"),
-            F.max(ts).alias("hi"),
-            F.count(F.when(late, 1)).alias("late"),
+            F.count(F.when(replay, 1)).alias("rep"),
+            F.count(F.when(~has_ts, 1)).alias("bad"),
+            F.count(F.when(is_added, 1)).alias("n"),
+            F.min(F.when(is_added, F.col(ts))).alias("alo"),
+            F.max(F.when(is_added, F.col(ts))).alias("ahi"),
+            F.count(F.when(is_added & late, 1)).alias("late"),
         )
         .collect()
     )
 
     stats = {b: BatchStats(b, None, None, None) for b in ids}
-    for r in batch_rows:
-        s = stats[r[0]]
-        s.lo_ts, s.n_replayed, s.n_rejected = r["lo"], r["rep"], r["bad"]
-    for r in add_rows:
-        s = stats[r["_first"]]
-        s.buckets[r["_bucket"]] = (r["n"], r["lo"], r["hi"])
-        s.n_added += r["n"]
-        s.n_late += r["late"]
-        s.min_ts = r["lo"] if s.min_ts is None else min(s.min_ts, r["lo"])
-        s.max_ts = r["hi"] if s.max_ts is None else max(s.max_ts, r["hi"])
+    for r in cells:
+        s = stats[r[batch_col]]
+        if r["lo"] is not None:
+            s.lo_ts = r["lo"] if s.lo_ts is None else min(s.lo_ts, r["lo"])
+        s.n_replayed += r["rep"]
+        s.n_rejected += r["bad"]
+        if r["n"]:
+            s.buckets[r["_bucket"]] = (r["n"], r["alo"], r["ahi"])
+            s.n_added += r["n"]
+            s.n_late += r["late"]
+            s.min_ts = r["alo"] if s.min_ts is None else min(s.min_ts, r["alo"])
+            s.max_ts = r["ahi"] if s.max_ts is None else max(s.max_ts, r["ahi"])
 
     # Table maximum before each batch: a running maximum over the commit's
     # batches, which are few per commit.

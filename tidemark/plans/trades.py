@@ -22,6 +22,7 @@ from tidemark.operators import dictionary, filters, inventory, order, requests,
 from tidemark.operators.table import TableExistsError, create_table
 from tidemark.plans.catalog import TRADES_SPEC, copy_of, stored_trades
 from tidemark.session import configure, work_root
+from tidemark.sources.generate import synthetic_trades as generate_trades
 from tidemark.sources.raw import TRADE_COLUMNS, read_raw
 from tidemark.spec import TableSpec
 
@@ -408,3 +409,28 @@ def retain_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     retention.retain(table, TRADES_CUTOFF)
     retention.retain(table, TRADES_CUTOFF)
     return table.read()
+
+
+# -------------------------------------------------------------- generation
+SYNTHETIC_TRADES_SQL = (
+    "WITH n AS (SELECT count(*) AS n, date_trunc('day', min(ts) AT TIME ZONE 'UTC') AS d FROM trades), "
+    "u AS (SELECT x, d, "
+    "('0x' || substr(md5('42:symbol:' || x), 1, 13))::BIGINT / 4503599627370496.0 AS us, "
+    "('0x' || substr(md5('42:price:' || x), 1, 13))::BIGINT / 4503599627370496.0 AS up, "
+    "('0x' || substr(md5('42:amount:' || x), 1, 13))::BIGINT / 4503599627370496.0 AS ua "
+    "FROM n, range(1, n.n + 1) t(x)) "
+    "SELECT x, ['EURO', 'USD', 'OTHER'][CAST(floor(us * 3) AS INTEGER) + 1] AS symbol, up * 50.0 AS price, "
+    "ua * 20.0 AS amount, timezone('UTC', d + to_microseconds(x * 6000000)) AS timestamp FROM u"
+)
+
+
+def synthetic_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A generated trades table as large as the trades history, starting on its first day.
+
+    Symbols EURO, USD and OTHER; price and amount are seeded hash-uniform
+    values times 50 and 20; rows are 6 seconds apart.  Sized by the real
+    table, so load tests grow with it.
+    """
+    raw = _raw(spark, data_dir, "trades")
+    row = raw.agg(F.count(F.lit(1)).alias("n"), F.date_trunc("day", F.min("ts")).alias("d")).collect()[0]
+    return generate_trades(spark, int(row["n"]), row["d"])
