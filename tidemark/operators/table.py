@@ -5,10 +5,10 @@ Layout under a table folder::
     _spec.json                      table spec and column schema
     data/_v=<dir>/_bucket=<B>/[_sym=<k>/]part-*.parquet
     _quarantine/_v=<dir>/part-*.parquet
-    _log/part-*.parquet             one file per commit
+    _log/<commit>.json              one JSON-lines file per commit
 
 Every commit writes a fresh ``data/_v=<dir>`` folder and never touches an
-existing file.  Its log file, written last in one task, is the commit point:
+existing file.  Its log file, published last by an atomic rename, is the commit point:
 readers resolve the live folders from committed log rows only, so they see
 whole commits or nothing, and a write that dies before its log file leaves
 the previous state readable.  Partitions are ``_bucket`` (the UTC start of the
@@ -27,7 +27,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +97,20 @@ class TableState:
 
 
 _STATE_CACHE: dict[str, tuple] = {}
+_LOG_CACHE: dict[str, dict] = {}
+
+
+class _Row:
+    """Attribute access to a log row tuple."""
+
+    __slots__ = ("_values", "_index")
+
+    def __init__(self, values: tuple, index: dict):
+        self._values = values
+        self._index = index
+
+    def __getattr__(self, name):
+        return self._values[self._index[name]]
 
 
 def new_dir_id() -> int:
@@ -108,6 +122,47 @@ def log_row(**values) -> tuple:
     return tuple(values.get(name) for name in LOG_FIELDS)
 
 
+_UNIX_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_TS_FIELDS = {f.name for f in LOG_SCHEMA.fields if isinstance(f.dataType, T.TimestampType)}
+
+
+def _to_micros(value: datetime) -> int:
+    # Naive datetimes are local wall time, as PySpark returns them.
+    aware = value if value.tzinfo is not None else value.astimezone()
+    return (aware - _UNIX_EPOCH) // timedelta(microseconds=1)
+
+
+def _from_micros(us: int) -> datetime:
+    # Local naive wall time, matching what PySpark's collect() returns.
+    return (_UNIX_EPOCH + timedelta(microseconds=us)).astimezone().replace(tzinfo=None)
+
+
+def encode_log(rows: list[tuple]) -> str:
+    lines = []
+    for row in rows:
+        item = {}
+        for name, value in zip(LOG_FIELDS, row):
+            if value is None:
+                continue
+            item[name] = _to_micros(value) if name in _TS_FIELDS else value
+        lines.append(json.dumps(item, sort_keys=True))
+    return "\n".join(lines) + "\n"
+
+
+def decode_log(text: str) -> list[tuple]:
+    rows = []
+    for line in text.splitlines():
+        if not line.strip():
+            continue
+        item = json.loads(line)
+        rows.append(
+            tuple(
+                (_from_micros(item[n]) if n in _TS_FIELDS else item[n]) if n in item else None for n in LOG_FIELDS
+            )
+        )
+    return rows
+
+
 class TimeSeriesTable:
     """Handle on a stored table: its folder, spec and user column schema."""
 
@@ -159,7 +214,7 @@ class TimeSeriesTable:
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """A table exists once its first commit is durable."""
-        return fs.exists(spark, path.rstrip("/") + "/_log/_SUCCESS")
+        return any(name.endswith(".json") for name, _ in fs.listing(spark, path.rstrip("/") + "/_log"))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "TimeSeriesTable":
@@ -178,17 +233,28 @@ class TimeSeriesTable:
         return bucket_key(F.col(self.spec.ts_column) if ts is None else ts, self.spec.unit)
 
     # ------------------------------------------------------------------- log
+    def log_rows(self) -> list[tuple]:
+        """All committed log rows, in commit order; files already parsed are not read again."""
+        names = [n for n, _ in fs.listing(self.spark, self.log_path) if n.endswith(".json")]
+        cache = _LOG_CACHE.setdefault(self.log_path, {})
+        rows: list[tuple] = []
+        for name in sorted(names):
+            if name not in cache:
+                cache[name] = decode_log(fs.read_text(self.spark, f"{self.log_path}/{name}"))
+            rows.extend(cache[name])
+        return rows
+
     def log(self) -> DataFrame:
-        """All committed log rows."""
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        """All committed log rows as a DataFrame (metadata: one row per partition or batch per commit)."""
+        return self.spark.createDataFrame(self.log_rows(), LOG_SCHEMA)
 
     def next_commit(self) -> int:
         return self.state().next_commit
 
     def append_log(self, rows: list[tuple]) -> None:
-        """Write one commit's log rows as a single file: the commit point."""
-        df = self.spark.createDataFrame(rows, LOG_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.log_path)
+        """Publish one commit's log rows as one file: the commit point."""
+        commit = rows[0][LOG_FIELDS.index("commit")]
+        fs.write_atomic(self.spark, f"{self.log_path}/{commit:020d}.json", encode_log(rows))
 
     def state(self) -> "TableState":
         """Everything readers and writers need from the log, from one read of it.
@@ -201,10 +267,10 @@ class TimeSeriesTable:
         cached = _STATE_CACHE.get(self.log_path)
         if cached is not None and cached[0] == key:
             return cached[1]
-        if not any(name == "_SUCCESS" for name, _ in key):
+        if not any(name.endswith(".json") for name, _ in key):
             return TableState([], [], 0, set(), set())
-        wanted = ["commit", "kind", "epoch", "batch_id", "bucket", "op", "dir_id", "n_rows", "min_ts", "max_ts", "location"]
-        rows = self.log().where(F.col("kind").isin("part", "drop", "batch", "commit", "quarantine")).select(*wanted).collect()
+        index = {n: i for i, n in enumerate(LOG_FIELDS)}
+        rows = [_Row(r, index) for r in self.log_rows()]
         last_end: dict[int, int] = {}
         for r in rows:
             if r.kind == "drop" or (r.kind == "part" and r.op == "base"):

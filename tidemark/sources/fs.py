@@ -60,6 +60,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_atomic(spark: SparkSession, path: str, text: str) -> None:
+    """Publish a small file whole: write a hidden temporary file, then rename it into place."""
+    fs, target = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), "." + target.getName() + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, target):
+        raise IOError(f"could not publish {path}")
+
+
 def mark_made(path: str) -> None:
     """Record that this process created ``path`` in this run."""
     with _lock:
