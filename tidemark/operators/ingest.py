@@ -112,6 +112,19 @@ def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchS
     spec = table.spec
     ts, key = spec.ts_column, spec.seq_column
     cols = table.columns
+    if append_only:
+        # Refusal needs only the batch's earliest timestamp and the table's
+        # latest, which the log holds: decide before any heavier work.
+        head = prepared.agg(F.min(batch_col), F.max(batch_col), F.min(ts), F.count(F.when(F.col(ts).isNull(), 1))).collect()[0]
+        if head[0] is None:
+            return []
+        if head[0] != head[1]:
+            raise ValueError("append-only ingest applies one batch per commit")
+        highs = [p.max_ts for p in state.live if p.max_ts is not None]
+        tmax = max(highs) if highs else None
+        if head[2] is None or (tmax is not None and head[2] <= tmax):
+            s = BatchStats(head[0], None, tmax, head[2], n_rejected=head[3])
+            return [_refuse(table, s, state.next_commit, epoch)]
     shape = prepared.groupBy(batch_col, "_bucket").count().collect()
     ids = sorted({r[0] for r in shape})
     if not ids:
@@ -226,7 +239,9 @@ def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchS
             old = table.read(buckets=rewrite, hidden=True, parts=parts).drop("_v")
             fresh = fresh.unionByName(old)
         dir_id = new_dir_id()
-        table.write_folder(fresh, dir_id, stats=False)
+        n_old = sum(p.n_rows for p in parts if p.bucket in rewrite)
+        n_new = sum(v[0] for v in new_rows.values())
+        table.write_folder(fresh, dir_id, stats=False, n_rows=n_old + n_new, n_partitions=len(new_rows))
         for bucket, (n, lo, hi) in sorted(new_rows.items()):
             op = "delta"
             if bucket in rewrite:

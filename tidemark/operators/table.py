@@ -61,6 +61,10 @@ LOG_SCHEMA = T.StructType(
 )
 LOG_FIELDS = LOG_SCHEMA.fieldNames()
 
+# Write sizing: rows per write task, and folders (files) per write task.
+ROWS_PER_TASK = 2_000_000
+FOLDERS_PER_TASK = 64
+
 # Storage-only columns: never part of a user-facing read.
 BATCH_COL = "_batch"
 HIDDEN_COLUMNS = ("_v", "_bucket", "_sym", BATCH_COL)
@@ -393,7 +397,27 @@ class TimeSeriesTable:
             out = out.withColumn("_sym", self.sym_expr(F.col(self.spec.index_column)))
         return out
 
-    def write_folder(self, rows: DataFrame, dir_id: int, stats: bool = True) -> list[tuple]:
+    def write_width(self, n_rows: int | None, n_partitions: int | None) -> int:
+        """Tasks for a write: enough for the rows and for the folders, at most the shuffle width.
+
+        Each task writes one file per folder its range covers, so a write of
+        many small folders needs tasks as much as a write of many rows does.
+        """
+        cap = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        if n_rows is None or n_partitions is None:
+            return cap
+        folders = n_partitions * max(1, self.spec.index_buckets)
+        need = max(-(-n_rows // ROWS_PER_TASK), -(-folders // FOLDERS_PER_TASK), 1)
+        return min(cap, need) if n_rows < ROWS_PER_TASK * cap else max(cap, need)
+
+    def write_folder(
+        self,
+        rows: DataFrame,
+        dir_id: int,
+        stats: bool = True,
+        n_rows: int | None = None,
+        n_partitions: int | None = None,
+    ) -> list[tuple]:
         """Write prepared rows to a new folder; return (bucket, n, min_ts, max_ts) per partition.
 
         Range partitioning on (partition, hash folder, time, sequence) keeps
@@ -404,8 +428,8 @@ class TimeSeriesTable:
         cols = self.columns + [BATCH_COL] + self.partition_columns
         out = f"{self.data_path}/_v={dir_id}"
         # An explicit task count: adaptive coalescing would otherwise fold a
-        # small input into one task that writes every folder serially.
-        width = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        # small input of many folders into one task that writes them serially.
+        width = self.write_width(n_rows, n_partitions)
         (
             rows.select(*cols)
             .repartitionByRange(width, *order)
@@ -478,7 +502,7 @@ def create_table(
     ts_col = F.col(spec.ts_column)
     stats = [tuple(r) for r in rows.groupBy("_bucket").agg(F.count(F.lit(1)), F.min(ts_col), F.max(ts_col)).collect()]
     dir_id = new_dir_id()
-    table.write_folder(rows, dir_id, stats=False)
+    table.write_folder(rows, dir_id, stats=False, n_rows=sum(s[1] for s in stats), n_partitions=len(stats))
 
     commit = 0
     log = [

@@ -210,6 +210,11 @@ def symbol_dictionary_grow(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.grow(base, added, "symbol", "seq", BATCH_COL)
 
 
+# Batches per commit for the live-read demo: readers see whole commits, each
+# a run of whole batches.
+LIVE_BATCHES_PER_COMMIT = 4
+
+
 def read_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full read of a table taken while the feed ingest runs on it.
 
@@ -222,7 +227,7 @@ def read_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run():
         try:
-            ingest.ingest(table, feed)
+            ingest.ingest(table, feed, batches_per_commit=LIVE_BATCHES_PER_COMMIT)
         except BaseException as exc:
             errors.append(exc)
 
