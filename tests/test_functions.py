@@ -112,3 +112,21 @@ def test_trade_line(spark):
     df = spark.createDataFrame([("ZORB", 50.62, 22.0, dt(2026, 2, 1))], "symbol string, price double, amount double, ts timestamp")
     line = df.select(render.trade_line(F.col("symbol"), F.col("price"), F.col("amount"), F.col("ts"))).collect()[0][0]
     assert line == "ZORB [price=50.62, amount=22.0, timestamp=2026-02-01T00:00:00.000000Z]"
+
+
+def test_generated_trades_golden_rows(spark):
+    from tidemark.sources.generate import synthetic_trades
+
+    rows = synthetic_trades(spark, 3, datetime(2022, 12, 30, tzinfo=UTC)).orderBy("x").collect()
+    assert [(r.x, r.symbol) for r in rows] == [(1, "OTHER"), (2, "OTHER"), (3, "EURO")]
+    assert rows[0].price == 40.71525241823498 and rows[0].amount == 4.938257544620845
+    assert rows[1].price == 9.395044349683646 and rows[1].amount == 0.032086422848731644
+    assert rows[0].timestamp == datetime(2022, 12, 30, 0, 0, 6)
+
+
+def test_generated_values_do_not_depend_on_partitioning(spark):
+    from tidemark.sources.generate import synthetic_trades
+
+    one = synthetic_trades(spark, 2000, datetime(2022, 12, 30, tzinfo=UTC)).coalesce(1).collect()
+    many = synthetic_trades(spark, 2000, datetime(2022, 12, 30, tzinfo=UTC)).repartition(7).collect()
+    assert sorted(one) == sorted(many)

@@ -72,15 +72,18 @@ def period_start(text: Column) -> Column:
 
 
 def period_end(text: Column) -> Column:
-    """First instant of the next period of the same precision; null when malformed."""
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    n = F.length(t)
-    start = period_start(text)
-    end = None
-    for length, _, unit in PRECISIONS:
-        branch = F.timestamp_add(unit, F.lit(1), start)
-        end = F.when(n == length, branch) if end is None else end.when(n == length, branch)
-    return end
+    """First instant of the next period of the same precision; null when malformed.
+
+    The start appears once, plus one interval of the text's precision, so
+    the expression stays small enough for whole-stage code generation.
+    """
+    n = F.length(F.regexp_replace(text, r"^\s+|\s+$", ""))
+
+    def one(length: int) -> Column:
+        return F.when(n == length, F.lit(1)).otherwise(F.lit(0))
+
+    step = F.make_interval(one(4), one(7), F.lit(0), one(10), one(13), one(16), one(19).cast("decimal(18,6)"))
+    return period_start(text) + step
 
 
 def period_bounds(text: Column, prefix: str) -> list[Column]:
