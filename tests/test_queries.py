@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL states, on the smallest data set and on odd rows."""
+"""Every job with expected-result SQL returns what the SQL states, on the smallest data set and on odd rows."""
 
 import pytest
 

@@ -48,7 +48,7 @@ def ingested_trades(spark: SparkSession, data_dir: str) -> TimeSeriesTable:
 
 INGEST_TRADE_BATCHES_SQL = f"WITH {STORED_AND_FEED} SELECT * FROM final"
 
-# Shared pieces of the reference SQL below: stored trades, the deduplicated
+# Shared pieces of the expected-result SQL below: stored trades, the deduplicated
 # feed, each feed seq's first batch, and the rows each batch added.
 _FEED_CTES = (
     "stored AS (SELECT DISTINCT seq, symbol, ts FROM trades WHERE ts IS NOT NULL), "
