@@ -29,8 +29,9 @@ def latest(table: TimeSeriesTable, n: int = 20, symbol: str | None = None) -> Da
     """The ``n`` newest rows, newest first, with ``rank`` 1 for the newest.
 
     Without a symbol, the log's per-partition row counts pick the newest
-    partitions that together hold ``n`` rows, so only those are read; each
-    task then keeps its own top ``n`` before the final merge.
+    partitions that together hold ``n`` rows, so only those are read.  With
+    a symbol, the window of newest partitions doubles until it holds ``n``
+    rows of that symbol.  Each task keeps its own top ``n`` before the merge.
     """
     ts, seq = table.spec.ts_column, table.spec.seq_column
     if symbol is None:
@@ -44,7 +45,16 @@ def latest(table: TimeSeriesTable, n: int = 20, symbol: str | None = None) -> Da
                 break
         df = table.read(buckets=newest, parts=parts)
     else:
-        df = table.lookup(symbol)
+        # Backward scan: the newest partitions first, doubling the window
+        # until it holds n rows of the symbol (or the table ends).
+        newest_first = sorted({p.bucket for p in table.parts()}, reverse=True)
+        take = 1
+        while True:
+            chosen = set(newest_first[:take])
+            df = table.lookup(symbol, buckets=chosen)
+            if take >= len(newest_first) or df.count() >= n:
+                break
+            take *= 2
     order = [F.col(ts).desc(), F.col(seq).desc()] if seq else [F.col(ts).desc()]
     top = df.orderBy(*order).limit(n)
     # The window runs over at most n rows.

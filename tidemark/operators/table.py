@@ -364,7 +364,7 @@ class TimeSeriesTable:
             return df
         return df.select(*self.columns)
 
-    def lookup(self, value, lo=None, hi=None, hi_inclusive: bool = True) -> DataFrame:
+    def lookup(self, value, lo=None, hi=None, hi_inclusive: bool = True, buckets: set[int] | None = None) -> DataFrame:
         """Rows whose index column equals ``value`` exactly, reading one hash folder.
 
         The folder predicate folds to a constant, so Spark prunes the other
@@ -373,7 +373,7 @@ class TimeSeriesTable:
         if not self.indexed:
             raise ValueError("table has no index column")
         col = F.col(self.spec.index_column)
-        df = self.read(lo=lo, hi=hi, hi_inclusive=hi_inclusive, hidden=True)
+        df = self.read(lo=lo, hi=hi, hi_inclusive=hi_inclusive, buckets=buckets, hidden=True)
         df = df.where((F.col("_sym") == self.sym_expr(F.lit(value))) & (col == F.lit(value)))
         return df.select(*self.columns)
 
