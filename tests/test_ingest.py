@@ -157,3 +157,20 @@ def test_every_order_of_batches_gives_same_rows(spark):
         table = fresh_table(spark)
         ingest.ingest(table, spark.createDataFrame(moved, FEED_SCHEMA))
         assert set(table_rows(table)) == set(want)
+
+
+def test_late_row_rewrites_only_its_index_folder(spark):
+    spec = TableSpec(ts_column="ts", unit="month", index_column="symbol", index_capacity=128, seq_column="seq")
+    symbols = ["S%02d" % i for i in range(40)]
+    rows = [(i, symbols[i % 40], 1.0, 1.0, at(i), "V", at(i)) for i in range(1, 400)]
+    path = f"{work_root(spark)}/test-folders-{uuid.uuid4().hex[:8]}"
+    table = create_table(spark, path, spark.createDataFrame(rows, TRADES_SCHEMA), spec)
+    before = {p.folder: p.dir_id for p in table.parts()}
+    late = spark.createDataFrame([(1, 900, "S07", 2.0, 2.0, at(3), "V", at(3))], FEED_SCHEMA)
+    ingest.ingest(table, late)
+    after = {p.folder: p.dir_id for p in table.parts()}
+    changed = [f for f in after if after[f] != before.get(f)]
+    assert len(changed) == 1
+    assert all(after[f] == d for f, d in before.items() if f not in changed)
+    got = sorted(r.seq for r in table.read().where(F.col("symbol") == "S07").collect())
+    assert got == sorted([i for i in range(1, 400) if i % 40 == 7] + [900])

@@ -133,11 +133,11 @@ def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchS
 
     parts = state.live
     live = {p.bucket for p in parts}
-    bucket_max: dict[int, datetime] = {}
+    folder_max: dict[tuple, datetime] = {}
     for p in parts:
         if p.max_ts is not None:
-            bucket_max[p.bucket] = max(bucket_max.get(p.bucket, p.max_ts), p.max_ts)
-    table_max = max(bucket_max.values()) if bucket_max else None
+            folder_max[p.folder] = max(folder_max.get(p.folder, p.max_ts), p.max_ts)
+    table_max = max(folder_max.values()) if folder_max else None
 
     valid = prepared.where(F.col(ts).isNotNull())
     held = (
@@ -160,7 +160,8 @@ def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchS
     # One pass over the group's rows gives, per (batch, partition): earliest
     # timestamp (replays included), replayed, rejected and added rows, and
     # the added rows' span and lateness against the table before the commit.
-    per_row = prepared.select(batch_col, key, ts, "_bucket").join(
+    sym = F.col("_sym") if table.indexed else F.lit(None).cast("int")
+    per_row = prepared.select(batch_col, key, ts, "_bucket", sym.alias("_k")).join(
         flagged.select(key, "_first", "_held"), key, "left"
     )
     has_ts = F.col(ts).isNotNull()
@@ -168,7 +169,7 @@ def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchS
     replay = has_ts & (F.col("_held") | (F.col(batch_col) > F.col("_first")))
     late = F.lit(False) if table_max is None else F.col(ts) <= F.lit(table_max)
     cells = (
-        per_row.groupBy(batch_col, "_bucket")
+        per_row.groupBy(batch_col, "_bucket", "_k")
         .agg(
             F.min(ts).alias("lo"),
             F.count(F.when(replay, 1)).alias("rep"),
@@ -182,6 +183,7 @@ def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchS
     )
 
     stats = {b: BatchStats(b, None, None, None) for b in ids}
+    new_rows: dict[tuple, list] = {}
     for r in cells:
         s = stats[r[batch_col]]
         if r["lo"] is not None:
@@ -189,11 +191,15 @@ def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchS
         s.n_replayed += r["rep"]
         s.n_rejected += r["bad"]
         if r["n"]:
-            s.buckets[r["_bucket"]] = (r["n"], r["alo"], r["ahi"])
+            n, lo, hi = s.buckets.get(r["_bucket"], (0, r["alo"], r["ahi"]))
+            s.buckets[r["_bucket"]] = (n + r["n"], min(lo, r["alo"]), max(hi, r["ahi"]))
             s.n_added += r["n"]
             s.n_late += r["late"]
             s.min_ts = r["alo"] if s.min_ts is None else min(s.min_ts, r["alo"])
             s.max_ts = r["ahi"] if s.max_ts is None else max(s.max_ts, r["ahi"])
+            acc = new_rows.setdefault((r["_bucket"], r["_k"]), [0, r["alo"], r["ahi"]])
+            acc[0] += r["n"]
+            acc[1], acc[2] = min(acc[1], r["alo"]), max(acc[2], r["ahi"])
 
     # Table maximum before each batch: a running maximum over the commit's
     # batches, which are few per commit.
@@ -221,37 +227,33 @@ def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchS
         for r in added.where(bound.isNotNull() & (F.col(ts) <= bound)).groupBy("_first").count().collect():
             stats[r[0]].n_late = r["count"]
 
-    # Physical plan per touched partition: a partition whose new rows all
-    # follow its current rows gains a folder; any other is rewritten whole.
-    new_rows: dict[int, list] = {}
-    for s in stats.values():
-        for bucket, (n, lo, hi) in s.buckets.items():
-            acc = new_rows.setdefault(bucket, [0, lo, hi])
-            acc[0] += n
-            acc[1], acc[2] = min(acc[1], lo), max(acc[2], hi)
-    rewrite = {b for b, (_, lo, _) in new_rows.items() if b in bucket_max and lo <= bucket_max[b]}
+    # Physical plan per touched (partition, index folder): one whose new rows
+    # all follow its current rows gains a file; any other is rewritten, and
+    # the partition's other index folders keep their files.
+    rewrite = {f for f, (_, lo, _) in new_rows.items() if f in folder_max and lo <= folder_max[f]}
 
     commit = state.next_commit
     log = []
     if new_rows:
         fresh = added.withColumn(BATCH_COL, F.col("_first")).drop("_first")
         if rewrite:
-            old = table.read(buckets=rewrite, hidden=True, parts=parts).drop("_v")
+            old = table.read(folders=rewrite, hidden=True, parts=parts).drop("_v")
             fresh = fresh.unionByName(old)
         dir_id = new_dir_id()
-        n_old = sum(p.n_rows for p in parts if p.bucket in rewrite)
+        n_old = sum(p.n_rows for p in parts if p.folder in rewrite)
         n_new = sum(v[0] for v in new_rows.values())
-        table.write_folder(fresh, dir_id, stats=False, n_rows=n_old + n_new, n_partitions=len(new_rows))
-        for bucket, (n, lo, hi) in sorted(new_rows.items()):
+        table.write_folder(fresh, dir_id, stats=False, n_rows=n_old + n_new, n_folders=len(new_rows))
+        for folder, (n, lo, hi) in sorted(new_rows.items(), key=lambda kv: (kv[0][0], -1 if kv[0][1] is None else kv[0][1])):
             op = "delta"
-            if bucket in rewrite:
+            if folder in rewrite:
                 op = "base"
                 for p in parts:
-                    if p.bucket == bucket:
+                    if p.folder == folder:
                         n += p.n_rows
                         lo = min(lo, p.min_ts) if p.min_ts is not None else lo
                         hi = max(hi, p.max_ts) if p.max_ts is not None else hi
-            log.append(log_row(commit=commit, kind="part", bucket=bucket, op=op, dir_id=dir_id, n_rows=n, min_ts=lo, max_ts=hi))
+            log.append(log_row(commit=commit, kind="part", bucket=folder[0], sym=folder[1], op=op, dir_id=dir_id,
+                               n_rows=n, min_ts=lo, max_ts=hi))
 
     n_rejected = sum(s.n_rejected for s in stats.values())
     if n_rejected:

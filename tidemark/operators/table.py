@@ -16,9 +16,11 @@ designated timestamp's period as yyyyMMddHH); ``_sym`` hash folders inside them
 let a one-symbol lookup skip the other symbols' files.  Inside a folder the
 rows are ordered by the designated timestamp, ties by the sequence column.
 
-A merge rewrites a partition into a new folder (op ``base``); an in-order
-append adds a folder beside it (op ``delta``).  A partition's live folders are
-its last ``base`` and every ``delta`` after it; a ``drop`` ends a partition.
+The log describes folders per (partition, index folder).  A merge rewrites
+only the index folders that gain rows, into a new folder (op ``base``); an
+in-order append adds a folder beside them (op ``delta``).  An index folder's
+live files are its last ``base`` and every ``delta`` after it; a ``drop``
+ends a whole partition.
 One writer per table is assumed; any number of readers may run alongside.
 """
 
@@ -57,6 +59,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("n_rejected", T.LongType()),
         T.StructField("new_partition", T.BooleanType()),
         T.StructField("location", T.StringType()),
+        T.StructField("sym", T.IntegerType()),
     ]
 )
 LOG_FIELDS = LOG_SCHEMA.fieldNames()
@@ -86,6 +89,12 @@ class Part:
     min_ts: datetime | None
     max_ts: datetime | None
     location: str | None = None
+    sym: int | None = None
+
+    @property
+    def folder(self) -> tuple:
+        """(partition, index folder): the unit a merge rewrites."""
+        return (self.bucket, self.sym)
 
 
 @dataclass(frozen=True)
@@ -275,16 +284,22 @@ class TimeSeriesTable:
             return TableState([], [], 0, set(), set())
         index = {n: i for i, n in enumerate(LOG_FIELDS)}
         rows = [_Row(r, index) for r in self.log_rows()]
-        last_end: dict[int, int] = {}
+        base_at: dict[tuple, int] = {}
+        drop_at: dict[int, int] = {}
         for r in rows:
-            if r.kind == "drop" or (r.kind == "part" and r.op == "base"):
-                last_end[r.bucket] = max(last_end.get(r.bucket, -1), r.commit)
+            if r.kind == "drop":
+                drop_at[r.bucket] = max(drop_at.get(r.bucket, -1), r.commit)
+            elif r.kind == "part" and r.op == "base":
+                key = (r.bucket, r.sym)
+                base_at[key] = max(base_at.get(key, -1), r.commit)
         every = [
-            Part(r.bucket, r.dir_id, r.op, r.commit, r.n_rows, r.min_ts, r.max_ts, r.location)
+            Part(r.bucket, r.dir_id, r.op, r.commit, r.n_rows, r.min_ts, r.max_ts, r.location, r.sym)
             for r in rows
             if r.kind == "part"
         ]
-        live = [p for p in every if p.commit >= last_end.get(p.bucket, -1)]
+        live = [
+            p for p in every if p.commit >= max(base_at.get(p.folder, -1), drop_at.get(p.bucket, -1))
+        ]
         commits = [r.commit for r in rows]
         state = TableState(
             sorted(live, key=lambda p: (p.bucket, p.commit)),
@@ -315,11 +330,13 @@ class TimeSeriesTable:
         buckets: set[int] | None = None,
         hidden: bool = False,
         parts: list[Part] | None = None,
+        folders: set[tuple] | None = None,
     ) -> DataFrame:
         """The table's rows in partitions overlapping [lo, hi] (or [lo, hi)).
 
-        Only the live folders of those partitions are listed and read; the
-        caller still filters rows on the timestamp itself.
+        Only the live folders of those partitions (or of the given (partition,
+        index folder) pairs) are listed and read; the caller still filters rows
+        on the timestamp itself.
         """
         state = self.state()
         live = state.live if parts is None else parts
@@ -328,6 +345,7 @@ class TimeSeriesTable:
             p
             for p in live
             if (buckets is None or p.bucket in buckets)
+            and (folders is None or p.folder in folders)
             and overlapping(p.bucket, self.spec.unit, lo, hi, hi_inclusive)
         ]
         schema = self._stored_schema(with_version=True)
@@ -337,22 +355,28 @@ class TimeSeriesTable:
             # A folder whose every partition is wanted is read whole (one
             # listing); otherwise only its wanted partitions are listed.
             # Folders shared from a cloned source are read from its root.
-            wanted_keys = {(p.dir_id, p.bucket) for p in wanted}
+            wanted_keys = {(p.dir_id,) + p.folder for p in wanted}
             root_of = {p.dir_id: p.location or self.data_path for p in wanted}
             in_dir: dict[int, set] = {}
             for p in every:
-                in_dir.setdefault(p.dir_id, set()).add(p.bucket)
+                in_dir.setdefault(p.dir_id, set()).add(p.folder)
             by_root: dict[str, list] = {}
             for dir_id in sorted(root_of):
                 root = root_of[dir_id]
                 # Only own folders are fully described by this table's log.
                 whole = root == self.data_path and dir_id in in_dir
-                if whole and all((dir_id, b) in wanted_keys for b in in_dir[dir_id]):
+                if whole and all((dir_id,) + f in wanted_keys for f in in_dir[dir_id]):
                     by_root.setdefault(root, []).append(f"{root}/_v={dir_id}")
-                else:
-                    by_root.setdefault(root, []).extend(
-                        f"{root}/_v={dir_id}/_bucket={b}" for b in sorted(b for d, b in wanted_keys if d == dir_id)
-                    )
+                    continue
+                mine = sorted((b, k) for d, b, k in wanted_keys if d == dir_id)
+                paths = by_root.setdefault(root, [])
+                for b in sorted({b for b, _ in mine}):
+                    in_bucket = {f for f in in_dir.get(dir_id, ()) if f[0] == b}
+                    chosen = [k for bb, k in mine if bb == b]
+                    if None in chosen or (whole and len(chosen) == len(in_bucket)):
+                        paths.append(f"{root}/_v={dir_id}/_bucket={b}")
+                    else:
+                        paths.extend(f"{root}/_v={dir_id}/_bucket={b}/_sym={k}" for k in sorted(chosen))
             frames = [
                 self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
                 for root, paths in sorted(by_root.items())
@@ -397,17 +421,16 @@ class TimeSeriesTable:
             out = out.withColumn("_sym", self.sym_expr(F.col(self.spec.index_column)))
         return out
 
-    def write_width(self, n_rows: int | None, n_partitions: int | None) -> int:
+    def write_width(self, n_rows: int | None, n_folders: int | None) -> int:
         """Tasks for a write: enough for the rows and for the folders, at most the shuffle width.
 
         Each task writes one file per folder its range covers, so a write of
         many small folders needs tasks as much as a write of many rows does.
         """
         cap = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
-        if n_rows is None or n_partitions is None:
+        if n_rows is None or n_folders is None:
             return cap
-        folders = n_partitions * max(1, self.spec.index_buckets)
-        need = max(-(-n_rows // ROWS_PER_TASK), -(-folders // FOLDERS_PER_TASK), 1)
+        need = max(-(-n_rows // ROWS_PER_TASK), -(-n_folders // FOLDERS_PER_TASK), 1)
         return min(cap, need) if n_rows < ROWS_PER_TASK * cap else max(cap, need)
 
     def write_folder(
@@ -416,7 +439,7 @@ class TimeSeriesTable:
         dir_id: int,
         stats: bool = True,
         n_rows: int | None = None,
-        n_partitions: int | None = None,
+        n_folders: int | None = None,
     ) -> list[tuple]:
         """Write prepared rows to a new folder; return (bucket, n, min_ts, max_ts) per partition.
 
@@ -429,7 +452,7 @@ class TimeSeriesTable:
         out = f"{self.data_path}/_v={dir_id}"
         # An explicit task count: adaptive coalescing would otherwise fold a
         # small input of many folders into one task that writes them serially.
-        width = self.write_width(n_rows, n_partitions)
+        width = self.write_width(n_rows, n_folders)
         (
             rows.select(*cols)
             .repartitionByRange(width, *order)
@@ -500,14 +523,16 @@ def create_table(
     # write reads it instead of recomputing the de-duplication.
     rows = rows.checkpoint(eager=True)
     ts_col = F.col(spec.ts_column)
-    stats = [tuple(r) for r in rows.groupBy("_bucket").agg(F.count(F.lit(1)), F.min(ts_col), F.max(ts_col)).collect()]
+    sym = F.col("_sym") if table.indexed else F.lit(None).cast("int")
+    cells = rows.groupBy("_bucket", sym.alias("_k")).agg(F.count(F.lit(1)), F.min(ts_col), F.max(ts_col)).collect()
+    stats = [(r[0], r[2], r[3], r[4]) for r in cells]
     dir_id = new_dir_id()
-    table.write_folder(rows, dir_id, stats=False, n_rows=sum(s[1] for s in stats), n_partitions=len(stats))
+    table.write_folder(rows, dir_id, stats=False, n_rows=sum(s[1] for s in stats), n_folders=len(cells))
 
     commit = 0
     log = [
-        log_row(commit=commit, kind="part", bucket=b, op="base", dir_id=dir_id, n_rows=n, min_ts=lo, max_ts=hi)
-        for b, n, lo, hi in stats
+        log_row(commit=commit, kind="part", bucket=r[0], sym=r[1], op="base", dir_id=dir_id, n_rows=r[2], min_ts=r[3], max_ts=r[4])
+        for r in cells
     ]
     bad = user.where(ts.isNull()).select("*", batch)
     if spec.seq_column:
@@ -539,7 +564,7 @@ def clone_table(source: TimeSeriesTable, path: str) -> TimeSeriesTable:
     fs.write_text(spark, table.spec_path, json.dumps(meta), overwrite=True)
     state = source.state()
     log = [
-        log_row(commit=0, kind="part", bucket=p.bucket, op=p.op, dir_id=p.dir_id, n_rows=p.n_rows,
+        log_row(commit=0, kind="part", bucket=p.bucket, sym=p.sym, op=p.op, dir_id=p.dir_id, n_rows=p.n_rows,
                 min_ts=p.min_ts, max_ts=p.max_ts, location=p.location or source.data_path)
         for p in state.live
     ]
