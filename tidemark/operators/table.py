@@ -64,6 +64,9 @@ LOG_SCHEMA = T.StructType(
 )
 LOG_FIELDS = LOG_SCHEMA.fieldNames()
 
+# Partition folders listed one by one before a read lists the whole commit folder.
+MAX_LISTED_PARTITIONS = 32
+
 # Write sizing: rows per write task, and folders (files) per write task.
 ROWS_PER_TASK = 2_000_000
 FOLDERS_PER_TASK = 64
@@ -352,33 +355,45 @@ class TimeSeriesTable:
         if not wanted:
             df = self.spark.createDataFrame([], schema)
         else:
-            # A folder whose every partition is wanted is read whole (one
-            # listing); otherwise only its wanted partitions are listed.
-            # Folders shared from a cloned source are read from its root.
-            wanted_keys = {(p.dir_id,) + p.folder for p in wanted}
+            # List whole commit folders when most of their partitions are
+            # wanted, else only the wanted partitions' folders; then keep
+            # exactly the live (commit, partition, index folder) triples with
+            # a predicate on partition columns, which Spark applies while
+            # pruning, before any file is opened.  Folders shared from a
+            # cloned source are read from its root.
+            triples = {(p.dir_id, p.bucket, p.sym) for p in wanted}
             root_of = {p.dir_id: p.location or self.data_path for p in wanted}
             in_dir: dict[int, set] = {}
             for p in every:
-                in_dir.setdefault(p.dir_id, set()).add(p.folder)
+                in_dir.setdefault(p.dir_id, set()).add(p.bucket)
             by_root: dict[str, list] = {}
             for dir_id in sorted(root_of):
                 root = root_of[dir_id]
-                # Only own folders are fully described by this table's log.
-                whole = root == self.data_path and dir_id in in_dir
-                if whole and all((dir_id,) + f in wanted_keys for f in in_dir[dir_id]):
+                mine = sorted({b for d, b, _ in triples if d == dir_id})
+                own = root == self.data_path
+                known = in_dir.get(dir_id, set(mine)) if own else set(mine)
+                if (own and 2 * len(mine) >= len(known)) or len(mine) > MAX_LISTED_PARTITIONS:
                     by_root.setdefault(root, []).append(f"{root}/_v={dir_id}")
-                    continue
-                mine = sorted((b, k) for d, b, k in wanted_keys if d == dir_id)
-                paths = by_root.setdefault(root, [])
-                for b in sorted({b for b, _ in mine}):
-                    in_bucket = {f for f in in_dir.get(dir_id, ()) if f[0] == b}
-                    chosen = [k for bb, k in mine if bb == b]
-                    if None in chosen or (whole and len(chosen) == len(in_bucket)):
-                        paths.append(f"{root}/_v={dir_id}/_bucket={b}")
-                    else:
-                        paths.extend(f"{root}/_v={dir_id}/_bucket={b}/_sym={k}" for k in sorted(chosen))
+                else:
+                    by_root.setdefault(root, []).extend(f"{root}/_v={dir_id}/_bucket={b}" for b in mine)
+            if self.indexed:
+                key = F.struct(F.col("_v"), F.col("_bucket"), F.col("_sym"))
+                chosen = [
+                    F.struct(
+                        F.lit(d).cast("long").alias("_v"),
+                        F.lit(b).cast("long").alias("_bucket"),
+                        F.lit(k).cast("int").alias("_sym"),
+                    )
+                    for d, b, k in sorted(triples)
+                ]
+            else:
+                key = F.struct(F.col("_v"), F.col("_bucket"))
+                chosen = [
+                    F.struct(F.lit(d).cast("long").alias("_v"), F.lit(b).cast("long").alias("_bucket"))
+                    for d, b, _ in sorted(triples)
+                ]
             frames = [
-                self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+                self.spark.read.schema(schema).option("basePath", root).parquet(*paths).where(key.isin(*chosen))
                 for root, paths in sorted(by_root.items())
             ]
             df = frames[0]

@@ -26,8 +26,14 @@ READINGS_SPEC = TableSpec(ts_column="ts", unit="hour", index_column="sensor", in
 _lock = threading.RLock()
 
 
+# Part of every stored table's folder name, so tables written with another
+# layout are never mistaken for this one.
+LAYOUT_VERSION = "3"
+
+
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    key = f"{LAYOUT_VERSION}:{data_dir.rstrip('/')}"
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/{name}-{digest}"
 
 
