@@ -155,6 +155,17 @@ def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchS
         .select(key, "_first", "_row.*")
     )
     flagged = firsts.join(held, ["_bucket", key], "left").withColumn("_held", F.coalesce("_held", F.lit(False)))
+    # Group-sized; kept so the statistics pass and the write share one join.
+    flagged = flagged.persist()
+    try:
+        return _commit(table, state, prepared, flagged, batch_col, epoch, append_only, ids, parts, live, folder_max, table_max)
+    finally:
+        flagged.unpersist()
+
+
+def _commit(table, state, prepared, flagged, batch_col, epoch, append_only, ids, parts, live, folder_max, table_max):
+    spec = table.spec
+    ts, key = spec.ts_column, spec.seq_column
     added = flagged.where(~F.col("_held")).drop("_held")
 
     # One pass over the group's rows gives, per (batch, partition): earliest

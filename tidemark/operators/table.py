@@ -363,39 +363,33 @@ class TimeSeriesTable:
             # cloned source are read from its root.
             triples = {(p.dir_id, p.bucket, p.sym) for p in wanted}
             root_of = {p.dir_id: p.location or self.data_path for p in wanted}
-            in_dir: dict[int, set] = {}
+            contents: dict[int, set] = {}
             for p in every:
-                in_dir.setdefault(p.dir_id, set()).add(p.bucket)
-            by_root: dict[str, list] = {}
+                contents.setdefault(p.dir_id, set()).add(p.folder)
+            by_root: dict[str, tuple[list, list, dict]] = {}
             for dir_id in sorted(root_of):
                 root = root_of[dir_id]
-                mine = sorted({b for d, b, _ in triples if d == dir_id})
+                paths, exact, partial = by_root.setdefault(root, ([], [], {}))
+                mine = {(b, k) for d, b, k in triples if d == dir_id}
+                listed_buckets = sorted({b for b, _ in mine})
                 own = root == self.data_path
-                known = in_dir.get(dir_id, set(mine)) if own else set(mine)
-                if (own and 2 * len(mine) >= len(known)) or len(mine) > MAX_LISTED_PARTITIONS:
-                    by_root.setdefault(root, []).append(f"{root}/_v={dir_id}")
+                known = {f[0] for f in contents.get(dir_id, mine)} if own else set(listed_buckets)
+                if (own and 2 * len(listed_buckets) >= len(known)) or len(listed_buckets) > MAX_LISTED_PARTITIONS:
+                    paths.append(f"{root}/_v={dir_id}")
+                    listed = contents.get(dir_id, set()) if own else None
                 else:
-                    by_root.setdefault(root, []).extend(f"{root}/_v={dir_id}/_bucket={b}" for b in mine)
-            if self.indexed:
-                key = F.struct(F.col("_v"), F.col("_bucket"), F.col("_sym"))
-                chosen = [
-                    F.struct(
-                        F.lit(d).cast("long").alias("_v"),
-                        F.lit(b).cast("long").alias("_bucket"),
-                        F.lit(k).cast("int").alias("_sym"),
-                    )
-                    for d, b, k in sorted(triples)
-                ]
-            else:
-                key = F.struct(F.col("_v"), F.col("_bucket"))
-                chosen = [
-                    F.struct(F.lit(d).cast("long").alias("_v"), F.lit(b).cast("long").alias("_bucket"))
-                    for d, b, _ in sorted(triples)
-                ]
-            frames = [
-                self.spark.read.schema(schema).option("basePath", root).parquet(*paths).where(key.isin(*chosen))
-                for root, paths in sorted(by_root.items())
-            ]
+                    paths.extend(f"{root}/_v={dir_id}/_bucket={b}" for b in listed_buckets)
+                    listed = {f for f in contents.get(dir_id, set()) if f[0] in set(listed_buckets)} if own else None
+                if listed is not None and listed <= mine:
+                    exact.append(dir_id)
+                else:
+                    partial[dir_id] = sorted(mine)
+            frames = []
+            for root, (paths, exact, partial) in sorted(by_root.items()):
+                df = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+                if partial:
+                    df = df.where(self._folder_predicate(exact, partial))
+                frames.append(df)
             df = frames[0]
             for extra in frames[1:]:
                 df = df.unionByName(extra)
@@ -403,6 +397,19 @@ class TimeSeriesTable:
             return df
         return df.select(*self.columns)
 
+    def _folder_predicate(self, exact: list[int], partial: dict[int, list]) -> Column:
+        """Rows of whole commit folders ``exact`` and of the listed (partition, index folder) pairs of the others.
+
+        Only partition columns appear, so Spark evaluates it while pruning,
+        once per folder rather than per row.
+        """
+        code = F.col("_bucket") * F.lit(64) + (F.col("_sym") if self.indexed else F.lit(0))
+        pred = F.col("_v").isin(*exact) if exact else F.lit(False)
+        for dir_id, pairs in partial.items():
+            codes = sorted({b * 64 + (k or 0) for b, k in pairs})
+            pred = pred | ((F.col("_v") == F.lit(dir_id)) & code.isin(*codes))
+        return pred
+
     def lookup(self, value, lo=None, hi=None, hi_inclusive: bool = True, buckets: set[int] | None = None) -> DataFrame:
         """Rows whose index column equals ``value`` exactly, reading one hash folder.
 
