@@ -60,3 +60,8 @@ def copy_of(spark: SparkSession, data_dir: str, base: TimeSeriesTable, name: str
         if TimeSeriesTable.exists(spark, path):
             return TimeSeriesTable.open(spark, path)
         return clone_table(base, path)
+
+
+def writer_lock() -> threading.RLock:
+    """Held while a job writes to a shared stored table: one writer per table in this process."""
+    return _lock

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import dictionary, ingest, inventory
 from tidemark.operators.positions import with_position
 from tidemark.operators.table import BATCH_COL, TimeSeriesTable
-from tidemark.plans.catalog import copy_of, stored_trades
+from tidemark.plans.catalog import copy_of, stored_trades, writer_lock
 from tidemark.session import configure
 from tidemark.sources.raw import TRADE_COLUMNS, read_raw
 
@@ -42,7 +42,8 @@ def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingested_trades(spark: SparkSession, data_dir: str) -> TimeSeriesTable:
     """Stored trades with every feed batch applied (each batch once, one commit per batch)."""
     table = copy_of(spark, data_dir, stored_trades(spark, data_dir), "trades-ingested")
-    ingest.ingest(table, feed_rows(spark, data_dir))
+    with writer_lock():
+        ingest.ingest(table, feed_rows(spark, data_dir))
     return table
 
 
@@ -157,14 +158,16 @@ def append_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     trades); the log lists each refused batch with path 'refused'.
     """
     table = copy_of(spark, data_dir, stored_trades(spark, data_dir), "trades-append-only")
-    ingest.ingest(table, feed_rows(spark, data_dir), append_only=True)
+    with writer_lock():
+        ingest.ingest(table, feed_rows(spark, data_dir), append_only=True)
     return table.read(hidden=True).select(*TRADE_COLUMNS, F.col(BATCH_COL).alias("batch_id"))
 
 
 def refused_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch ids the append-only ingest refused."""
     table = copy_of(spark, data_dir, stored_trades(spark, data_dir), "trades-append-only")
-    ingest.ingest(table, feed_rows(spark, data_dir), append_only=True)
+    with writer_lock():
+        ingest.ingest(table, feed_rows(spark, data_dir), append_only=True)
     return ingest.batch_log(table).where(F.col("op") == "refused").select("batch_id")
 
 

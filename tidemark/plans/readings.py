@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.buckets import bucket_key
 from tidemark.operators import filters, ingest, inventory, order, retention
 from tidemark.operators.table import create_table
-from tidemark.plans.catalog import READINGS_SPEC, copy_of, stored_readings, table_folder
+from tidemark.plans.catalog import READINGS_SPEC, copy_of, stored_readings, table_folder, writer_lock
 from tidemark.session import configure
 from tidemark.sources.raw import read_raw
 
@@ -148,7 +148,8 @@ def arrival_table(spark: SparkSession, data_dir: str):
     feed = raw.withColumn("arrival_hour", bucket_key(F.col("recv_ts"), "hour"))
     # One commit applies all hourly batches; each batch's path and counts are
     # still decided batch by batch, and the log holds one row per hour.
-    ingest.ingest(table, feed, batch_col="arrival_hour", batches_per_commit=1 << 20)
+    with writer_lock():
+        ingest.ingest(table, feed, batch_col="arrival_hour", batches_per_commit=1 << 20)
     return table
 
 
