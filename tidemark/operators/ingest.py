@@ -223,12 +223,6 @@ def _commit(table, state, prepared, flagged, batch_col, epoch, append_only, ids,
         if s.max_ts is not None:
             running = s.max_ts if running is None else max(running, s.max_ts)
 
-    if append_only:
-        if len(ids) != 1:
-            raise ValueError("append-only ingest applies one batch per commit")
-        if stats[ids[0]].path != "append":
-            return [_refuse(table, stats[ids[0]], state.next_commit, epoch)]
-
     # Later batches of a multi-batch commit are late against a maximum that
     # includes earlier batches of the same commit: count those exactly.
     later = {b: stats[b].table_max for b in ids[1:] if stats[b].n_added and stats[b].table_max is not None}
@@ -253,7 +247,7 @@ def _commit(table, state, prepared, flagged, batch_col, epoch, append_only, ids,
         dir_id = new_dir_id()
         n_old = sum(p.n_rows for p in parts if p.folder in rewrite)
         n_new = sum(v[0] for v in new_rows.values())
-        table.write_folder(fresh, dir_id, stats=False, n_rows=n_old + n_new, n_folders=len(new_rows))
+        table.write_folder(fresh, dir_id, n_rows=n_old + n_new, n_folders=len(new_rows))
         for folder, (n, lo, hi) in sorted(new_rows.items(), key=lambda kv: (kv[0][0], -1 if kv[0][1] is None else kv[0][1])):
             op = "delta"
             if folder in rewrite:

@@ -459,11 +459,10 @@ class TimeSeriesTable:
         self,
         rows: DataFrame,
         dir_id: int,
-        stats: bool = True,
         n_rows: int | None = None,
         n_folders: int | None = None,
-    ) -> list[tuple]:
-        """Write prepared rows to a new folder; return (bucket, n, min_ts, max_ts) per partition.
+    ) -> None:
+        """Write prepared rows to a new commit folder.
 
         Range partitioning on (partition, hash folder, time, sequence) keeps
         every task's files ordered and splits a hot partition or symbol over
@@ -484,12 +483,6 @@ class TimeSeriesTable:
             .parquet(out)
         )
         fs.mark_made(out)
-        if not stats:
-            return []
-        written = self.spark.read.schema(self._stored_schema(with_version=False)).parquet(out)
-        ts = F.col(self.spec.ts_column)
-        stats = written.groupBy("_bucket").agg(F.count(F.lit(1)), F.min(ts), F.max(ts)).collect()
-        return [tuple(r) for r in stats]
 
     def write_quarantine(self, rows: DataFrame, dir_id: int, reason: str, count: bool = True) -> int:
         out = f"{self.quarantine_path}/_v={dir_id}"
@@ -549,7 +542,7 @@ def create_table(
     cells = rows.groupBy("_bucket", sym.alias("_k")).agg(F.count(F.lit(1)), F.min(ts_col), F.max(ts_col)).collect()
     stats = [(r[0], r[2], r[3], r[4]) for r in cells]
     dir_id = new_dir_id()
-    table.write_folder(rows, dir_id, stats=False, n_rows=sum(s[1] for s in stats), n_folders=len(cells))
+    table.write_folder(rows, dir_id, n_rows=sum(s[1] for s in stats), n_folders=len(cells))
 
     commit = 0
     log = [
