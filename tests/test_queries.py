@@ -17,7 +17,7 @@ JOBS = [
     (trades, "partition_inventory"), (trades, "symbol_lookup"), (trades, "symbol_dictionary"),
     (trades, "symbol_encode"), (trades, "trades_week_inventory"), (trades, "trade_timestamp_conflicts"),
     (feed, "ingest_trade_batches"), (feed, "batch_commit_log"), (feed, "ingest_batch_profile"),
-    (feed, "merge_out_of_order"), (feed, "batch_partitions_touched"), (feed, "replayed_rows"),
+    (feed, "merge_out_of_order"), (feed, "append_in_order"), (feed, "batch_partitions_touched"), (feed, "replayed_rows"),
     (feed, "ingested_partition_inventory"), (feed, "symbol_dictionary_grow"),
     (readings, "load_readings"), (readings, "sensor_lookup"), (readings, "readings_latest"),
     (readings, "readings_interval_query"), (readings, "readings_time_between"), (readings, "retain_readings"),

@@ -151,6 +151,23 @@ def ingest_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Batches in order, each accepted when its earliest timestamp is after the
+# table's latest; an accepted batch holds no replay (a replayed row's
+# timestamp is at or below the latest), so it adds all its rows.
+APPEND_IN_ORDER_SQL = (
+    "WITH RECURSIVE base AS (SELECT DISTINCT seq, symbol, price, amount, ts, venue, recv_ts FROM trades "
+    "WHERE ts IS NOT NULL), "
+    "b AS (SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS i, min(ts) AS lo, max(ts) AS hi "
+    "FROM trade_batches GROUP BY batch_id), "
+    "r(i, tmax, accepted) AS (SELECT 0, (SELECT max(ts) FROM base), CAST(NULL AS BIGINT) UNION ALL "
+    "SELECT b.i, CASE WHEN b.lo > r.tmax THEN b.hi ELSE r.tmax END, "
+    "CASE WHEN b.lo > r.tmax THEN b.batch_id END FROM r JOIN b ON b.i = r.i + 1) "
+    "SELECT *, CAST(NULL AS BIGINT) AS batch_id FROM base UNION ALL "
+    "SELECT DISTINCT f.seq, f.symbol, f.price, f.amount, f.ts, f.venue, f.recv_ts, f.batch_id "
+    "FROM trade_batches f JOIN r ON f.batch_id = r.accepted WHERE f.ts IS NOT NULL"
+)
+
+
 def append_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only feed batches strictly newer than the table; refused batches change nothing.
 
