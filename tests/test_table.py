@@ -3,7 +3,6 @@
 import contextlib
 import glob
 import io
-import os
 import uuid
 from datetime import datetime, timedelta, timezone
 
