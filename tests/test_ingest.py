@@ -174,3 +174,13 @@ def test_late_row_rewrites_only_its_index_folder(spark):
     assert all(after[f] == d for f, d in before.items() if f not in changed)
     got = sorted(r.seq for r in table.read().where(F.col("symbol") == "S07").collect())
     assert got == sorted([i for i in range(1, 400) if i % 40 == 7] + [900])
+
+
+def test_empty_feed_changes_nothing(spark):
+    table = fresh_table(spark)
+    before = table_rows(table)
+    commits = table.state().next_commit
+    empty = spark.createDataFrame([], FEED_SCHEMA)
+    assert ingest.ingest(table, empty) == []
+    assert table_rows(table) == before
+    assert table.state().next_commit == commits

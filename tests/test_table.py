@@ -157,3 +157,11 @@ def test_second_timestamp_column_is_payload(spark):
     opened = TimeSeriesTable.open(spark, table.path)
     assert opened.spec.ts_column == "ts"
     assert "recv_ts" in opened.read().columns
+
+
+def test_range_starting_mid_partition_loses_no_rows(spark):
+    table = create_table(spark, fresh(spark), sample(spark), SPEC)
+    rng = filters.TimeRange(datetime(2026, 2, 13, 15, tzinfo=UTC), datetime(2026, 3, 2, tzinfo=UTC), True)
+    got = sorted(r.seq for r in filters.read_range(table, rng).collect())
+    want = sorted(r.seq for r in table.read().where(rng.predicate(F.col("ts"))).collect())
+    assert got == want and got
