@@ -534,15 +534,19 @@ def create_table(
         # Pre-aggregated on the map side, so a hot group of copies never
         # lands whole in one task.
         rows = rows.dropDuplicates(table.partition_columns + spec.order_columns)
-    # Pinned once: per-partition statistics come from this copy, and the
-    # write reads it instead of recomputing the de-duplication.
-    rows = rows.checkpoint(eager=True)
-    ts_col = F.col(spec.ts_column)
-    sym = F.col("_sym") if table.indexed else F.lit(None).cast("int")
-    cells = rows.groupBy("_bucket", sym.alias("_k")).agg(F.count(F.lit(1)), F.min(ts_col), F.max(ts_col)).collect()
-    stats = [(r[0], r[2], r[3], r[4]) for r in cells]
-    dir_id = new_dir_id()
-    table.write_folder(rows, dir_id, n_rows=sum(s[1] for s in stats), n_folders=len(cells))
+    # Kept once: per-folder statistics come from this copy, and the write
+    # reads it instead of recomputing the de-duplication.  A lost executor
+    # recomputes its part from the (deterministic) input.
+    rows = rows.persist()
+    try:
+        ts_col = F.col(spec.ts_column)
+        sym = F.col("_sym") if table.indexed else F.lit(None).cast("int")
+        cells = rows.groupBy("_bucket", sym.alias("_k")).agg(F.count(F.lit(1)), F.min(ts_col), F.max(ts_col)).collect()
+        stats = [(r[0], r[2], r[3], r[4]) for r in cells]
+        dir_id = new_dir_id()
+        table.write_folder(rows, dir_id, n_rows=sum(s[1] for s in stats), n_folders=len(cells))
+    finally:
+        rows.unpersist()
 
     commit = 0
     log = [
