@@ -7,7 +7,7 @@ time-interval queries that read only the partitions they need.
 
 from tidemark.session import configure, shared_root
 from tidemark.spec import TableSpec
-from tidemark.operators.table import TimeSeriesTable, TableExistsError, create_table
+from tidemark.operators.table import TableExistsError, TimeSeriesTable, clone_table, create_table
 
 __all__ = [
     "configure",
@@ -16,4 +16,5 @@ __all__ = [
     "TimeSeriesTable",
     "TableExistsError",
     "create_table",
+    "clone_table",
 ]
