@@ -211,7 +211,8 @@ def replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ingested_trades(spark, data_dir)
     feed = table.prepare(feed_rows(spark, data_dir).where(F.col("ts").isNotNull()))
     feed = feed.select("batch_id", "seq", "_bucket").dropDuplicates(["batch_id", "seq"])
-    held = table.read(hidden=True).select("seq", "_bucket", F.col(BATCH_COL).alias("source_batch_id"))
+    touched = {r[0] for r in feed.select("_bucket").distinct().collect()}
+    held = table.read(buckets=touched, hidden=True).select("seq", "_bucket", F.col(BATCH_COL).alias("source_batch_id"))
     joined = feed.join(held, ["_bucket", "seq"])
     before = F.col("source_batch_id").isNull() | (F.col("source_batch_id") < F.col("batch_id"))
     return joined.where(before).select("batch_id", "seq", "source_batch_id")
