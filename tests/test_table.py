@@ -165,3 +165,12 @@ def test_range_starting_mid_partition_loses_no_rows(spark):
     got = sorted(r.seq for r in filters.read_range(table, rng).collect())
     want = sorted(r.seq for r in table.read().where(rng.predicate(F.col("ts"))).collect())
     assert got == want and got
+
+
+def test_latest_of_rare_symbol_reaches_old_partitions(spark):
+    base = datetime(2026, 1, 1, tzinfo=UTC)
+    rows = [trade(i, base + timedelta(hours=7 * i), symbol="KALM") for i in range(1, 600)]
+    rows += [trade(1000 + i, base + timedelta(hours=i), symbol="RARE") for i in range(3)]  # January only
+    table = create_table(spark, fresh(spark), trades(spark, rows), SPEC)
+    got = [(r.seq, r.rank) for r in order.latest(table, 5, symbol="RARE").collect()]
+    assert got == [(1002, 1), (1001, 2), (1000, 3)]
