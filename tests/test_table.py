@@ -174,3 +174,14 @@ def test_latest_of_rare_symbol_reaches_old_partitions(spark):
     table = create_table(spark, fresh(spark), trades(spark, rows), SPEC)
     got = [(r.seq, r.rank) for r in order.latest(table, 5, symbol="RARE").collect()]
     assert got == [(1002, 1), (1001, 2), (1000, 3)]
+
+
+def test_hourly_retention_keeps_the_hour_straddling_the_cutoff(spark):
+    spec = TableSpec(ts_column="ts", unit="hour", seq_column="seq")
+    base = datetime(2026, 3, 20, 10, tzinfo=UTC)
+    rows = [trade(i, base + timedelta(minutes=20 * i)) for i in range(12)]  # 10:00 to 13:40
+    table = create_table(spark, fresh(spark), trades(spark, rows), spec)
+    dropped = retention.retain(table, datetime(2026, 3, 20, 12, 30, tzinfo=UTC))
+    assert dropped == [2026032010, 2026032011]
+    kept = sorted(r.ts for r in table.read().collect())
+    assert kept[0] == datetime(2026, 3, 20, 12, 0) and len(kept) == 6
