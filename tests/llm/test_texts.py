@@ -37,7 +37,7 @@ def test_markov_ratio_tells_held_out_strings_apart(spark):
     docs = spark.createDataFrame([(1, "the reader opened another window and counted every passing train before breakfast " * 3)], "doc_id long, text string")
     samples = secrets.labelled_samples(docs, 2000)
     ratio = secrets.train(samples[:2000])
-    right = [(secrets.score(ratio, s) > 0.5) == random for s, random in samples[2000:]]
+    right = [(secrets.score(ratio, s) > secrets.THRESHOLD) == random for s, random in samples[2000:]]
     assert np.mean(right) > 0.97
 
 

@@ -19,6 +19,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 
+# Mean log-likelihood ratio above which a string counts as random.
+THRESHOLD = 0.2
+
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CODE = np.full(128, len(SYMBOLS), np.int64)
 _CODE[[ord(c) for c in SYMBOLS]] = np.arange(len(SYMBOLS))
@@ -99,7 +102,7 @@ def _scan(ratio: np.ndarray, threshold: float):
     return scan
 
 
-def scan(docs: DataFrame, threshold: float = 0.5, n_samples: int = 4000) -> DataFrame:
+def scan(docs: DataFrame, threshold: float = THRESHOLD, n_samples: int = 4000) -> DataFrame:
     """Find secrets in every whole text.
 
     Input columns: doc_id, text; others are ignored.  Returns one row per input

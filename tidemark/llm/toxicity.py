@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -12,11 +14,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import settled
+
 # Insults known before any label is seen; labels add stems and weights.
 INSULTS = (
     "bastard", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile", "jackass", "loser", "moron", "pathetic",
     "scum", "stupid", "trash", "vermin", "worthless",
 )
+# Least weights tried when fitting; rare words of copied texts weigh little.
+FLOORS = (2.0, 3.0, 4.0, 5.0)
 # Harmless phrases that hold an insult's letters.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clownfish", "circus clown", "stupid simple")
 # Letters of other scripts, and digits and signs, by the Latin letter they pass for.
@@ -28,71 +34,95 @@ _FOLD = {ord(sign): letter for letter, signs in LOOKALIKES.items() for sign in s
 _FOLD |= {ord(chr(0xFF41 + i)): chr(97 + i) for i in range(26)}  # full-width a to z
 _FOLD |= dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])  # invisible characters
 _FOLD[0xFF4C] = "i"
+_LOOSE = re.compile(r"[$@|]+(?!\w)")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def fold(text: str) -> str:
-    """Lower case, with look-alike letters, digits and signs as one letter each (l counts as i)."""
-    return text.lower().translate(_FOLD)
+    """Lower case, with look-alike letters, digits and signs as one letter each (l counts as i).
+
+    Signs at the end of a word are punctuation and don't count as letters.
+    """
+    return _LOOSE.sub(" ", text).lower().translate(_FOLD)
 
 
 @dataclass(frozen=True)
 class Model:
-    """Weight per folded word stem, and the weight per word at which the score is 0.7."""
+    """Weight per folded word stem, weight expected per word of text, and excess at which the score is 0.7.
+
+    A stem matches where a word begins; one that ends in a space is a whole word.
+    """
 
     weights: dict[str, float]
-    cut: float
+    per_word: float = 0.01
+    cut: float = 1.0
+
+    def score(self, weight: float, words: int) -> float:
+        """From 0 to 1, by how far the weight found exceeds what the length lets expect."""
+        excess = weight - self.per_word * words - self.cut
+        return 1 / (1 + 3 / 7 * math.exp(-max(-50.0, min(50.0, excess)))) if weight else 0.0
 
 
 def matcher(weights: dict[str, float]) -> ahocorasick.Automaton:
     """Automaton over stems (with their weights) and exception phrases (without)."""
     automaton = ahocorasick.Automaton()
     for stem, weight in weights.items():
-        automaton.add_word(stem, (len(stem), weight))
+        word = stem.rstrip()
+        known = automaton.get(word, (0, 0.0, False))
+        automaton.add_word(word, (len(word), max(weight, known[1]), known[2] or word == stem))
     for phrase in map(fold, EXCEPTIONS):
-        automaton.add_word(phrase, (len(phrase), None))
+        automaton.add_word(phrase, (len(phrase), None, True))
     automaton.make_automaton()
     return automaton
 
 
-def density(automaton: ahocorasick.Automaton, text: str) -> float:
-    """Weight of all stems that begin a word, per word; exception phrases hide what they cover."""
+def weigh(automaton: ahocorasick.Automaton, text: str) -> tuple[float, int]:
+    """Weight of all stems in the text, and its words; exception phrases hide what they cover."""
     folded = fold(text)
     hits, hidden = {}, []
-    for end, (length, weight) in automaton.iter(folded):
+    for end, (length, weight, stem) in automaton.iter(folded):
         start = end - length + 1
-        if start and folded[start - 1].isalnum():
+        if start and folded[start - 1].isalnum() or not stem and folded[end + 1 : end + 2].isalpha():
             continue
         if weight is None:
             hidden.append((start, end))
         else:
             hits[start] = max(weight, hits.get(start, 0.0))
     total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in hidden))
-    return total / max(1, len(folded.split())) if total else 0.0
+    return total, len(folded.split()) if total else 0
 
 
 def _stems(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each batch of labelled texts: the toxic documents of each word stem, and how many others have it."""
+    """Per word and word stem of labelled texts: the places where each class has it, and its toxic texts.
+
+    A place is named by the words around it, so copied passages count once.
+    """
     for frame in frames:
-        toxic, clean = {}, Counter()
-        for row, text, label in zip(frame["sample"], frame["text"], frame["toxic"]):
-            words = {w for w in fold(text or "").split() if len(w) >= 4}
-            stems = {w[:n] for w in words for n in range(4, min(len(w), 12) + 1) if w[:n].isalpha()}
+        places: dict[str, tuple[set[int], set[int]]] = {}
+        texts: Counter[str] = Counter()
+        for text, label in zip(frame["text"], frame["toxic"]):
+            words, own = ["", *_LETTERS.findall(fold(text)), ""], set()
+            for before, word, after in zip(words, words[1:], words[2:]):
+                if len(word) >= 4:
+                    place = zlib.crc32(f"{before} {after}".encode())
+                    for stem in (word + " ", *(word[:n] for n in range(4, min(len(word), 10) + 1))):
+                        places.setdefault(stem, (set(), set()))[label].add(place)
+                        own.add(stem)
             if label:
-                for stem in stems:
-                    toxic.setdefault(stem, []).append(row)
-            else:
-                clean.update(stems)
-        stems = list(toxic.keys() | clean.keys())
-        yield pd.DataFrame({"stem": stems, "toxic": [toxic.get(s, []) for s in stems], "clean": [clean[s] for s in stems]})
+                texts.update(own)
+        yield pd.DataFrame(
+            [(stem, len(toxic), len(clean), texts[stem]) for stem, (clean, toxic) in places.items()],
+            columns=["stem", "toxic", "clean", "texts"],
+        )
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_class: int = 2000, n_stems: int = 5000) -> Model:
     """Fit the lexicon on at most ``per_class`` labelled documents of each class.
 
-    ``labels`` has doc_id and toxic (0 or 1; null is no label).  A stem enters
-    if toxic documents have it far beyond chance, and if it explains toxic
-    documents that no stem before it explains.  Without usable labels the known
-    insults alone decide.
+    ``labels`` has doc_id and toxic (0 or 1; null is no label).  A word or stem
+    enters if toxic texts have it far more often than chance allows, and weighs
+    the logarithm of that ratio; of stems that share a start, the most telling
+    enters.  Without usable labels the known insults alone decide.
     """
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -101,65 +131,60 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = 2000, n_stems: in
     )
     # At most 2 * per_class rows are broadcast.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text is not null")
-    texts = texts.select(F.xxhash64("doc_id").alias("sample"), "text", "toxic").checkpoint()
-    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-    weights = {fold(w): 1.0 for w in INSULTS}
-    if not n_toxic or not n_clean:
-        return Model(weights, 0.002)
-    counted = texts.mapInPandas(_stems, "stem string, toxic array<long>, clean long").groupBy("stem").agg(
-        F.flatten(F.collect_list("toxic")).alias("toxic"), F.sum("clean").alias("clean")
+    texts = settled(texts.select("text", "toxic"))
+    sizes = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.sum(F.char_length("text")).alias("n")).collect()}
+    if not sizes.get(1) or not sizes.get(0):
+        return Model({fold(w): 3.0 for w in INSULTS})
+    share = sizes[1] / (sizes[0] + sizes[1])
+    counted = texts.mapInPandas(_stems, "stem string, toxic long, clean long, texts long").groupBy("stem").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum("texts").alias("texts")
     )
-    # A stem of t toxic documents and no other arises by chance with odds of about share^t.
-    least = max(4, math.ceil(math.log(1e7) / -math.log(n_toxic / (n_toxic + n_clean))))
-    rare = F.col("clean") <= 0.02 * F.size("toxic") * n_clean / n_toxic
-    best = counted.where((F.size("toxic") >= least) & rare).orderBy(F.size("toxic").desc(), F.length("stem").desc(), "stem")
-    found = {r["stem"]: (set(r["toxic"]), r["clean"]) for r in best.limit(n_stems).collect()}
-    insults = tuple(weights)
-    explained = {d for stem, (toxic, _) in found.items() if stem.startswith(insults) for d in toxic}
-    while found:
-        stem = max(found, key=lambda s: (len(found[s][0] - explained), len(s), s))
-        toxic, clean = found.pop(stem)
-        if len(toxic - explained) < least // 2:
-            break
-        explained |= toxic
-        weights[stem] = min(3.0, math.log(((len(toxic) + 0.5) / n_toxic) / ((clean + 0.5) / n_clean)) / 3)
-    scored = texts.mapInPandas(_densities(weights), "density double, toxic int").collect()
-    return Model(weights, cut([(r["density"], r["toxic"]) for r in scored]))
-
-
-def cut(scored: list[tuple[float, int]]) -> float:
-    """The density that splits (density, label) pairs with the fewest errors, midway to the next below."""
-    values = sorted(scored, reverse=True)
-    errors = best = sum(label for _, label in values)
-    at = None
-    for i, (value, label) in enumerate(values):
-        errors += -1 if label else 1
-        if value > 0 and errors < best and (i + 1 == len(values) or values[i + 1][0] < value):
-            best, at = errors, i
-    if at is None:
-        return 0.002
-    below = values[at + 1][0] if at + 1 < len(values) else 0.0
-    return (values[at][0] + below) / 2
-
-
-def _densities(weights: dict[str, float]):
+    ratio = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * (1 - share) / share)
+    telling = counted.withColumn("weight", ratio).withColumn("gain", F.least("toxic", 3 * F.col("texts")) * (F.col("weight") - 1))
+    # With a gain of 16, one stem in ten million enters by chance; one long text alone can't reach it.
+    best = telling.where("weight > 2 and gain > 16").orderBy(F.col("gain").desc(), F.length("stem").desc(), "stem").limit(n_stems)
+    found = {r["stem"]: (r["toxic"], r["weight"]) for r in best.collect()}
+    weights: dict[str, float] = {}
+    for stem, (places, _) in found.items():
+        if not any(stem.startswith(w) or w.startswith(stem) for w in weights):
+            longer = [w for w, (n, _) in found.items() if w.startswith(stem) and n * 1.2 >= places and not w.endswith(" ")]
+            stem = max(longer, key=len, default=stem)
+            weights[stem] = found[stem][1]
+    usual = max(weights.values(), default=3.0)
+    weights |= {w: usual for w in map(fold, INSULTS) if not any(w.startswith(x.rstrip()) for x in weights)}
+    scored = texts.mapInPandas(_weights(weights), "floor double, weight double, words long, toxic int").collect()
+    fits = {floor: fit([r[1:] for r in scored if r["floor"] == floor]) for floor in FLOORS}
+    floor = min(FLOORS, key=lambda f: (fits[f][0], -f))
+    return Model({w: x for w, x in weights.items() if x >= floor}, *fits[floor][1:])
+
+
+def fit(scored: list[tuple[float, int, int]]) -> tuple[int, float, float]:
+    """(errors, per_word, cut) of the rule that splits (weight, words, label) rows best."""
+    best = (math.inf, 0.0, 1.0)
+    for per_word in (0.0, 0.002, 0.005, 0.01, 0.02, 0.04):
+        rows = sorted(((w - per_word * n if w else -1e9, label) for w, n, label in scored), reverse=True)
+        errors = sum(label for _, label in rows)
+        for (excess, label), (below, _) in zip(rows, [*rows[1:], (-1e9, 0)]):
+            errors += -1 if label else 1
+            if excess > below and excess > -1e9 and errors < best[0]:
+                best = (errors, per_word, (excess + max(below, excess - 2)) / 2)
+    return best
+
+
+def _weights(weights: dict[str, float]):
     def measure(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = matcher(weights)
+        automata = {floor: matcher({w: x for w, x in weights.items() if x >= floor}) for floor in FLOORS}
         for frame in frames:
-            yield pd.DataFrame({"density": [density(automaton, t) for t in frame["text"]], "toxic": frame["toxic"]})
+            yield pd.DataFrame(
+                [(f, *weigh(a, text), toxic) for f, a in automata.items() for text, toxic in zip(frame["text"], frame["toxic"])],
+                columns=["floor", "weight", "words", "toxic"],
+            )
 
     return measure
 
 
-def _score(model: Model, columns: list[str]):
-    def add(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = matcher(model.weights)
-        for frame in frames:
-            found = pd.Series([density(automaton, text or "") for text in frame["_text"]], dtype="float64")
-            yield frame[columns].assign(score=(found / (found + model.cut * 3 / 7)).to_numpy())
-
-    return add
+def _scores(model: Model, texts: pd.Series, automaton: ahocorasick.Automaton) -> list[float]:
+    return [model.score(*weigh(automaton, text)) if text else 0.0 for text in texts]
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -168,7 +193,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     Input columns: doc_id, text; others are ignored.  Rows that repeat are
     scored each; an empty table gives no rows.
     """
-    return docs.select("doc_id", F.col("text").alias("_text")).mapInPandas(_score(model, ["doc_id"]), "doc_id long, score double")
+
+    def add(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        automaton = matcher(model.weights)
+        for frame in frames:
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "score": _scores(model, frame["text"], automaton)})
+
+    return docs.select("doc_id", "text").mapInPandas(add, "doc_id long, score double")
 
 
 def without_toxic(docs: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:
@@ -177,7 +208,6 @@ def without_toxic(docs: DataFrame, model: Model, threshold: float = 0.7) -> Data
     def keep(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = matcher(model.weights)
         for frame in frames:
-            found = pd.Series([density(automaton, text or "") for text in frame["text"]], dtype="float64")
-            yield frame[(found / (found + model.cut * 3 / 7) < threshold).to_numpy()]
+            yield frame[[s < threshold for s in _scores(model, frame["text"], automaton)]]
 
     return docs.mapInPandas(keep, docs.schema)
