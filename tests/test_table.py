@@ -6,14 +6,16 @@ import io
 import uuid
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import filters, inventory, order, retention
+from tidemark.operators.ingest import ingest
 from tidemark.operators.table import TableExistsError, TimeSeriesTable, clone_table, create_table
 from tidemark.session import work_root
-from tidemark.sources.raw import TRADES_SCHEMA
+from tidemark.sources.raw import FEED_SCHEMA, TRADES_SCHEMA
 from tidemark.spec import TableSpec
 
 UTC = timezone.utc
@@ -142,7 +144,35 @@ def test_retention_drops_whole_partitions_once(spark):
     assert rows.where(F.col("ts") < datetime(2026, 3, 1)).count() == 0
     assert rows.count() == table.read().count()
     assert sorted(glob.glob(local(table.data_path) + "/*/_bucket=20260[3-9]*/**/*.parquet", recursive=True)) == kept_files
-    assert not glob.glob(local(table.data_path) + "/*/_bucket=2026010100")
+    folders = retention.droppable(table)
+    assert folders and all("_bucket=2026010100" in f or "_bucket=2026020100" in f for f in folders)
+
+
+@pytest.mark.parametrize("days", [20, 40])
+def test_clone_keeps_its_rows_when_the_source_drops_partitions(spark, days):
+    spec = TableSpec(ts_column="ts", unit="day", seq_column="seq")
+    rows = [trade(i, datetime(2026, 1, 1, tzinfo=UTC) + timedelta(days=i)) for i in range(days)]
+    source = create_table(spark, fresh(spark), trades(spark, rows), spec)
+    copy = clone_table(source, fresh(spark, "clone"))
+    retention.retain(source, datetime(2026, 1, 11, tzinfo=UTC))
+    assert source.read().count() == days - 10
+    assert copy.read().count() == days
+
+
+def test_many_index_folders_read_each_row_once(spark):
+    spec = TableSpec(ts_column="ts", unit="hour", index_column="symbol", index_capacity=100_000, index_folders=100, seq_column="seq")
+    t0 = datetime(2026, 1, 1, tzinfo=UTC)
+    table = create_table(spark, fresh(spark), trades(spark, [trade(i, t0 + timedelta(minutes=i % 240), f"S{i % 97}") for i in range(500)]), spec)
+    late = [(7, *trade(1000 + i, t0 + timedelta(minutes=i), f"S{i}")) for i in range(12)]
+    ingest(table, spark.createDataFrame(late, FEED_SCHEMA))
+    seqs = [r.seq for r in table.read().collect()]
+    assert len(seqs) == 512 and len(set(seqs)) == 512
+
+
+def test_not_a_number_passes_a_bound_whatever_the_file_statistics(spark):
+    path = local(fresh(spark, "nan")) + ".parquet"
+    pq.write_table(pa.table({"price": [1.0, float("nan")]}), path)
+    assert spark.read.parquet(path).where(filters.above("price", 49.99)).count() == 1
 
 
 def test_empty_table_keeps_schema(spark):

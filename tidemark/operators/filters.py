@@ -64,8 +64,12 @@ def symbol_is(symbol: str, column: str = "symbol") -> Column:
 
 
 def above(column: str, bound: float) -> Column:
-    """Strictly greater; NaN is greater than every number, null never passes."""
-    return F.col(column) > F.lit(bound)
+    """Strictly greater; NaN is greater than every number, null never passes.
+
+    NaN is asked for by name: Parquet statistics leave it out, so a pushed-down
+    comparison alone would skip row groups whose numbers are all too small.
+    """
+    return (F.col(column) > F.lit(bound)) | F.isnan(column)
 
 
 def trade_filter(symbol: str | None = None, min_price: float | None = None, min_amount: float | None = None) -> Column:

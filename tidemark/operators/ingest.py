@@ -48,11 +48,6 @@ def committed_batches(table: TimeSeriesTable) -> set[int]:
     return table.state().batches
 
 
-def committed_epochs(table: TimeSeriesTable) -> set[int]:
-    """Stream epochs the table's log records as applied."""
-    return table.state().epochs
-
-
 def ingest(
     table: TimeSeriesTable,
     feed: DataFrame,
@@ -84,11 +79,13 @@ def ingest_group(
     batch_col: str = "batch_id",
     epoch: int | None = None,
     append_only: bool = False,
+    stream: str | None = None,
 ) -> list[BatchStats]:
     """Apply the batches in ``rows`` as one commit; return per-batch statistics.
 
-    Batch ids the log already holds are skipped, so a redelivered group is a
-    no-op.  The commit point is the log file written last.
+    Rows whose sequence number the table holds are replays and add nothing, so
+    a batch may arrive in several parts.  ``stream`` and ``epoch`` name the
+    micro-batch in the log.  The commit point is the log file written last.
     """
     spec = table.spec
     ts, key = spec.ts_column, spec.seq_column
@@ -99,11 +96,9 @@ def ingest_group(
     # Identical deliveries collapse map-side.  The group is kept in memory
     # for the steps below; a lost executor recomputes it from the feed.
     prepared = table.prepare(rows.select(F.col(batch_col).cast("long").alias(batch_col), *cols))
-    if state.batches:
-        prepared = prepared.where(~F.col(batch_col).isin(sorted(state.batches)))
     prepared = prepared.dropDuplicates([batch_col, key]).persist()
     try:
-        return _apply(table, state, prepared, batch_col, epoch, append_only)
+        return _apply(table, state, prepared, batch_col, (stream, epoch), append_only)
     finally:
         prepared.unpersist()
 
@@ -278,7 +273,7 @@ def _commit(table, state, prepared, flagged, batch_col, epoch, append_only, ids,
             log.append(log_row(commit=commit, kind="add", batch_id=b, bucket=bucket, n_rows=n, min_ts=lo, max_ts=hi, new_partition=new))
         log.append(
             log_row(
-                commit=commit, kind="batch", epoch=epoch, batch_id=b, op=s.path, n_rows=s.n_added,
+                commit=commit, kind="batch", stream=epoch[0], epoch=epoch[1], batch_id=b, op=s.path, n_rows=s.n_added,
                 min_ts=s.min_ts, max_ts=s.max_ts, table_max=s.table_max, lo_ts=s.lo_ts,
                 n_late=s.n_late, n_replayed=s.n_replayed, n_rejected=s.n_rejected,
             )
@@ -288,7 +283,7 @@ def _commit(table, state, prepared, flagged, batch_col, epoch, append_only, ids,
     highs = [s.max_ts for s in stats.values() if s.max_ts is not None]
     log.append(
         log_row(
-            commit=commit, kind="commit", epoch=epoch, op="ingest", n_rows=total,
+            commit=commit, kind="commit", stream=epoch[0], epoch=epoch[1], op="ingest", n_rows=total,
             min_ts=min(lows, default=None), max_ts=max(highs, default=None), n_rejected=n_rejected,
         )
     )
@@ -296,14 +291,14 @@ def _commit(table, state, prepared, flagged, batch_col, epoch, append_only, ids,
     return [stats[b] for b in ids]
 
 
-def _refuse(table: TimeSeriesTable, s: BatchStats, commit: int, epoch: int | None) -> BatchStats:
+def _refuse(table: TimeSeriesTable, s: BatchStats, commit: int, epoch: tuple[str | None, int | None]) -> BatchStats:
     """Log a refused batch: the table is unchanged and the batch is not retried."""
     refused = BatchStats(s.batch_id, "refused", s.table_max, s.lo_ts, n_rejected=s.n_rejected)
     table.append_log(
         [
-            log_row(commit=commit, kind="batch", epoch=epoch, batch_id=s.batch_id, op="refused", n_rows=0,
+            log_row(commit=commit, kind="batch", stream=epoch[0], epoch=epoch[1], batch_id=s.batch_id, op="refused", n_rows=0,
                     table_max=s.table_max, lo_ts=s.lo_ts, n_late=0, n_replayed=0, n_rejected=s.n_rejected),
-            log_row(commit=commit, kind="commit", epoch=epoch, op="refuse", n_rows=0),
+            log_row(commit=commit, kind="commit", stream=epoch[0], epoch=epoch[1], op="refuse", n_rows=0),
         ]
     )
     return refused

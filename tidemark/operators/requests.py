@@ -9,6 +9,8 @@ is broadcast when its row count is under the checked bound.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,11 +64,13 @@ def match(table: TimeSeriesTable, requests: DataFrame) -> DataFrame:
         "_whole",
         F.explode(starts).alias("_start"),
     ).withColumn("_rb", bucket_key(F.col("_start"), unit))
-    bounds = usable.agg(F.min("from_start"), F.max("hi")).collect()[0]
+    # Microseconds, since collected timestamps would be in the driver's own time zone.
+    bounds = usable.agg(F.unix_micros(F.min("from_start")), F.unix_micros(F.max("hi"))).collect()[0]
     if bounds[0] is None:
         rows = table.read(buckets=set(), hidden=True)
     else:
-        rows = table.read(lo=bounds[0], hi=bounds[1], hidden=True)
+        lo, hi = (datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=b) for b in bounds)
+        rows = table.read(lo=lo, hi=hi, hidden=True)
     rows = rows.select(seq, "symbol", "price", "amount", ts, "_bucket")
     cond = (rows["symbol"] == F.col("_symbol")) & (rows["_bucket"] == F.col("_rb"))
     joined = join_checked(rows, expanded, cond, "inner")

@@ -60,13 +60,11 @@ LOG_SCHEMA = T.StructType(
         T.StructField("new_partition", T.BooleanType()),
         T.StructField("location", T.StringType()),
         T.StructField("sym", T.IntegerType()),
+        T.StructField("stream", T.StringType()),
     ]
 )
 LOG_FIELDS = LOG_SCHEMA.fieldNames()
 
-# Partition folders listed one by one before a read lists the whole commit folder.
-MAX_LISTED_PARTITIONS = 32
-
 # Write sizing: rows per write task, and folders (files) per write task.
 ROWS_PER_TASK = 2_000_000
 FOLDERS_PER_TASK = 64
@@ -293,8 +291,8 @@ class TimeSeriesTable:
             if r.kind == "drop":
                 drop_at[r.bucket] = max(drop_at.get(r.bucket, -1), r.commit)
             elif r.kind == "part" and r.op == "base":
-                key = (r.bucket, r.sym)
-                base_at[key] = max(base_at.get(key, -1), r.commit)
+                folder = (r.bucket, r.sym)
+                base_at[folder] = max(base_at.get(folder, -1), r.commit)
         every = [
             Part(r.bucket, r.dir_id, r.op, r.commit, r.n_rows, r.min_ts, r.max_ts, r.location, r.sym)
             for r in rows
@@ -309,7 +307,7 @@ class TimeSeriesTable:
             sorted(every, key=lambda p: (p.bucket, p.commit)),
             (max(commits) + 1) if commits else 0,
             {r.batch_id for r in rows if r.kind == "batch"},
-            {r.epoch for r in rows if r.epoch is not None},
+            {(r.stream, r.epoch) for r in rows if r.epoch is not None},
             [(r.dir_id, r.location) for r in rows if r.kind == "quarantine"],
         )
         _STATE_CACHE[self.log_path] = (key, state)
@@ -343,7 +341,6 @@ class TimeSeriesTable:
         """
         state = self.state()
         live = state.live if parts is None else parts
-        every = state.every
         wanted = [
             p
             for p in live
@@ -355,41 +352,18 @@ class TimeSeriesTable:
         if not wanted:
             df = self.spark.createDataFrame([], schema)
         else:
-            # List whole commit folders when most of their partitions are
-            # wanted, else only the wanted partitions' folders; then keep
-            # exactly the live (commit, partition, index folder) triples with
-            # a predicate on partition columns, which Spark applies while
-            # pruning, before any file is opened.  Folders shared from a
-            # cloned source are read from its root.
-            triples = {(p.dir_id, p.bucket, p.sym) for p in wanted}
-            root_of = {p.dir_id: p.location or self.data_path for p in wanted}
-            contents: dict[int, set] = {}
-            for p in every:
-                contents.setdefault(p.dir_id, set()).add(p.folder)
-            by_root: dict[str, tuple[list, list, dict]] = {}
-            for dir_id in sorted(root_of):
-                root = root_of[dir_id]
-                paths, exact, partial = by_root.setdefault(root, ([], [], {}))
-                mine = {(b, k) for d, b, k in triples if d == dir_id}
-                listed_buckets = sorted({b for b, _ in mine})
-                own = root == self.data_path
-                known = {f[0] for f in contents.get(dir_id, mine)} if own else set(listed_buckets)
-                if (own and 2 * len(listed_buckets) >= len(known)) or len(listed_buckets) > MAX_LISTED_PARTITIONS:
-                    paths.append(f"{root}/_v={dir_id}")
-                    listed = contents.get(dir_id, set()) if own else None
-                else:
-                    paths.extend(f"{root}/_v={dir_id}/_bucket={b}" for b in listed_buckets)
-                    listed = {f for f in contents.get(dir_id, set()) if f[0] in set(listed_buckets)} if own else None
-                if listed is not None and listed <= mine:
-                    exact.append(dir_id)
-                else:
-                    partial[dir_id] = sorted(mine)
-            frames = []
-            for root, (paths, exact, partial) in sorted(by_root.items()):
-                df = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
-                if partial:
-                    df = df.where(self._folder_predicate(exact, partial))
-                frames.append(df)
+            # Exactly the live folders are named, so superseded ones are never
+            # read and one that is missing fails the read.  Folders shared from
+            # a cloned source are read from its root.
+            by_root: dict[str, set[str]] = {}
+            for p in wanted:
+                root = p.location or self.data_path
+                index = f"/_sym={p.sym}" if self.indexed else ""
+                by_root.setdefault(root, set()).add(f"{root}/_v={p.dir_id}/_bucket={p.bucket}{index}")
+            frames = [
+                self.spark.read.schema(schema).option("basePath", root).parquet(*sorted(paths))
+                for root, paths in sorted(by_root.items())
+            ]
             df = frames[0]
             for extra in frames[1:]:
                 df = df.unionByName(extra)
@@ -397,19 +371,6 @@ class TimeSeriesTable:
             return df
         return df.select(*self.columns)
 
-    def _folder_predicate(self, exact: list[int], partial: dict[int, list]) -> Column:
-        """Rows of whole commit folders ``exact`` and of the listed (partition, index folder) pairs of the others.
-
-        Only partition columns appear, so Spark evaluates it while pruning,
-        once per folder rather than per row.
-        """
-        code = F.col("_bucket") * F.lit(64) + (F.col("_sym") if self.indexed else F.lit(0))
-        pred = F.col("_v").isin(*exact) if exact else F.lit(False)
-        for dir_id, pairs in partial.items():
-            codes = sorted({b * 64 + (k or 0) for b, k in pairs})
-            pred = pred | ((F.col("_v") == F.lit(dir_id)) & code.isin(*codes))
-        return pred
-
     def lookup(self, value, lo=None, hi=None, hi_inclusive: bool = True, buckets: set[int] | None = None) -> DataFrame:
         """Rows whose index column equals ``value`` exactly, reading one hash folder.
 

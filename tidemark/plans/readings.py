@@ -93,7 +93,6 @@ def retain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop hour partitions of a stored-readings copy that end by 12:30 on 2026-03-20."""
     table = copy_of(spark, data_dir, stored_readings(spark, data_dir), f"readings-retained-{uuid.uuid4().hex[:8]}")
     retention.retain(table, READINGS_CUTOFF)
-    retention.retain(table, READINGS_CUTOFF)
     return table.read()
 
 

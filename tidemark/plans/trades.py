@@ -320,7 +320,7 @@ def symbol_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.sources import fs
 
     if not fs.exists(spark, path + "/_SUCCESS"):
-        dictionary.build(table.read(), "symbol", "seq").write.mode("ignore").parquet(path)
+        dictionary.build(table.read(), "symbol", "seq").write.mode("overwrite").parquet(path)
         fs.mark_made(path)
     stored_dict = spark.read.parquet(path)
     return dictionary.encode(table.read().select("seq", "symbol"), stored_dict, "symbol", "symbol_id")
@@ -407,7 +407,6 @@ def retain_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop month partitions of a stored-trades copy that end by 2026-03-15, then read what remains."""
     table = copy_of(spark, data_dir, stored_trades(spark, data_dir), f"trades-retained-{uuid.uuid4().hex[:8]}")
     retention.retain(table, TRADES_CUTOFF)
-    retention.retain(table, TRADES_CUTOFF)
     return table.read()
 
 
