@@ -105,7 +105,7 @@ def test_any_grouping_gives_the_same_table(spark):
     feed = spark.createDataFrame(feed_rows(), FEED_SCHEMA)
     for per_commit in (2, 5):
         table = fresh_table(spark)
-        ingest.ingest(table, feed, batches_per_commit=per_commit)
+        ingest.ingest(table, feed, rows_per_commit=per_commit)
         assert table_rows(table) == norm(want)
         log = {r.batch_id: (r.op, r.n_rows, r.n_late, r.n_replayed, r.n_rejected) for r in ingest.batch_log(table).collect()}
         assert log == profile
@@ -184,3 +184,12 @@ def test_empty_feed_changes_nothing(spark):
     assert ingest.ingest(table, empty) == []
     assert table_rows(table) == before
     assert table.state().next_commit == commits
+
+
+def test_held_sequence_number_is_ignored_even_at_another_time(spark):
+    table = fresh_table(spark)
+    before = table_rows(table)
+    moved = spark.createDataFrame([(1,) + row(min(before), at(24 * 90))], FEED_SCHEMA)
+    stats = ingest.ingest(table, moved)
+    assert (stats[0].n_added, stats[0].n_replayed) == (0, 1)
+    assert table_rows(table) == before

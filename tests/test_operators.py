@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from tidemark.operators import inventory, sketches
-from tidemark.operators.positions import with_position
+from tidemark.operators.positions import with_position, with_tie_position
 
 
 def test_global_positions_and_group_restarts(spark):
@@ -56,3 +56,14 @@ def test_conflicts_count_pairs_not_nulls(spark):
     df = spark.createDataFrame(rows, "symbol string, ts timestamp, price double, amount double")
     got = sorted((r.symbol or "", r.n_rows, r.n_pairs) for r in inventory.conflicts(df, ["symbol"], "ts", ["price", "amount"], "n_pairs").collect())
     assert got == [("", 2, 2), ("A", 3, 2)]
+
+
+def test_tie_positions_of_a_timestamp_that_spans_partitions(spark):
+    rows = [(i, 5 if i % 3 else i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, v long").repartition(5)
+    got = {r.id: (r.pos, r.tie_pos) for r in with_tie_position(df, "v", "id").collect()}
+    want, ties = {}, {}
+    for pos, (v, i) in enumerate(sorted((v, i) for i, v in rows), 1):
+        ties[v] = ties.get(v, 0) + 1
+        want[i] = (pos, ties[v])
+    assert got == want

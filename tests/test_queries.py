@@ -1,10 +1,16 @@
 """Every job with expected-result SQL returns what the SQL states, on the smallest data set and on odd rows."""
 
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
+from tidemark.operators import dictionary
+from tidemark.operators.table import clone_table
 from tidemark.plans import feed, readings, specs, streams, trades
+from tidemark.session import work_root
 
-from .conftest import assert_same
+from .conftest import assert_same, duck
 
 JOBS = [
     (trades, "load_trades"), (trades, "quarantine_trades"), (trades, "create_if_absent"),
@@ -24,6 +30,8 @@ JOBS = [
     (readings, "sensor_fault_report"), (readings, "partition_inventory_units"),
     (readings, "readings_arrival_commits"), (specs, "validate_table_specs"),
     (streams, "stream_ingest_trades"), (streams, "stream_ingest_late_trades"),
+    (trades, "filter_symbol_id"), (trades, "cross_venue_price_check"), (feed, "hourly_trade_bars"),
+    (readings, "sensor_even_series"), (streams, "stream_latest_trades"), (streams, "stream_commit_log"),
     (streams, "stream_ingest_readings"), (streams, "stream_sensor_faults"),
 ]
 
@@ -37,10 +45,11 @@ def test_job_matches_sql_small(spark, small_dir, module, name):
 ODD = ["load_trades", "quarantine_trades", "flagship_query", "designated_order", "trade_timestamp_conflicts",
        "symbol_dictionary", "batch_request_counts", "parse_period_bounds", "ingest_trade_batches",
        "ingest_batch_profile", "replayed_rows", "load_readings", "sensor_fault_report", "validate_table_specs",
-       "readings_arrival_commits", "render_trade_rows"]
+       "readings_arrival_commits", "render_trade_rows", "filter_symbol_id", "cross_venue_price_check",
+       "hourly_trade_bars", "sensor_even_series", "stream_latest_trades", "stream_commit_log"]
 
 
-@pytest.mark.parametrize("module,name", [j for j in JOBS if j[1] in ODD], ids=ODD)
+@pytest.mark.parametrize("module,name", [j for j in JOBS if j[1] in ODD], ids=[n for _, n in JOBS if n in ODD])
 def test_job_matches_sql_odd_rows(spark, odd_dir, module, name):
     df = getattr(module, name)(spark, odd_dir)
     assert_same(df, getattr(module, name.upper() + "_SQL"), odd_dir)
@@ -66,8 +75,6 @@ def test_batch_request_counts_equal_rows(spark, small_dir):
 
 
 def test_symbol_encode_round_trip(spark, small_dir):
-    from tidemark.operators import dictionary
-
     table_rows = trades.load_trades(spark, small_dir).select("seq", "symbol")
     encoded = trades.symbol_encode(spark, small_dir)
     dictionary_df = trades.symbol_dictionary(spark, small_dir).drop("first_seq")
@@ -90,7 +97,7 @@ def test_read_during_ingest_sees_a_prefix(spark, small_dir):
     snapshot = {r.seq for r in feed.read_during_ingest(spark, small_dir).collect()}
     base = {r.seq for r in trades.load_trades(spark, small_dir).collect()}
     final = feed.ingested_trades(spark, small_dir).read(hidden=True).select("seq", "_batch").collect()
-    assert base <= snapshot
+    assert base < snapshot
     added_by = {r.seq: r._batch for r in final if r._batch is not None}
     seen = {added_by[s] for s in snapshot - base}
     for b in seen:
@@ -102,3 +109,48 @@ def test_stream_commit_log_sums_to_added_rows(spark, small_dir):
     total = streams.stream_ingest_late_trades(spark, small_dir).count()
     base = trades.load_trades(spark, small_dir).count()
     assert sum(r.n_rows for r in log) == total - base
+
+
+def test_lag_quantiles_lie_within_one_percent(spark, small_dir):
+    exact = duck(small_dir).execute(
+        f"SELECT venue, quantile_disc(epoch_us(recv_ts) - epoch_us(ts), [0.5, 0.9, 0.99]) FROM ({trades.LOAD_TRADES_SQL}) GROUP BY venue"
+    ).fetchall()
+    got = {r.venue: (r.p50_ms, r.p90_ms, r.p99_ms) for r in trades.arrival_lag_quantiles(spark, small_dir).collect()}
+    assert set(got) == {venue for venue, _ in exact}
+    for venue, micros in exact:
+        for value, want in zip(got[venue], micros):
+            assert abs(value - want / 1000) <= 0.011 * abs(want / 1000) + 0.001
+
+
+def test_symbol_estimates_lie_near_the_exact_counts(spark, small_dir):
+    exact = trades.load_trades(spark, small_dir).groupBy(F.date_format("ts", "yyyyMM").alias("m")).agg(F.count_distinct("symbol").alias("n"))
+    want = {int(r.m) * 10000 + 100: r.n for r in exact.collect()}
+    got = {r.bucket: r.n_symbols for r in trades.symbol_cardinality_estimate(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[b] - n) <= 0.05 * n + 1 for b, n in want.items())
+
+
+def test_merge_writes_the_folders_that_gain_rows(spark, small_dir):
+    rewritten = feed.symbol_partition_rewrite(spark, small_dir)
+    assert_same(rewritten.drop("written"), feed.SYMBOL_ROWS_ADDED_SQL, small_dir)
+    rows = rewritten.collect()
+    assert all(r.written for r in rows if r.n_added)
+    assert not all(r.written for r in rows)
+
+
+def test_vacuum_leaves_the_retained_months(spark, small_dir):
+    report = feed.vacuum_superseded(spark, small_dir)
+    assert_same(report.drop("n_removed"), feed.RETAINED_MONTHS_SQL, small_dir)
+    assert all(r.n_removed >= r.dropped for r in report.collect())
+
+
+def test_unknown_symbol_has_no_trades_by_id(spark, small_dir):
+    none = trades.trades_of_symbol_id(spark, small_dir, "no such symbol")
+    assert none.count() == 0 and none.columns == trades.filter_symbol_id(spark, small_dir).columns
+
+
+def test_dictionary_survives_a_failed_write(spark, small_dir):
+    table = clone_table(trades.stored_trades(spark, small_dir), f"{work_root(spark)}/dictionary-{uuid.uuid4().hex}")
+    spark.range(3).write.parquet(f"{table.path}/_dictionary/symbol")  # left behind by a write that died
+    want = trades.symbol_dictionary(spark, small_dir).collect()
+    assert sorted(dictionary.stored(table, "symbol").collect()) == sorted(want)

@@ -145,7 +145,23 @@ def test_retention_drops_whole_partitions_once(spark):
     assert rows.count() == table.read().count()
     assert sorted(glob.glob(local(table.data_path) + "/*/_bucket=20260[3-9]*/**/*.parquet", recursive=True)) == kept_files
     folders = retention.droppable(table)
-    assert folders and all("_bucket=2026010100" in f or "_bucket=2026020100" in f for f in folders)
+    assert folders and {f.bucket for f in folders} == {2026010100, 2026020100}
+
+
+def test_vacuum_frees_only_what_nothing_reads(spark):
+    table = create_table(spark, fresh(spark), sample(spark), SPEC)
+    clone = clone_table(table, fresh(spark, "clone"))
+    before = table.next_commit() - 1
+    retention.retain(table, datetime(2026, 2, 15, tzinfo=UTC))
+    assert retention.vacuum(table) == []  # the clone still reads January
+    assert clone.read().count() == 400
+    retention.retain(clone, datetime(2026, 2, 15, tzinfo=UTC))
+    assert retention.vacuum(table, oldest_read=before) == []  # so does a query that began before the drop
+    rows = sorted(table.read().collect())
+    assert {s.bucket for s in retention.vacuum(table)} == {2026010100}
+    assert not glob.glob(local(table.data_path) + "/*/_bucket=2026010100/**/*.parquet", recursive=True)
+    assert sorted(table.read().collect()) == rows
+    assert retention.vacuum(table) == []
 
 
 @pytest.mark.parametrize("days", [20, 40])

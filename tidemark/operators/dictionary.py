@@ -2,17 +2,20 @@
 
 The first-seen sequence number of each distinct value is a map-side-combined
 aggregate; ids are positions in that order, computed without a single-task
-window.  Encoding joins rows to the dictionary, broadcast when its row count
-is under a checked bound.
+window.  A stored dictionary lies beside its table; encoding joins rows to it,
+and Spark broadcasts it when its files are small.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import join_checked
 from tidemark.operators.positions import with_position
+from tidemark.operators.table import TimeSeriesTable, new_dir_id
+from tidemark.sources import fs
 
 
 def build(df: DataFrame, column: str, seq: str) -> DataFrame:
@@ -22,17 +25,33 @@ def build(df: DataFrame, column: str, seq: str) -> DataFrame:
     return ranked.select(column, (F.col("_pos") - 1).alias("id"), "first_seq")
 
 
+def stored(table: TimeSeriesTable, column: str) -> DataFrame:
+    """The dictionary of a table's ``column``, kept beside the table and built on first use.
+
+    A small pointer file, published last, names the folder that holds it, so
+    what a failed write left behind is never read and never in the way.
+    """
+    spark = table.spark
+    root = f"{table.path}/_dictionary"
+    pointer = f"{root}/{column}.json"
+    if not fs.exists(spark, pointer):
+        folder = f"{column}-{new_dir_id()}"
+        build(table.read(), column, table.spec.seq_column).write.parquet(f"{root}/{folder}")
+        fs.write_atomic(spark, pointer, json.dumps({"folder": folder}))
+    return spark.read.parquet(f"{root}/{json.loads(fs.read_text(spark, pointer))['folder']}")
+
+
 def encode(df: DataFrame, dictionary: DataFrame, column: str, out: str) -> DataFrame:
     """Replace ``column`` by its dictionary id in ``out``; null stays null."""
     ids = dictionary.select(F.col(column).alias("_value"), F.col("id").alias(out))
-    joined = join_checked(df, ids, df[column] == ids["_value"], "left")
+    joined = df.join(ids, df[column] == ids["_value"], "left")
     return joined.drop("_value", column)
 
 
 def decode(df: DataFrame, dictionary: DataFrame, id_column: str, out: str) -> DataFrame:
     """Replace dictionary ids in ``id_column`` by their text in ``out``."""
     texts = dictionary.select(F.col("id").alias("_id"), dictionary.columns[0])
-    joined = join_checked(df, texts.withColumnRenamed(dictionary.columns[0], out), df[id_column] == F.col("_id"), "left")
+    joined = df.join(texts.withColumnRenamed(dictionary.columns[0], out), df[id_column] == F.col("_id"), "left")
     return joined.drop("_id", id_column)
 
 

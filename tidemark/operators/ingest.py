@@ -10,11 +10,12 @@ same table; a batch delivered again changes nothing; stopping and resuming
 changes nothing, because each commit records its batch ids and resumption
 skips them.
 
-Several batches may share one commit (``batches_per_commit``): the per-batch
-decisions and statistics are still computed batch by batch, declaratively,
-and the commit writes each touched partition once.  Only partitions the feed
-touches are read; a held sequence number of a replay lives in the partition
-of its (identical) timestamp, so the replay check joins on (partition, seq).
+Whole batches share a commit up to ``rows_per_commit`` rows, so the number of
+commits follows the feed's size, not its number of batches.  The per-batch
+decisions and statistics are still computed batch by batch, and the commit
+writes each touched partition once.  The replay check reads the sequence column
+alone, within the range of the commit's own sequence numbers, and keeps only
+the numbers that the commit holds too.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.table import BATCH_COL, TimeSeriesTable, log_row, new_dir_id
+from tidemark.operators.table import BATCH_COL, TimeSeriesTable, log_row, new_dir_id, to_micros
+
+# Rows of whole batches that one commit takes (a larger batch has a commit of its own).
+ROWS_PER_COMMIT = 50_000_000
 
 
 @dataclass
@@ -52,7 +56,7 @@ def ingest(
     table: TimeSeriesTable,
     feed: DataFrame,
     batch_col: str = "batch_id",
-    batches_per_commit: int = 1,
+    rows_per_commit: int = ROWS_PER_COMMIT,
     append_only: bool = False,
 ) -> list[BatchStats]:
     """Apply every batch of ``feed`` not yet committed, in ascending batch order.
@@ -61,16 +65,46 @@ def ingest(
     timestamp is refused whole (logged with path 'refused') and the table is
     unchanged by it; accepted batches only ever add new folders.
     """
+    ts, key = table.spec.ts_column, table.spec.seq_column
     done = committed_batches(table)
-    ids = sorted(r[0] for r in feed.select(batch_col).distinct().collect() if r[0] is not None)
-    pending = [b for b in ids if b not in done]
-    step = 1 if append_only else max(1, batches_per_commit)
+    sizes = [F.count(F.lit(1)).alias("n")]
+    if append_only:
+        sizes += [F.min(ts).alias("lo"), F.max(ts).alias("hi"),
+                  F.count_distinct(F.when(F.col(ts).isNull(), F.col(key))).alias("bad")]
+    batches = feed.where(F.col(batch_col).isNotNull()).groupBy(F.col(batch_col).alias("id")).agg(*sizes).collect()
+    pending = sorted((r for r in batches if r["id"] not in done), key=lambda r: r["id"])
     out: list[BatchStats] = []
-    for i in range(0, len(pending), step):
-        group = pending[i : i + step]
-        rows = feed.where(F.col(batch_col).isin(group))
-        out.extend(ingest_group(table, rows, batch_col=batch_col, append_only=append_only))
-    return out
+    if append_only:
+        refused, accepted, latest = [], [], table.max_ts()
+        for r in pending:
+            if r["lo"] is None or (latest is not None and r["lo"] <= latest):
+                refused.append(BatchStats(r["id"], "refused", latest, r["lo"], n_rejected=r["bad"]))
+            else:
+                accepted.append(r)
+                latest = r["hi"]
+        if refused:
+            _refuse(table, refused)
+        pending, out = accepted, refused
+    for group in _groups(pending, rows_per_commit):
+        skipped = sorted({r["id"] for r in batches if group[0] < r["id"] < group[-1]} - set(group))
+        rows = feed.where(F.col(batch_col).between(group[0], group[-1]))
+        if skipped:
+            rows = rows.where(~F.col(batch_col).isin(skipped))
+        out.extend(ingest_group(table, rows, batch_col=batch_col))
+    return sorted(out, key=lambda s: s.batch_id)
+
+
+def _groups(batches: list, rows_per_commit: int) -> list[list[int]]:
+    """Runs of batch ids that together hold at most ``rows_per_commit`` rows."""
+    groups: list[list[int]] = []
+    held = 0
+    for r in batches:
+        if not groups or held + r["n"] > rows_per_commit:
+            groups.append([])
+            held = 0
+        groups[-1].append(r["id"])
+        held += r["n"]
+    return groups
 
 
 def ingest_group(
@@ -78,7 +112,6 @@ def ingest_group(
     rows: DataFrame,
     batch_col: str = "batch_id",
     epoch: int | None = None,
-    append_only: bool = False,
     stream: str | None = None,
 ) -> list[BatchStats]:
     """Apply the batches in ``rows`` as one commit; return per-batch statistics.
@@ -88,7 +121,7 @@ def ingest_group(
     micro-batch in the log.  The commit point is the log file written last.
     """
     spec = table.spec
-    ts, key = spec.ts_column, spec.seq_column
+    key = spec.seq_column
     if not key:
         raise ValueError("ingest needs a table with a sequence column")
     cols = table.columns
@@ -98,33 +131,19 @@ def ingest_group(
     prepared = table.prepare(rows.select(F.col(batch_col).cast("long").alias(batch_col), *cols))
     prepared = prepared.dropDuplicates([batch_col, key]).persist()
     try:
-        return _apply(table, state, prepared, batch_col, (stream, epoch), append_only)
+        return _apply(table, state, prepared, batch_col, (stream, epoch))
     finally:
         prepared.unpersist()
 
 
-def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchStats]:
+def _apply(table, state, prepared, batch_col, epoch) -> list[BatchStats]:
     spec = table.spec
     ts, key = spec.ts_column, spec.seq_column
     cols = table.columns
-    if append_only:
-        # Refusal needs only the batch's earliest timestamp and the table's
-        # latest, which the log holds: decide before any heavier work.
-        head = prepared.agg(F.min(batch_col), F.max(batch_col), F.min(ts), F.count(F.when(F.col(ts).isNull(), 1))).collect()[0]
-        if head[0] is None:
-            return []
-        if head[0] != head[1]:
-            raise ValueError("append-only ingest applies one batch per commit")
-        highs = [p.max_ts for p in state.live if p.max_ts is not None]
-        tmax = max(highs) if highs else None
-        if head[2] is None or (tmax is not None and head[2] <= tmax):
-            s = BatchStats(head[0], None, tmax, head[2], n_rejected=head[3])
-            return [_refuse(table, s, state.next_commit, epoch)]
-    shape = prepared.groupBy(batch_col, "_bucket").count().collect()
-    ids = sorted({r[0] for r in shape})
+    shape = prepared.groupBy(batch_col).agg(F.min(key), F.max(key)).collect()
+    ids = sorted(r[0] for r in shape)
     if not ids:
         return []
-    touched = {r[1] for r in shape if r[1] is not None}
 
     parts = state.live
     live = {p.bucket for p in parts}
@@ -135,11 +154,6 @@ def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchS
     table_max = max(folder_max.values()) if folder_max else None
 
     valid = prepared.where(F.col(ts).isNotNull())
-    held = (
-        table.read(buckets=touched & live, hidden=True, parts=parts)
-        .select("_bucket", key)
-        .withColumn("_held", F.lit(True))
-    )
     payload = [c for c in cols if c != key] + ["_bucket"] + (["_sym"] if table.indexed else [])
     firsts = (
         valid.groupBy(key)
@@ -149,16 +163,25 @@ def _apply(table, state, prepared, batch_col, epoch, append_only) -> list[BatchS
         )
         .select(key, "_first", "_row.*")
     )
-    flagged = firsts.join(held, ["_bucket", key], "left").withColumn("_held", F.coalesce("_held", F.lit(False)))
+    # The table's side keeps only numbers that the commit holds, so what is
+    # joined back is never larger than the commit.
+    held = (
+        table.read(parts=parts)
+        .select(key)
+        .where(F.col(key).between(min(r[1] for r in shape), max(r[2] for r in shape)))
+        .join(valid.select(key), key, "left_semi")
+        .withColumn("_held", F.lit(True))
+    )
+    flagged = firsts.join(held, key, "left").withColumn("_held", F.coalesce("_held", F.lit(False)))
     # Group-sized; kept so the statistics pass and the write share one join.
     flagged = flagged.persist()
     try:
-        return _commit(table, state, prepared, flagged, batch_col, epoch, append_only, ids, parts, live, folder_max, table_max)
+        return _commit(table, state, prepared, flagged, batch_col, epoch, ids, parts, live, folder_max, table_max)
     finally:
         flagged.unpersist()
 
 
-def _commit(table, state, prepared, flagged, batch_col, epoch, append_only, ids, parts, live, folder_max, table_max):
+def _commit(table, state, prepared, flagged, batch_col, epoch, ids, parts, live, folder_max, table_max):
     spec = table.spec
     ts, key = spec.ts_column, spec.seq_column
     added = flagged.where(~F.col("_held")).drop("_held")
@@ -220,11 +243,12 @@ def _commit(table, state, prepared, flagged, batch_col, epoch, append_only, ids,
 
     # Later batches of a multi-batch commit are late against a maximum that
     # includes earlier batches of the same commit: count those exactly.
-    later = {b: stats[b].table_max for b in ids[1:] if stats[b].n_added and stats[b].table_max is not None}
+    later = [(b, to_micros(stats[b].table_max)) for b in ids[1:] if stats[b].n_added and stats[b].table_max is not None]
     if later:
-        limit = F.create_map(*[F.lit(x) for b, t in later.items() for x in (b, t)])
-        bound = F.element_at(limit, F.col("_first"))
-        for r in added.where(bound.isNotNull() & (F.col(ts) <= bound)).groupBy("_first").count().collect():
+        # One row per batch of this commit.
+        limits = F.broadcast(table.spark.createDataFrame(later, "_first long, _limit long"))
+        overdue = added.join(limits, "_first").where(F.unix_micros(ts) <= F.col("_limit"))
+        for r in overdue.groupBy("_first").count().collect():
             stats[r[0]].n_late = r["count"]
 
     # Physical plan per touched (partition, index folder): one whose new rows
@@ -291,17 +315,15 @@ def _commit(table, state, prepared, flagged, batch_col, epoch, append_only, ids,
     return [stats[b] for b in ids]
 
 
-def _refuse(table: TimeSeriesTable, s: BatchStats, commit: int, epoch: tuple[str | None, int | None]) -> BatchStats:
-    """Log a refused batch: the table is unchanged and the batch is not retried."""
-    refused = BatchStats(s.batch_id, "refused", s.table_max, s.lo_ts, n_rejected=s.n_rejected)
-    table.append_log(
-        [
-            log_row(commit=commit, kind="batch", stream=epoch[0], epoch=epoch[1], batch_id=s.batch_id, op="refused", n_rows=0,
-                    table_max=s.table_max, lo_ts=s.lo_ts, n_late=0, n_replayed=0, n_rejected=s.n_rejected),
-            log_row(commit=commit, kind="commit", stream=epoch[0], epoch=epoch[1], op="refuse", n_rows=0),
-        ]
-    )
-    return refused
+def _refuse(table: TimeSeriesTable, refused: list[BatchStats]) -> None:
+    """Log refused batches: the table is unchanged and they are not retried."""
+    commit = table.next_commit()
+    log = [
+        log_row(commit=commit, kind="batch", batch_id=s.batch_id, op="refused", n_rows=0,
+                table_max=s.table_max, lo_ts=s.lo_ts, n_late=0, n_replayed=0, n_rejected=s.n_rejected)
+        for s in refused
+    ]
+    table.append_log(log + [log_row(commit=commit, kind="commit", op="refuse", n_rows=0)])
 
 
 def batch_log(table: TimeSeriesTable) -> DataFrame:

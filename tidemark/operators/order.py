@@ -2,60 +2,46 @@
 
 from __future__ import annotations
 
+from datetime import timedelta, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.positions import with_position
+from tidemark.operators.positions import with_tie_position
 from tidemark.operators.table import TimeSeriesTable
 
 
 def designated_order(table: TimeSeriesTable) -> DataFrame:
-    """Every row's position in (timestamp, sequence) order and among its timestamp ties.
-
-    ``tie_pos`` is the position minus the first position of the row's
-    timestamp: the per-timestamp minimum is a map-side-combined aggregate, so
-    even one timestamp holding a third of the rows never sits in one task
-    (adaptive execution splits the skewed join partition).
-    """
+    """Every row's position in (timestamp, sequence) order and among its timestamp ties."""
     ts, seq = table.spec.ts_column, table.spec.seq_column
-    ordered = with_position(table.read().select(seq, ts), [ts, seq], "pos")
-    firsts = ordered.groupBy(ts).agg(F.min("pos").alias("_first"))
-    return ordered.join(firsts, ts).select(
-        seq, ts, "pos", (F.col("pos") - F.col("_first") + 1).cast("int").alias("tie_pos")
-    )
+    return with_tie_position(table.read().select(seq, ts), ts, seq)
 
 
 def latest(table: TimeSeriesTable, n: int = 20, symbol: str | None = None) -> DataFrame:
     """The ``n`` newest rows, newest first, with ``rank`` 1 for the newest.
 
-    Without a symbol, the log's per-partition row counts pick the newest
-    partitions that together hold ``n`` rows, so only those are read.  With
-    a symbol, the window of newest partitions doubles until it holds ``n``
-    rows of that symbol.  Each task keeps its own top ``n`` before the merge.
+    A time window that ends at the table's latest timestamp widens until it
+    holds ``n`` rows (of ``symbol``, if given).  Files are sorted by time, so
+    their statistics skip everything older.  The log's row counts of the newest
+    partition give the first width.
     """
     ts, seq = table.spec.ts_column, table.spec.seq_column
-    if symbol is None:
-        parts = table.parts()
-        newest: set[int] = set()
-        held = 0
-        for bucket in sorted({p.bucket for p in parts}, reverse=True):
-            newest.add(bucket)
-            held += sum(p.n_rows for p in parts if p.bucket == bucket)
-            if held >= n:
-                break
-        df = table.read(buckets=newest, parts=parts)
-    else:
-        # Backward scan: the newest partitions first, doubling the window
-        # until it holds n rows of the symbol (or the table ends).
-        newest_first = sorted({p.bucket for p in table.parts()}, reverse=True)
-        take = 1
+    parts = [p for p in table.parts() if p.max_ts is not None]
+    rows = table.read(buckets=set())
+    if parts:
+        newest, oldest = max(p.max_ts for p in parts), min(p.min_ts for p in parts)
+        last = [p for p in parts if p.bucket == parts[-1].bucket]
+        span = max(p.max_ts for p in last) - min(p.min_ts for p in last)
+        width = max(span * (4 * n / sum(p.n_rows for p in last)), timedelta(seconds=1))
         while True:
-            chosen = set(newest_first[:take])
-            df = table.lookup(symbol, buckets=chosen)
-            if take >= len(newest_first) or df.count() >= n:
+            whole = width >= newest - oldest
+            lo = (oldest if whole else newest - width).astimezone(timezone.utc)
+            rows = table.read(lo=lo) if symbol is None else table.lookup(symbol, lo=lo)
+            rows = rows.where(F.col(ts) >= F.lit(lo))
+            if whole or rows.limit(n).count() >= n:
                 break
-            take *= 2
+            width *= 8
     order = [F.col(ts).desc(), F.col(seq).desc()] if seq else [F.col(ts).desc()]
-    top = df.orderBy(*order).limit(n)
+    top = rows.orderBy(*order).limit(n)
     # The window runs over at most n rows.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

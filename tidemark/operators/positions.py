@@ -12,12 +12,34 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOW_BITS = (1 << 33) - 1
 
 
+def by_range(values: dict[int, int], part: Column) -> Column:
+    """The entry of ``values`` for range partition ``part`` (0 where it has none), as an array lookup."""
+    dense = [values.get(p, 0) for p in range(max(values, default=0) + 1)]
+    return F.element_at(F.array(*[F.lit(v).cast("long") for v in dense]), part.cast("int") + 1)
+
+
+def _ranged(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows in global order, with their range partition ``_part`` and 0-based place ``_place`` in it."""
+    rows = df.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    rid = F.monotonically_increasing_id()
+    tagged = rows.withColumn("_rid", rid)
+    return tagged.select(
+        *df.columns, F.shiftright("_rid", 33).alias("_part"), F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)).alias("_place")
+    )
+
+
+def _starts(counts: dict[int, int]) -> dict[int, int]:
+    """Rows before each key, in key order."""
+    keys = sorted(counts)
+    return dict(zip(keys, accumulate([0] + [counts[k] for k in keys[:-1]])))
+
+
 def with_position(df: DataFrame, order: list[str], out: str = "pos", group: str | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order``.
 
@@ -26,21 +48,39 @@ def with_position(df: DataFrame, order: list[str], out: str = "pos", group: str
     ``order``; only per-group row counts (one row per group) reach the driver.
     """
     keys = ([group] if group and group not in order[:1] else []) + list(order)
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
-    tagged = ranged.withColumn("_rid", F.monotonically_increasing_id())
-    pid = F.shiftright(F.col("_rid"), 33)
-    counts = sorted(tuple(r) for r in tagged.groupBy(pid.alias("p")).count().collect())
-    starts = [0] + list(accumulate(c for _, c in counts))[:-1]
-    if counts:
-        offsets = F.create_map(*[F.lit(x) for (p, _), s in zip(counts, starts) for x in (p, s)])
-        base = F.element_at(offsets, pid)
-    else:
-        base = F.lit(0).cast("long")
-    result = tagged.withColumn(out, base + F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)) + 1)
+    rows = _ranged(df, keys)
+    starts = _starts({r[0]: r[1] for r in rows.groupBy("_part").count().collect()})
+    result = rows.withColumn(out, by_range(starts, F.col("_part")) + F.col("_place") + 1).drop("_part", "_place")
     if group:
-        sizes = sorted(tuple(r) for r in ranged.groupBy(group).count().collect() if r[0] is not None)
-        before = [0] + list(accumulate(c for _, c in sizes))[:-1]
-        if sizes:
-            gmap = F.create_map(*[F.lit(x) for (g, _), b in zip(sizes, before) for x in (g, b)])
-            result = result.withColumn(out, F.col(out) - F.element_at(gmap, F.col(group)))
-    return result.drop("_rid")
+        before = _starts({r[0]: r[1] for r in rows.groupBy(group).count().collect() if r[0] is not None})
+        # One row per group: table partitions, whose list the log holds anyway.
+        offsets = df.sparkSession.createDataFrame(list(before.items()), f"`{group}` long, _before long")
+        result = result.join(F.broadcast(offsets), group, "left")
+        result = result.withColumn(out, F.col(out) - F.coalesce("_before", F.lit(0))).select(*df.columns, out)
+    return result
+
+
+def with_tie_position(df: DataFrame, value: str, tie: str, out: str = "pos", tie_out: str = "tie_pos") -> DataFrame:
+    """Positions in (``value``, ``tie``) order, overall and among the rows of equal ``value``.
+
+    A value that many rows share spans several range partitions.  Each of them
+    numbers its own share, and adds how many rows earlier partitions hold of
+    the value it begins with; no task sees all rows of one value.
+    """
+    rows = _ranged(df, [value, tie])
+    shares = rows.groupBy("_part", value).count()
+    edges = shares.groupBy("_part").agg(
+        F.sum("count").alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"), F.max_by("count", value).alias("tail")
+    )
+    counts, carried, last, run = {}, {}, None, 0
+    for r in sorted(edges.collect(), key=lambda r: r["_part"]):
+        carried[r["_part"]] = run if r["lo"] == last else 0
+        run = r["tail"] + (carried[r["_part"]] if r["lo"] == r["hi"] else 0)
+        last = r["hi"]
+        counts[r["_part"]] = r["n"]
+    share = Window.partitionBy("_part", value).orderBy("_place")
+    numbered = rows.withColumn("_n", F.row_number().over(share))
+    # A share that starts at place 0 continues the value of the partition before.
+    before = F.when(F.col("_place") == F.col("_n") - 1, by_range(carried, F.col("_part"))).otherwise(0)
+    position = by_range(_starts(counts), F.col("_part")) + F.col("_place") + 1
+    return numbered.select(*df.columns, position.alias(out), (F.col("_n") + before).cast("int").alias(tie_out))

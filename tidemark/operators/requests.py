@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.buckets import bucket_key
 from tidemark.functions.periods import period_end, period_start
-from tidemark.operators.joins import join_checked
 from tidemark.operators.table import TimeSeriesTable
 
 _STEP = {"hour": "1 hour", "day": "1 day", "week": "7 days", "month": "1 month", "year": "1 year"}
@@ -73,7 +72,7 @@ def match(table: TimeSeriesTable, requests: DataFrame) -> DataFrame:
         rows = table.read(lo=lo, hi=hi, hidden=True)
     rows = rows.select(seq, "symbol", "price", "amount", ts, "_bucket")
     cond = (rows["symbol"] == F.col("_symbol")) & (rows["_bucket"] == F.col("_rb"))
-    joined = join_checked(rows, expanded, cond, "inner")
+    joined = rows.join(expanded, cond)
     upper = F.when(F.col("_whole"), F.col(ts) < F.col("_hi")).otherwise(F.col(ts) <= F.col("_hi"))
     return joined.where(
         (F.col("price") > F.col("min_price"))

@@ -6,6 +6,7 @@ Layout under a table folder::
     data/_v=<dir>/_bucket=<B>/[_sym=<k>/]part-*.parquet
     _quarantine/_v=<dir>/part-*.parquet
     _log/<commit>.json              one JSON-lines file per commit
+    _clones/<id>.txt                path of a clone that reads this table's folders
 
 Every commit writes a fresh ``data/_v=<dir>`` folder and never touches an
 existing file.  Its log file, published last by an atomic rename, is the commit point:
@@ -140,7 +141,7 @@ _UNIX_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _TS_FIELDS = {f.name for f in LOG_SCHEMA.fields if isinstance(f.dataType, T.TimestampType)}
 
 
-def _to_micros(value: datetime) -> int:
+def to_micros(value: datetime) -> int:
     # Naive datetimes are local wall time, as PySpark returns them.
     aware = value if value.tzinfo is not None else value.astimezone()
     return (aware - _UNIX_EPOCH) // timedelta(microseconds=1)
@@ -158,7 +159,7 @@ def encode_log(rows: list[tuple]) -> str:
         for name, value in zip(LOG_FIELDS, row):
             if value is None:
                 continue
-            item[name] = _to_micros(value) if name in _TS_FIELDS else value
+            item[name] = to_micros(value) if name in _TS_FIELDS else value
         lines.append(json.dumps(item, sort_keys=True))
     return "\n".join(lines) + "\n"
 
@@ -380,8 +381,9 @@ class TimeSeriesTable:
         if not self.indexed:
             raise ValueError("table has no index column")
         col = F.col(self.spec.index_column)
+        wanted = F.lit(value).cast(self.schema[self.spec.index_column].dataType)
         df = self.read(lo=lo, hi=hi, hi_inclusive=hi_inclusive, buckets=buckets, hidden=True)
-        df = df.where((F.col("_sym") == self.sym_expr(F.lit(value))) & (col == F.lit(value)))
+        df = df.where((F.col("_sym") == self.sym_expr(wanted)) & (col == wanted))
         return df.select(*self.columns)
 
     def quarantine(self) -> DataFrame:
@@ -404,23 +406,24 @@ class TimeSeriesTable:
             out = out.withColumn("_sym", self.sym_expr(F.col(self.spec.index_column)))
         return out
 
-    def write_width(self, n_rows: int | None, n_folders: int | None) -> int:
+    def write_width(self, n_rows: int, n_folders: int | None) -> int:
         """Tasks for a write: enough for the rows and for the folders, at most the shuffle width.
 
         Each task writes one file per folder its range covers, so a write of
         many small folders needs tasks as much as a write of many rows does.
         """
         cap = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
-        if n_rows is None or n_folders is None:
-            return cap
-        need = max(-(-n_rows // ROWS_PER_TASK), -(-n_folders // FOLDERS_PER_TASK), 1)
+        need = max(-(-n_rows // ROWS_PER_TASK), 1)
+        if n_folders is None:
+            return max(cap, need)
+        need = max(need, -(-n_folders // FOLDERS_PER_TASK))
         return min(cap, need) if n_rows < ROWS_PER_TASK * cap else max(cap, need)
 
     def write_folder(
         self,
         rows: DataFrame,
         dir_id: int,
-        n_rows: int | None = None,
+        n_rows: int,
         n_folders: int | None = None,
     ) -> None:
         """Write prepared rows to a new commit folder.
@@ -495,19 +498,12 @@ def create_table(
         # Pre-aggregated on the map side, so a hot group of copies never
         # lands whole in one task.
         rows = rows.dropDuplicates(table.partition_columns + spec.order_columns)
-    # Kept once: per-folder statistics come from this copy, and the write
-    # reads it instead of recomputing the de-duplication.  A lost executor
-    # recomputes its part from the (deterministic) input.
-    rows = rows.persist()
-    try:
-        ts_col = F.col(spec.ts_column)
-        sym = F.col("_sym") if table.indexed else F.lit(None).cast("int")
-        cells = rows.groupBy("_bucket", sym.alias("_k")).agg(F.count(F.lit(1)), F.min(ts_col), F.max(ts_col)).collect()
-        stats = [(r[0], r[2], r[3], r[4]) for r in cells]
-        dir_id = new_dir_id()
-        table.write_folder(rows, dir_id, n_rows=sum(s[1] for s in stats), n_folders=len(cells))
-    finally:
-        rows.unpersist()
+    dir_id = new_dir_id()
+    table.write_folder(rows, dir_id, n_rows=user.count())
+    # Statistics per folder come from the files just written, timestamps alone.
+    stored = spark.read.schema(table._stored_schema(with_version=False)).parquet(f"{table.data_path}/_v={dir_id}")
+    sym = F.col("_sym") if table.indexed else F.lit(None).cast("int")
+    cells = stored.groupBy("_bucket", sym.alias("_k")).agg(F.count(F.lit(1)), F.min(ts), F.max(ts)).collect()
 
     commit = 0
     log = [
@@ -521,9 +517,9 @@ def create_table(
     n_bad = table.write_quarantine(bad, qdir, "null ts")
     if n_bad:
         log.append(log_row(commit=commit, kind="quarantine", dir_id=qdir, n_rows=n_bad))
-    total = sum(s[1] for s in stats)
-    lo = min((s[2] for s in stats), default=None)
-    hi = max((s[3] for s in stats), default=None)
+    total = sum(r[2] for r in cells)
+    lo = min((r[3] for r in cells), default=None)
+    hi = max((r[4] for r in cells), default=None)
     log.append(log_row(commit=commit, kind="commit", op="create", n_rows=total, min_ts=lo, max_ts=hi, n_rejected=n_bad))
     table.append_log(log)
     return table
@@ -543,6 +539,10 @@ def clone_table(source: TimeSeriesTable, path: str) -> TimeSeriesTable:
     meta = {"spec": json.loads(source.spec.to_json()), "schema": json.loads(source.schema.json())}
     fs.write_text(spark, table.spec_path, json.dumps(meta), overwrite=True)
     state = source.state()
+    # Registered with every table whose folders it shares, before it reads them.
+    for root in {p.location or source.data_path for p in state.live}:
+        owner = root.removesuffix("/data")
+        fs.write_text(spark, f"{owner}/_clones/{new_dir_id()}.txt", table.path)
     log = [
         log_row(commit=0, kind="part", bucket=p.bucket, sym=p.sym, op=p.op, dir_id=p.dir_id, n_rows=p.n_rows,
                 min_ts=p.min_ts, max_ts=p.max_ts, location=p.location or source.data_path)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from collections.abc import Callable
+from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.table import TimeSeriesTable, clone_table, create_table
 from tidemark.session import configure, work_root
@@ -22,13 +24,19 @@ from tidemark.spec import TableSpec
 TRADES_SPEC = TableSpec(ts_column="ts", unit="month", index_column="symbol", index_capacity=128, seq_column="seq")
 # Stored readings: hourly partitions, sensor index sized for 64 sensors, msg_id orders ties.
 READINGS_SPEC = TableSpec(ts_column="ts", unit="hour", index_column="sensor", index_capacity=64, seq_column="msg_id")
+# Trades with dictionary ids in place of symbol texts, indexed by id.
+ENCODED_TRADES_SPEC = TableSpec(ts_column="ts", unit="month", index_column="symbol_id", index_capacity=128, seq_column="seq")
+# Commits that an ingest is spread over where other work goes on between them.
+SPREAD_COMMITS = 4
+# Retention cutoff for stored trades.
+TRADES_CUTOFF = datetime(2026, 3, 15, tzinfo=timezone.utc)
 
 _lock = threading.RLock()
 
 
 # Part of every stored table's folder name, so tables written with another
 # layout are never mistaken for this one.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -45,6 +53,17 @@ def stored(spark: SparkSession, data_dir: str, source: str, spec: TableSpec, nam
         return create_table(spark, path, read_raw(spark, data_dir, source), spec, mode="ignore")
 
 
+def stored_rows(
+    spark: SparkSession, data_dir: str, name: str, rows: Callable[[], DataFrame], spec: TableSpec
+) -> TimeSeriesTable:
+    """The stored table ``name`` derived from a folder's inputs; ``rows`` is called only to create it."""
+    path = table_folder(spark, data_dir, name)
+    with _lock:
+        if TimeSeriesTable.exists(spark, path):
+            return TimeSeriesTable.open(spark, path)
+        return create_table(spark, path, rows(), spec)
+
+
 def stored_trades(spark: SparkSession, data_dir: str) -> TimeSeriesTable:
     return stored(spark, data_dir, "trades", TRADES_SPEC)
 

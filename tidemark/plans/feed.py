@@ -1,7 +1,7 @@
 """Jobs over the trade feed: ingest the batches into stored trades and audit the ingest.
 
 The ingested table starts as the stored trades and applies the feed's batches
-in ascending batch_id, one commit per batch.  Because resumption skips
+in ascending batch_id, whole batches sharing commits.  Because resumption skips
 committed batches, every job below shares one ingested table per session
 (the first job ingests, the others find the work done) and reports from the
 table and its commit log.
@@ -9,17 +9,18 @@ table and its commit log.
 
 from __future__ import annotations
 
-import threading
 import time
 import uuid
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import dictionary, ingest, inventory
+from tidemark.operators import dictionary, ingest, inventory, retention, rollup
 from tidemark.operators.positions import with_position
-from tidemark.operators.table import BATCH_COL, TimeSeriesTable
-from tidemark.plans.catalog import copy_of, stored_trades, writer_lock
+from tidemark.operators.table import BATCH_COL, TimeSeriesTable, create_table
+from tidemark.plans.catalog import SPREAD_COMMITS, TRADES_CUTOFF, TRADES_SPEC, copy_of, stored_trades, table_folder, writer_lock
 from tidemark.session import configure
 from tidemark.sources.raw import TRADE_COLUMNS, read_raw
 
@@ -40,7 +41,7 @@ def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingested_trades(spark: SparkSession, data_dir: str) -> TimeSeriesTable:
-    """Stored trades with every feed batch applied (each batch once, one commit per batch)."""
+    """Stored trades with every feed batch applied once."""
     table = copy_of(spark, data_dir, stored_trades(spark, data_dir), "trades-ingested")
     with writer_lock():
         ingest.ingest(table, feed_rows(spark, data_dir))
@@ -203,17 +204,11 @@ def batch_partitions_touched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows whose seq the table already held before their batch, with the seq's source batch.
-
-    The held row lives in the partition of its identical timestamp, so the
-    audit joins on (partition, seq) and reads only partitions the feed touches.
-    """
+    """Feed rows whose seq the table already held before their batch, with the seq's source batch."""
     table = ingested_trades(spark, data_dir)
-    feed = table.prepare(feed_rows(spark, data_dir).where(F.col("ts").isNotNull()))
-    feed = feed.select("batch_id", "seq", "_bucket").dropDuplicates(["batch_id", "seq"])
-    touched = {r[0] for r in feed.select("_bucket").distinct().collect()}
-    held = table.read(buckets=touched, hidden=True).select("seq", "_bucket", F.col(BATCH_COL).alias("source_batch_id"))
-    joined = feed.join(held, ["_bucket", "seq"])
+    feed = feed_rows(spark, data_dir).where(F.col("ts").isNotNull()).select("batch_id", "seq").distinct()
+    held = table.read(hidden=True).select("seq", F.col(BATCH_COL).alias("source_batch_id"))
+    joined = feed.join(held, "seq")
     before = F.col("source_batch_id").isNull() | (F.col("source_batch_id") < F.col("batch_id"))
     return joined.where(before).select("batch_id", "seq", "source_batch_id")
 
@@ -231,32 +226,91 @@ def symbol_dictionary_grow(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.grow(base, added, "symbol", "seq", BATCH_COL)
 
 
-# Batches per commit for the live-read demo: readers see whole commits, each
-# a run of whole batches.
-LIVE_BATCHES_PER_COMMIT = 4
-
-
 def read_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full read of a table taken while the feed ingest runs on it.
 
-    The read resolves the committed folders at the moment it is taken, so it
-    returns the table after some prefix of the batches, never part of one.
+    The read starts once the first feed commit has landed and is stored while
+    later ones are being written.  It resolves the committed folders at that
+    moment, so it holds the table after some prefix of the batches, never part
+    of one.
     """
-    table = copy_of(spark, data_dir, stored_trades(spark, data_dir), f"trades-live-{uuid.uuid4().hex[:8]}")
+    name = f"trades-live-{uuid.uuid4().hex[:8]}"
+    table = copy_of(spark, data_dir, stored_trades(spark, data_dir), name)
     feed = feed_rows(spark, data_dir)
-    errors: list[BaseException] = []
-
-    def run():
-        try:
-            ingest.ingest(table, feed, batches_per_commit=LIVE_BATCHES_PER_COMMIT)
-        except BaseException as exc:
-            errors.append(exc)
-
-    worker = threading.Thread(target=run, daemon=True)
-    worker.start()
-    time.sleep(0.5)
-    snapshot = table.read()
-    worker.join()
-    if errors:
-        raise errors[0]
-    return snapshot
+    size = min(-(-feed.count() // SPREAD_COMMITS), ingest.ROWS_PER_COMMIT)
+    start = table.next_commit()
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(ingest.ingest, table, feed, rows_per_commit=size)
+        while table.next_commit() == start and not writer.done():
+            time.sleep(0.05)
+        snapshot = f"{table.path}-snapshot"
+        table.read().write.parquet(snapshot)
+        writer.result()
+    return spark.read.parquet(snapshot)
+
+
+HOURLY_TRADE_BARS_SQL = (
+    f"WITH {STORED_AND_FEED} SELECT symbol, date_trunc('hour', ts) AS bar_start, arg_min(price, (ts, seq)) AS open, "
+    "max(price) AS high, min(price) AS low, arg_max(price, (ts, seq)) AS close, sum(amount) AS volume, count(*) AS n_trades "
+    "FROM final WHERE symbol IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND amount IS NOT NULL "
+    "AND NOT isnan(amount) GROUP BY 1, 2"
+)
+
+
+def hourly_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored hourly price bars: built from the stored trades, then brought up to date with the ingested feed."""
+    table = copy_of(spark, data_dir, stored_trades(spark, data_dir), "trades-ingested")
+    bars = rollup.Rollup(table, f"{table.path}-bars", rollup.price_bars, rollup.merge_price_bars)
+    with writer_lock():
+        bars.refresh(through=0)
+        ingested_trades(spark, data_dir)
+        bars.refresh()
+    return bars.read().select(
+        "symbol", "bar_start", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "volume", "n_trades"
+    )
+
+
+# Which symbols share an index folder is the storage's own choice, so the SQL leaves ``written`` out.
+SYMBOL_ROWS_ADDED_SQL = (
+    f"WITH {STORED_AND_FEED} SELECT {_MONTH} AS bucket, symbol, "
+    "count(*) FILTER (WHERE seq IN (SELECT seq FROM base)) AS n_before, "
+    "count(*) FILTER (WHERE seq NOT IN (SELECT seq FROM base)) AS n_added FROM final GROUP BY 1, 2"
+)
+
+
+def symbol_partition_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and symbol: rows before the feed, rows it added, and whether the merge wrote to the symbol's folder."""
+    table = ingested_trades(spark, data_dir)
+    # Folders shared with the stored trades carry a location; the merge's own do not.
+    wrote = {p.folder for p in table.parts(live_only=False) if p.location is None}
+    folders = spark.createDataFrame([(*f, True) for f in sorted(wrote)], "_bucket long, _sym int, _wrote boolean")
+    counts = table.read(hidden=True).groupBy("_bucket", "_sym", "symbol").agg(
+        F.count(F.when(F.col(BATCH_COL).isNull(), 1)).alias("n_before"), F.count(BATCH_COL).alias("n_added")
+    )
+    return counts.join(F.broadcast(folders), ["_bucket", "_sym"], "left").select(
+        F.col("_bucket").alias("bucket"), "symbol", "n_before", "n_added", F.coalesce("_wrote", F.lit(False)).alias("written")
+    )
+
+
+RETAINED_MONTHS_SQL = (
+    f"WITH {STORED_AND_FEED} SELECT {_MONTH} AS bucket, {_MONTH} < 2026030100 AS dropped, "
+    f"CASE WHEN {_MONTH} < 2026030100 THEN 0 ELSE count(*) END AS n_rows FROM final GROUP BY 1, 2"
+)
+
+
+def vacuum_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of an ingested table after retention: rows left, and data folders removed from disk.
+
+    The table is this run's own copy of the trades, so no one else reads the
+    folders that it removes.
+    """
+    source = stored_trades(spark, data_dir)
+    path = table_folder(spark, data_dir, f"trades-vacuumed-{uuid.uuid4().hex[:8]}")
+    table = create_table(spark, path, source.read(), TRADES_SPEC)
+    ingest.ingest(table, feed_rows(spark, data_dir))
+    months = sorted({p.bucket for p in table.parts()})
+    dropped = set(retention.retain(table, TRADES_CUTOFF))
+    removed = Counter(s.bucket for s in retention.vacuum(table))
+    report = spark.createDataFrame([(m, m in dropped, removed[m]) for m in months], "bucket long, dropped boolean, n_removed long")
+    left = table.read(hidden=True).groupBy(F.col("_bucket").alias("bucket")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return report.join(left, "bucket", "left").select("bucket", "dropped", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_removed")

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.buckets import bucket_key
-from tidemark.operators import filters, ingest, inventory, order, retention
+from tidemark.operators import filters, ingest, inventory, order, retention, series
 from tidemark.operators.table import create_table
-from tidemark.plans.catalog import READINGS_SPEC, copy_of, stored_readings, table_folder, writer_lock
+from tidemark.plans.catalog import READINGS_SPEC, SPREAD_COMMITS, copy_of, stored_readings, table_folder, writer_lock
 from tidemark.session import configure
 from tidemark.sources.raw import read_raw
 
@@ -57,7 +57,7 @@ READINGS_LATEST_SQL = (
 
 
 def readings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 newest stored readings, newest first, reading only the newest partitions."""
+    """The 20 newest stored readings, newest first, reading only the newest span of time."""
     return order.latest(stored_readings(spark, data_dir), 20)
 
 
@@ -145,10 +145,10 @@ def arrival_table(spark: SparkSession, data_dir: str):
     path = table_folder(spark, data_dir, "readings-arrivals")
     table = create_table(spark, path, raw.where(F.lit(False)), READINGS_SPEC, mode="ignore")
     feed = raw.withColumn("arrival_hour", bucket_key(F.col("recv_ts"), "hour"))
-    # One commit applies all hourly batches; each batch's path and counts are
-    # still decided batch by batch, and the log holds one row per hour.
+    # Several commits, so that late rows meet partitions which already hold rows.
+    size = min(-(-feed.count() // SPREAD_COMMITS), ingest.ROWS_PER_COMMIT)
     with writer_lock():
-        ingest.ingest(table, feed, batch_col="arrival_hour", batches_per_commit=1 << 20)
+        ingest.ingest(table, feed, batch_col="arrival_hour", rows_per_commit=size)
     return table
 
 
@@ -158,3 +158,22 @@ def readings_arrival_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.batch_log(table).select(
         F.col("batch_id").alias("arrival_hour"), F.col("op").alias("path"), "n_rows", "min_ts", "max_ts"
     )
+
+
+SENSOR_EVEN_SERIES_SQL = (
+    f"WITH r AS (SELECT lower(trim(sensor)) AS sensor, time_bucket(INTERVAL 5 MINUTE, ts) AS slot_start, reading "
+    f"FROM ({LOAD_READINGS_SQL}) WHERE reading IS NOT NULL AND NOT isnan(reading)), "
+    "s AS (SELECT sensor, slot_start, count(*) AS n, avg(reading) AS m FROM r GROUP BY 1, 2), "
+    "g AS (SELECT sensor, unnest(generate_series(min(slot_start), max(slot_start), INTERVAL 5 MINUTE)) AS slot_start "
+    "FROM s GROUP BY sensor) "
+    "SELECT g.sensor, g.slot_start, coalesce(s.n, 0) AS n_readings, "
+    "last_value(s.m IGNORE NULLS) OVER (PARTITION BY g.sensor ORDER BY g.slot_start) AS mean_reading "
+    "FROM g LEFT JOIN s USING (sensor, slot_start)"
+)
+
+
+def sensor_even_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One gap-free five-minute series per sensor; names that differ in case or outer blanks are one sensor."""
+    rows = stored_readings(spark, data_dir).read().select("sensor", "ts", "reading")
+    name = F.lower(F.regexp_replace("sensor", r"(?U)^\s+|\s+$", ""))
+    return series.even_series(rows.withColumn("sensor", name), "sensor", "ts", "reading")

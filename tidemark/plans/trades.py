@@ -10,7 +10,6 @@ a job returns in DuckDB SQL over the raw tables, for tests.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +17,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.buckets import bucket_key
 from tidemark.functions.periods import period_end, period_start
 from tidemark.functions.render import trade_line
-from tidemark.operators import dictionary, filters, inventory, order, requests, retention, sketches
-from tidemark.operators.table import TableExistsError, create_table
-from tidemark.plans.catalog import TRADES_SPEC, copy_of, stored_trades
+from tidemark.operators import dictionary, filters, inventory, order, requests, retention, series, sketches
+from tidemark.operators.table import create_table
+from tidemark.plans.catalog import ENCODED_TRADES_SPEC, TRADES_CUTOFF, TRADES_SPEC, copy_of, stored_rows, stored_trades
 from tidemark.session import configure, work_root
 from tidemark.sources.generate import synthetic_trades as generate_trades
 from tidemark.sources.raw import TRADE_COLUMNS, read_raw
 from tidemark.spec import TableSpec
 
-UTC = timezone.utc
-
 # The flagship lookup's parameters.
 FLAGSHIP_SYMBOL = "ZORB"
 FLAGSHIP_MIN_PRICE = 49.99
@@ -35,8 +32,6 @@ FLAGSHIP_MIN_AMOUNT = 15.0
 FLAGSHIP_FROM, FLAGSHIP_TO = "2026-02", "2026-03"
 # Notional bound for the arithmetic filter.
 NOTIONAL_BOUND = 10000.0
-# Retention cutoff for stored trades.
-TRADES_CUTOFF = datetime(2026, 3, 15, tzinfo=UTC)
 
 STORED = "stored AS (SELECT DISTINCT seq, symbol, price, amount, ts, venue, recv_ts FROM trades WHERE ts IS NOT NULL)"
 COLS = "seq, symbol, price, amount, ts, venue, recv_ts"
@@ -87,13 +82,7 @@ def create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
     march = filters.read_range(source, filters.in_interval("2026-03"))
     path = f"{work_root(spark)}/march-{uuid.uuid4().hex[:12]}"
     spec = TableSpec(ts_column="ts", unit="day", seq_column="seq")
-    table = create_table(spark, path, march, spec, mode="error")
-    try:
-        create_table(spark, path, march, spec, mode="error")
-        raise AssertionError("creating an existing table must fail")
-    except TableExistsError:
-        pass
-    return table.read()
+    return create_table(spark, path, march, spec, mode="error").read()
 
 
 # ------------------------------------------------------------------ lookups
@@ -316,14 +305,57 @@ SYMBOL_ENCODE_SQL = (
 def symbol_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored trades' symbols as dictionary ids; the dictionary is stored beside the table."""
     table = stored_trades(spark, data_dir)
-    path = table.path + "/_dictionary/symbol"
-    from tidemark.sources import fs
-
-    if not fs.exists(spark, path + "/_SUCCESS"):
-        dictionary.build(table.read(), "symbol", "seq").write.mode("overwrite").parquet(path)
-        fs.mark_made(path)
-    stored_dict = spark.read.parquet(path)
-    return dictionary.encode(table.read().select("seq", "symbol"), stored_dict, "symbol", "symbol_id")
+    symbols = dictionary.stored(table, "symbol")
+    return dictionary.encode(table.read().select("seq", "symbol"), symbols, "symbol", "symbol_id")
+
+
+FILTER_SYMBOL_ID_SQL = (
+    f"WITH {STORED}, firsts AS (SELECT symbol, min(seq) AS first_seq FROM stored "
+    "WHERE symbol IS NOT NULL GROUP BY symbol), "
+    "dict AS (SELECT symbol, row_number() OVER (ORDER BY first_seq) - 1 AS id FROM firsts) "
+    "SELECT s.seq, d.id AS symbol_id, s.symbol, s.price, s.amount, s.ts, s.venue, s.recv_ts "
+    "FROM stored s JOIN dict d USING (symbol) WHERE s.symbol = 'ZORB'"
+)
+
+
+def trades_of_symbol_id(spark: SparkSession, data_dir: str, symbol: str) -> DataFrame:
+    """Trades of ``symbol`` from a table that stores dictionary ids, found by id; none for an unknown symbol."""
+    source = stored_trades(spark, data_dir)
+    symbols = dictionary.stored(source, "symbol")
+    encoded = stored_rows(
+        spark, data_dir, "trades-encoded", lambda: dictionary.encode(source.read(), symbols, "symbol", "symbol_id"), ENCODED_TRADES_SPEC
+    )
+    known = symbols.where(F.col("symbol") == symbol).collect()
+    rows = encoded.lookup(known[0]["id"]) if known else encoded.read(buckets=set())
+    named = dictionary.decode(rows.withColumn("_coded", F.col("symbol_id")), symbols, "_coded", "symbol")
+    return named.select("seq", "symbol_id", "symbol", "price", "amount", "ts", "venue", "recv_ts")
+
+
+def filter_symbol_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ZORB's stored trades, filtered by its dictionary id and decoded."""
+    return trades_of_symbol_id(spark, data_dir, FLAGSHIP_SYMBOL)
+
+
+CROSS_VENUE_PRICE_CHECK_SQL = (
+    f"WITH {STORED}, c AS (SELECT * FROM stored WHERE symbol IS NOT NULL AND venue IS NOT NULL AND price IS NOT NULL "
+    "AND NOT isnan(price)), "
+    "refs AS (SELECT a.seq, arg_max(b.seq, (b.ts, b.seq)) AS ref_seq, arg_max(b.price, (b.ts, b.seq)) AS ref_price "
+    "FROM c a JOIN c b ON a.symbol = b.symbol AND a.venue <> b.venue AND (b.ts < a.ts OR (b.ts = a.ts AND b.seq < a.seq)) "
+    "GROUP BY a.seq) "
+    "SELECT c.seq, c.symbol, c.venue, c.ts, c.price, r.ref_seq, r.ref_price, c.price - r.ref_price AS diff "
+    "FROM c LEFT JOIN refs r USING (seq)"
+)
+
+
+def cross_venue_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored trade beside the latest earlier price of its symbol at any other venue."""
+    rows = stored_trades(spark, data_dir).read().select("seq", "symbol", "venue", "ts", "price")
+    counted = rows.where(F.col("symbol").isNotNull() & F.col("venue").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
+    found = series.latest_elsewhere(counted, "symbol", "venue", "ts", "seq", "price")
+    return found.select(
+        "seq", "symbol", "venue", "ts", "price", "ref_seq", F.col("ref_value").alias("ref_price"),
+        (F.col("price") - F.col("ref_value")).alias("diff"),
+    )
 
 
 # ---------------------------------------------------------------- sketches

@@ -49,13 +49,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
@@ -74,6 +68,14 @@ def write_atomic(spark: SparkSession, path: str, text: str) -> None:
         raise IOError(f"could not publish {path}")
 
 
+def publish_folder(spark: SparkSession, written: str, target: str) -> None:
+    """Move a finished folder into place, so that readers of ``target`` see it whole."""
+    fs, p = _fs_path(spark, target)
+    fs.mkdirs(p.getParent())
+    if not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written), p):
+        raise IOError(f"could not publish {target}")
+
+
 def mark_made(path: str) -> None:
     """Record that this process created ``path`` in this run."""
     with _lock:
