@@ -14,12 +14,19 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings above to an existing session."""
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    # A read names every live folder.  Spark lists them with one task each unless
+    # told otherwise, which costs far more than the listing itself.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    if spark.conf.get(LISTING_TASKS, None) != tasks:
+        spark.conf.set(LISTING_TASKS, tasks)
     return spark
 
 
