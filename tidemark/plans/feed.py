@@ -191,9 +191,10 @@ def refused_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested table with each row's month bucket and 1-based position inside it by (ts, seq)."""
-    rows = ingested_trades(spark, data_dir).read(hidden=True).select(*TRADE_COLUMNS, "_bucket")
-    placed = with_position(rows, ["_bucket", "ts", "seq"], "pos", group="_bucket")
-    return placed.select(*TRADE_COLUMNS, F.col("_bucket").alias("bucket"), "pos")
+    rows = ingested_trades(spark, data_dir).read(hidden=True)
+    # Only the columns that give the position are sorted and written; seq names one row.
+    placed = with_position(rows.select("_bucket", "ts", "seq"), ["_bucket", "ts", "seq"], "pos", group="_bucket")
+    return rows.join(placed.select("seq", "pos"), "seq").select(*TRADE_COLUMNS, F.col("_bucket").alias("bucket"), "pos")
 
 
 def batch_partitions_touched(spark: SparkSession, data_dir: str) -> DataFrame:
