@@ -113,8 +113,10 @@ def near_duplicates(
         rows.where("vector is not null").groupBy("label", "vector")
         .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
     )
-    schema = "label long, vector array<double>, rep long, copies long, width int, codes array<int>"
-    signed = classes.select(F.col("label").cast("long"), F.col("vector").cast("array<double>"), "rep", "copies").mapInPandas(
+    # Vectors travel as stored, once per table; the tasks compute in double precision.
+    stored = classes.schema["vector"].dataType.simpleString()
+    schema = f"label long, vector {stored}, rep long, copies long, width int, codes array<int>"
+    signed = classes.select(F.col("label").cast("long"), "vector", "rep", "copies").mapInPandas(
         _signatures(n_tables, bits, seed), schema
     )
     dealt = tiles(
