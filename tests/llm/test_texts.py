@@ -131,6 +131,17 @@ def test_page_text(spark):
     assert html_text.extract(pages.limit(0)).count() == 0
 
 
+def test_copied_pages_keep_their_text(spark):
+    bare = "<body><div>Top line</div><div>{}</div><p>Bottom line</p>"
+    rows = [(1, "http://a.org/p/1", bare.format("same")), (2, "http://a.org/p/2", bare.format("same")), (3, "http://a.org/p/2", None),
+            (4, "http://a.org/p/3", bare.format("same")), (5, "http://a.org/p/4", bare.format("other")),
+            (6, "http://b.org/1", bare.format("alone")), (7, "http://b.org/2", bare.format("alone"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract(pages.coalesce(1)).collect()}
+    whole = "Top line alone Bottom line"
+    assert got == {1: "same", 2: "same", 3: "", 4: "same", 5: "other", 6: whole, 7: whole}
+
+
 @pytest.mark.parametrize("a,b", [("abcbdab", "bdcaba"), ("aaaa", "aa"), ("", "x"), ("xyz", "abc")])
 def test_shared_lines_are_a_longest_common_subsequence(a, b):
     table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]

@@ -126,25 +126,49 @@ def _closeness(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+@dataclass
+class Run:
+    """Pages of one host that follow each other and have the same lines, as (page_id, url, path)."""
+
+    host: str | None
+    page: list[Line]
+    pages: list[tuple[int | None, str | None, str]]
+
+
+def _texts(before: Run | None, run: Run, after: Run | None) -> Iterator[tuple[int | None, str | None, str]]:
+    """Texts of a run's pages, each compared with the nearer end of the runs around it."""
+    near = [(r.pages[at][2], r.page) for r, at in ((before, -1), (after, 0)) if r and run.host is not None and r.host == run.host]
+    texts: dict[int, str] = {}
+    for page_id, url, path in run.pages:
+        i = max(range(len(near)), key=lambda i: _closeness(near[i][0], path), default=-1)
+        if i not in texts:
+            texts[i] = main_text(run.page, near[i][1] if near else None)
+        yield page_id, url, texts[i]
+
+
 def _extract(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sorted pages in, texts out; each page is compared with the nearer of its two neighbours."""
+    """Sorted pages in, texts out; copies of a page and pages without text are passed over as its neighbours."""
 
-    def row(page, before, after):
-        near = [n for n in (before, after) if n and n[2] is not None and n[2] == page[2]]
-        near = max(near, key=lambda n: _closeness(n[3], page[3]), default=None)
-        return page[0], page[1], main_text(page[4], near and near[4])
+    def rows(out: list) -> pd.DataFrame:
+        return pd.DataFrame(out, columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})
 
-    before = page = None
+    before = run = None
     for frame in frames:
         out = []
         for page_id, url, host, path, text in zip(*(frame[c] for c in ("page_id", "url", "host", "path", "html"))):
-            after = (page_id, url, host, path or "", lines(text or ""))
-            if page:
-                out.append(row(page, before, after))
-            before, page = page, after
-        yield pd.DataFrame(out, columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})
-    if page:
-        yield pd.DataFrame([row(page, before, None)], columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})
+            page, own = lines(text or ""), (page_id, url, path or "")
+            if not page:
+                out.append((page_id, url, ""))
+            elif run and (run.host, run.page) == (host, page):
+                run.pages.append(own)
+            else:
+                after = Run(host, page, [own])
+                if run:
+                    out.extend(_texts(before, run, after))
+                before, run = run, after
+        yield rows(out)
+    if run:
+        yield rows(list(_texts(before, run, None)))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -153,8 +177,9 @@ def extract(pages: DataFrame) -> DataFrame:
     Input columns: page_id, url, html; others are ignored.  Returns one row per
     input row: page_id, url, text, n_chars.  Pages are dealt out and sorted by
     host and path, so neighbours are nearest URLs and a large host spans many
-    tasks.  A page without a usable URL has no neighbour.  Null and empty pages
-    have an empty text; an empty table gives no rows.
+    tasks.  Copies of a page don't count as its neighbours, since they share all
+    of its text.  A page without a usable URL has no neighbour.  Null and empty
+    pages have an empty text; an empty table gives no rows.
     """
     parts = pages.select(
         "page_id", "url", "html",
