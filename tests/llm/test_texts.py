@@ -142,6 +142,14 @@ def test_copied_pages_keep_their_text(spark):
     assert got == {1: "same", 2: "same", 3: "", 4: "same", 5: "other", 6: whole, 7: whole}
 
 
+def test_text_outside_of_articles_is_compared_too():
+    page = "<div>Top line</div><div>{}</div><article>Teaser</article><p>Bottom line</p>"
+    first, second = (html_text.lines(page.format(story)) for story in ("first story", "second story"))
+    assert html_text.main_text(first, second) == "first story Teaser"
+    assert html_text.main_text(first, None) == "Top line first story Teaser Bottom line"
+    assert html_text.main_text(first, html_text.lines("<article>first story</article><div>Top line</div>")) == "first story Teaser Bottom line"
+
+
 @pytest.mark.parametrize("a,b", [("abcbdab", "bdcaba"), ("aaaa", "aa"), ("", "x"), ("xyz", "abc")])
 def test_shared_lines_are_a_longest_common_subsequence(a, b):
     table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]

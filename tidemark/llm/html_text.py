@@ -111,14 +111,14 @@ def main_text(page: list[Line], near: list[Line] | None) -> str:
     """The page's text without what it shares with ``near``, a page of the same host.
 
     Lines that the page itself marks as its article stay even if shared, since
-    whole articles appear under several URLs; other lines of such a page go.
+    whole articles appear under several URLs.  The other lines stay unless
+    ``near`` has them outside its articles too, as it has what both take from
+    the site's template.
     """
-    own = [line.text for line in page if line.main]
-    if own:
-        return " ".join(own)
-    texts = [line.text for line in page]
-    gone = shared(texts, [line.text for line in near]) if near else set()
-    return " ".join(text for i, text in enumerate(texts) if i not in gone)
+    outside = [i for i, line in enumerate(page) if not line.main]
+    gone = shared([page[i].text for i in outside], [line.text for line in near if not line.main]) if near else set()
+    dropped = {outside[i] for i in gone}
+    return " ".join(line.text for i, line in enumerate(page) if i not in dropped)
 
 
 def _closeness(a: str, b: str) -> int:
