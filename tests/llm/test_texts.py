@@ -41,6 +41,17 @@ def test_markov_ratio_tells_held_out_strings_apart(spark):
     assert np.mean(right) > 0.97
 
 
+def test_random_strings_without_digits_are_found(spark):
+    # Invented credentials, and long words and names that are none.
+    keys = ["fTzxQzqLmWvvKpjRbNxyHcgD", "qZxKvJwPfHbTgMrLcY", "kqzvxjwpqmfhzbxgtvcd"]
+    plain = ["Arbeitsunterbrechungsversicherung", "Verantwortlichkeiten", "proportionnellement", "institutionalization", "getWindowBeforeBreakfast",
+             "OTHER_WINDOW_READER", "another/passing/train", "-" * 30, "=" * 30, "4111111111111111"]
+    text = "the reader opened another window and counted every passing train before breakfast "
+    docs = spark.createDataFrame([(i, text + word) for i, word in enumerate(keys + plain)], "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in secrets.scan(docs).collect()}
+    assert got == {i: f"random:{len(text)}:{len(text + word)}" if word in keys else "" for i, word in enumerate(keys + plain)}
+
+
 def test_toxicity_learns_stems_and_folds_disguises(spark):
     # Invented insults of an invented language: the stem is shared, endings vary.
     rows, labels = [], []

@@ -16,12 +16,28 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 
 # Mean log-likelihood ratio above which a string counts as random.
 THRESHOLD = 0.2
 
+# Long words of the languages that join or derive them most, for tables too small to teach their letter pairs.
+LONG_WORDS = (
+    "Aufmerksamkeitsspanne Bezirksschornsteinfegermeister Bundesverfassungsgericht Donaudampfschifffahrtsgesellschaft Freundschaftsbezeugungen"
+    " Geschwindigkeitsbegrenzung Grundstücksverkehrsgenehmigung Haftpflichtversicherung Jugendherbergsverzeichnis Krankenversicherungskarte"
+    " Lebensmittelvergiftung Nachhaltigkeitsbericht Quarantänevorschriften Rechtsschutzversicherung Sehenswürdigkeiten Unabhängigkeitserklärung"
+    " Verantwortungsbewusstsein Wahrscheinlichkeitsrechnung Wettbewerbsbedingungen Zusammengehörigkeit anticonstitutionnellement approvisionnement"
+    " bibliothécaires caractéristiques chronologiquement développements enthousiasmants environnementaux exceptionnellement fonctionnellement"
+    " gouvernementales hypothétiquement industrialisation juridictionnelle kinésithérapeute malheureusement professionnellement quotidiennement"
+    " reconnaissance subventionnements techniquement vraisemblablement acknowledgements bioluminescence characteristically"
+    " counterrevolutionary disproportionately electromagnetically heterogeneousness incomprehensibilities internationalization"
+    " jurisprudentially knowledgeableness misunderstandings notwithstanding oversimplification psychophysiological quintessentially"
+    " responsibilities straightforwardness telecommunications uncharacteristically vulnerabilities whatsoever administraciones"
+    " agradecimientos constitucionalidad desafortunadamente electrodomésticos extraordinariamente funcionamiento independientemente"
+    " jurisdiccionales otorrinolaringólogo responsabilidades simultáneamente"
+).split()
+
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CODE = np.full(128, len(SYMBOLS), np.int64)
 _CODE[[ord(c) for c in SYMBOLS]] = np.arange(len(SYMBOLS))
@@ -50,26 +66,39 @@ def score(ratio: np.ndarray, text: str) -> float:
 
 
 def labelled_samples(docs: DataFrame, n_samples: int = 4000) -> list[tuple[str, bool]]:
-    """At most ``n_samples`` strings of each label.
+    """At most ``n_samples`` strings of each label, as :func:`samples` makes them.
 
-    Random ones are base64 and hexadecimal digests; ordinary ones are words of
-    the documents, joined as identifiers are: camelCase, snake_case, paths and
-    numbered names.  The words come from n_samples / 40 documents, chosen by a
-    hash of their ids.
+    The words come from n_samples / 40 documents, chosen by a hash of their ids.
     """
     few = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max(1, n_samples // 40))
     found = few.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b([A-Za-z]{3,12})\b"), F.lit(1))).alias("w"))
-    words = sorted(r[0] for r in found.distinct().collect()) or ["value", "name", "count"]
-    samples = []
+    return samples(sorted(r[0] for r in found.distinct().collect()), n_samples)
+
+
+def samples(words: list[str], n_samples: int) -> list[tuple[str, bool]]:
+    """``n_samples`` strings of each label.
+
+    Random ones are base64 and hexadecimal digests.  Ordinary ones are words
+    joined as identifiers are, with and without numbers: camelCase, snake_case,
+    CONSTANTS and paths; compounds and other long words; long numbers; and
+    rulers, one sign repeated.
+    """
+    words = words or ["value", "name", "count"]
+    out = []
     for i in range(n_samples):
         digest = hashlib.sha256(str(i).encode()).digest()
         symbols = SYMBOLS[:62] if i % 4 else "0123456789abcdef"
-        samples.append(("".join(symbols[b % len(symbols)] for b in digest), True))
+        out.append(("".join(symbols[b % len(symbols)] for b in digest), True))
         a, b, c = (words[int.from_bytes(digest[k : k + 4], "little") % len(words)] for k in (0, 4, 8))
-        number = digest[12] * 8
-        joined = (f"{a}{b.title()}{c.title()}{number}", f"{a}_{b}_{c}_{number}", f"{a}/{b}/{c}-{number}", f"{a}-{b}-{c}{number % 10}")
-        samples.append((joined[i % 4], False))
-    return samples
+        number, long = digest[12] * 8, LONG_WORDS[digest[13] % len(LONG_WORDS)]
+        joined = (
+            f"{a}{b.title()}{c.title()}{number}", f"{a}_{b}_{c}_{number}", f"{a}/{b}/{c}-{number}", f"{a}-{b}-{c}{number % 10}",
+            f"{a}{b.title()}{c.title()}", f"{a}_{b}_{c}", f"{a}/{b}-{c}", f"{a}_{b}_{c}".upper(),
+            f"{a}{b}{c}".lower(), long, (long if digest[14] % 2 else a + b).upper(), SYMBOLS[i // 13 % len(SYMBOLS)] * 24,
+            str(int.from_bytes(digest[16:23], "little")),
+        )
+        out.append((joined[i % len(joined)], False))
+    return out
 
 
 def spans(text: str, ratio: np.ndarray, threshold: float) -> list[tuple[int, int, int]]:
@@ -108,9 +137,9 @@ def scan(docs: DataFrame, threshold: float = THRESHOLD, n_samples: int = 4000) -
     Input columns: doc_id, text; others are ignored.  Returns one row per input
     row: doc_id, a count per kind (n_assign, n_access, n_hex, n_random), base
     (spans of the first three kinds) and spans (all), each ``kind:start:end``
-    in code points, by start.  ``random`` spans are strings with digits whose
-    mean log-likelihood ratio exceeds ``threshold`` and that no other span
-    touches.  Null texts count as empty; an empty table gives no rows.
+    in code points, by start.  ``random`` spans are strings of 16 characters or
+    more whose mean log-likelihood ratio exceeds ``threshold`` and that no other
+    span touches.  Null texts count as empty; an empty table gives no rows.
     """
     ratio = train(labelled_samples(docs, n_samples))
     return docs.select("doc_id", "text").mapInPandas(
