@@ -156,9 +156,29 @@ def test_copied_pages_keep_their_text(spark):
 def test_text_outside_of_articles_is_compared_too():
     page = "<div>Top line</div><div>{}</div><article>Teaser</article><p>Bottom line</p>"
     first, second = (html_text.lines(page.format(story)) for story in ("first story", "second story"))
-    assert html_text.main_text(first, second) == "first story Teaser"
+    assert html_text.main_text(first, html_text.marks(second)) == "first story Teaser"
     assert html_text.main_text(first, None) == "Top line first story Teaser Bottom line"
-    assert html_text.main_text(first, html_text.lines("<article>first story</article><div>Top line</div>")) == "first story Teaser Bottom line"
+    teaser = html_text.lines("<article>first story</article><div>Top line</div>")
+    assert html_text.main_text(first, html_text.marks(teaser)) == "first story Teaser Bottom line"
+
+
+def test_page_texts_do_not_depend_on_partitions(spark):
+    bare = "<div>Top line</div><div>{}</div><p>Bottom line</p>"
+    stories = ["one", "same", "same", "same", "same", "two", "two", "three"]
+    rows = [(i, f"http://a.org/p/{i}", bare.format(story)) for i, story in enumerate(stories)]
+    rows += [(10 + i, f"http://b.org/{i}", bare.format(story)) for i, story in enumerate(["x", "y"])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    settings = ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for partitions in ("1", "3", "10"):
+            for name, value in zip(settings, ("false", partitions)):
+                spark.conf.set(name, value)
+            got = {r.page_id: r.text for r in html_text.extract(pages).collect()}
+            assert got == {**dict(enumerate(stories)), 10: "x", 11: "y"}
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
 
 
 @pytest.mark.parametrize("a,b", [("abcbdab", "bdcaba"), ("aaaa", "aa"), ("", "x"), ("xyz", "abc")])

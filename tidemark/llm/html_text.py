@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterable, Iterator
@@ -11,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import settled
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
@@ -107,17 +110,22 @@ def shared(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(page: list[Line], near: list[Line] | None) -> str:
-    """The page's text without what it shares with ``near``, a page of the same host.
+def marks(page: list[Line]) -> list[int]:
+    """A number for the text of each line outside of articles; equal texts have equal numbers."""
+    digests = (hashlib.blake2b(line.text.encode(), digest_size=8).digest() for line in page if not line.main)
+    return [int.from_bytes(digest, "little", signed=True) for digest in digests]
+
+
+def main_text(page: list[Line], near: list[int] | None) -> str:
+    """The page's text without what it shares with a page of the same host, given by its :func:`marks`.
 
     Lines that the page itself marks as its article stay even if shared, since
     whole articles appear under several URLs.  The other lines stay unless
-    ``near`` has them outside its articles too, as it has what both take from
-    the site's template.
+    the other page has them outside its articles too, as it has what both take
+    from the site's template.
     """
     outside = [i for i, line in enumerate(page) if not line.main]
-    gone = shared([page[i].text for i in outside], [line.text for line in near if not line.main]) if near else set()
-    dropped = {outside[i] for i in gone}
+    dropped = {outside[i] for i in shared(marks(page), near)} if near else set()
     return " ".join(line.text for i, line in enumerate(page) if i not in dropped)
 
 
@@ -126,66 +134,139 @@ def _closeness(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-@dataclass
-class Run:
-    """Pages of one host that follow each other and have the same lines, as (page_id, url, path)."""
-
-    host: str | None
-    page: list[Line]
-    pages: list[tuple[int | None, str | None, str]]
+@dataclass(frozen=True)
+class Near:
+    """What a page's neighbours need to know of it; copies on one host have equal digests."""
 
+    host: str
+    path: str
+    digest: str
+    marks: list[int]
 
-def _texts(before: Run | None, run: Run, after: Run | None) -> Iterator[tuple[int | None, str | None, str]]:
-    """Texts of a run's pages, each compared with the nearer end of the runs around it."""
-    near = [(r.pages[at][2], r.page) for r, at in ((before, -1), (after, 0)) if r and run.host is not None and r.host == run.host]
-    texts: dict[int, str] = {}
-    for page_id, url, path in run.pages:
-        i = max(range(len(near)), key=lambda i: _closeness(near[i][0], path), default=-1)
-        if i not in texts:
-            texts[i] = main_text(run.page, near[i][1] if near else None)
-        yield page_id, url, texts[i]
+    def copies(self, other: Near | None) -> bool:
+        return other is not None and (self.host, self.digest) == (other.host, other.digest)
 
 
-def _extract(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sorted pages in, texts out; copies of a page and pages without text are passed over as its neighbours."""
+def _finished(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts of the pages that need no neighbour: without a host, or without lines outside of articles."""
+    for frame in frames:
+        out = []
+        for page_id, url, host, text in zip(*(frame[c] for c in ("page_id", "url", "host", "html"))):
+            page = lines(text or "")
+            if host is None or all(line.main for line in page):
+                out.append((page_id, url, main_text(page, None)))
+        yield pd.DataFrame(out, columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})
 
-    def rows(out: list) -> pd.DataFrame:
-        return pd.DataFrame(out, columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})
 
-    before = run = None
+def _unfinished(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines, marks and digest of all other pages."""
     for frame in frames:
         out = []
         for page_id, url, host, path, text in zip(*(frame[c] for c in ("page_id", "url", "host", "path", "html"))):
-            page, own = lines(text or ""), (page_id, url, path or "")
-            if not page:
-                out.append((page_id, url, ""))
-            elif run and (run.host, run.page) == (host, page):
-                run.pages.append(own)
+            page = lines(text or "") if host is not None else []
+            if not all(line.main for line in page):
+                digest = hashlib.sha256("\n".join(f"{line.main:d}{line.text}" for line in page).encode()).hexdigest()
+                out.append((page_id, url, host, path, digest, marks(page), [line.text for line in page], [line.main for line in page]))
+        columns = ["page_id", "url", "host", "path", "digest", "marks", "texts", "main"]
+        yield pd.DataFrame(out, columns=columns).astype({"page_id": "Int64"})
+
+
+def _ends(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of a sorted partition, the first pages of its first two runs of copies and the last pages of its last two."""
+    part, first, last = None, [], []
+    for frame in frames:
+        for part, host, path, digest, own in zip(*(frame[c] for c in ("part", "host", "path", "digest", "marks"))):
+            page = Near(host, path, digest, own.tolist())
+            if last and page.copies(last[-1]):
+                last[-1] = page
             else:
-                after = Run(host, page, [own])
-                if run:
-                    out.extend(_texts(before, run, after))
-                before, run = run, after
-        yield rows(out)
-    if run:
-        yield rows(list(_texts(before, run, None)))
+                last = [*last[-1:], page]
+                first = [*first, page][:2]
+    out = [(part, at, p.host, p.path, p.digest, p.marks) for at, pages in (("first", first), ("last", last)) for p in pages]
+    yield pd.DataFrame(out, columns=["part", "at", "host", "path", "digest", "marks"])
+
+
+def beyond(parts: Iterable[tuple[int, list[Near], list[Near]]]) -> dict[int, Near | None]:
+    """For each partition, the nearest page of those before it that isn't a copy of its own first page.
+
+    ``parts`` gives number, first pages and last pages, as :func:`_ends` finds them, in order.
+    """
+    found, passed = {}, []
+    for part, first, last in parts:
+        found[part] = next((p for p in reversed(passed) if not p.copies(first[0])), None)
+        for page in last:
+            passed = [*passed[:-1], page] if passed and page.copies(passed[-1]) else [*passed[-1:], page]
+    return found
+
+
+def _extract(before: dict[int, Near | None], after: dict[int, Near | None]):
+    """Sorted pages in, texts out; each is compared with the nearer of the two closest pages that aren't its copies."""
+
+    def texts(page: list[Line], pages: list[tuple], around: list[Near]) -> Iterator[tuple]:
+        known: dict[int, str] = {}
+        for page_id, url, path in pages:
+            i = max(range(len(around)), key=lambda i: _closeness(around[i].path, path), default=-1)
+            if i not in known:
+                known[i] = main_text(page, around[i].marks if around else None)
+            yield page_id, url, known[i]
+
+    def extract(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows(out: list) -> pd.DataFrame:
+            return pd.DataFrame(out, columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})
+
+        def run(following: Near | None) -> Iterator[tuple]:
+            return texts(page, copies, [n for n in (previous, following) if n and n.host == last.host])
+
+        part = previous = last = None
+        page, copies = [], []
+        for frame in frames:
+            out = []
+            columns = ("part", "page_id", "url", "host", "path", "digest", "marks", "texts", "main")
+            for part, page_id, url, host, path, digest, own, words, main in zip(*(frame[c] for c in columns)):
+                near = Near(host, path, digest, own.tolist())
+                if not near.copies(last):
+                    if last:
+                        out.extend(run(near))
+                    previous = last or before[part]
+                    page, copies = [Line(*line) for line in zip(words, main)], []
+                copies.append((page_id, url, path))
+                last = near
+            yield rows(out)
+        if last:
+            yield rows(list(run(after[part])))
+
+    return extract
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """Main text of every page.
 
     Input columns: page_id, url, html; others are ignored.  Returns one row per
-    input row: page_id, url, text, n_chars.  Pages are dealt out and sorted by
-    host and path, so neighbours are nearest URLs and a large host spans many
-    tasks.  Copies of a page don't count as its neighbours, since they share all
-    of its text.  A page without a usable URL has no neighbour.  Null and empty
-    pages have an empty text; an empty table gives no rows.
+    input row: page_id, url, text, n_chars.  Pages with text outside of articles
+    are dealt out and sorted by host and path, so neighbours are nearest URLs
+    and a large host spans many tasks; the pages at the ends of each task's
+    share are made known to the others.  Copies of a page don't count as its
+    neighbours, since they share all of its text.  A page without a usable URL
+    has no neighbour.  Null and empty pages have an empty text; an empty table
+    gives no rows.
     """
     parts = pages.select(
         "page_id", "url", "html",
         F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)).alias("host"),
         F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1).alias("path"),
     ).withColumn("host", F.nullif("host", F.lit("")))
-    order = ["host", "path", "page_id"]
-    texts = parts.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_extract, "page_id long, url string, text string")
+    order = ["host", "path", "page_id", "digest"]
+    rest = parts.mapInPandas(
+        _unfinished,
+        "page_id long, url string, host string, path string, digest string, marks array<long>, texts array<string>, main array<boolean>",
+    )
+    rest = settled(rest.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id()))
+    ends: dict[int, tuple[list[Near], list[Near]]] = {}
+    # A few numbers per line of at most four pages of each partition.
+    for r in rest.mapInPandas(_ends, "part int, at string, host string, path string, digest string, marks array<long>").collect():
+        ends.setdefault(r["part"], ([], []))[r["at"] == "last"].append(Near(r["host"], r["path"], r["digest"], r["marks"]))
+    before = beyond((part, *ends[part]) for part in sorted(ends))
+    after = beyond((part, ends[part][1][::-1], ends[part][0][::-1]) for part in sorted(ends, reverse=True))
+    fields = "page_id long, url string, text string"
+    texts = parts.mapInPandas(_finished, fields).unionByName(rest.mapInPandas(_extract(before, after), fields))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
