@@ -194,16 +194,18 @@ def test_shared_lines_are_a_longest_common_subsequence(a, b):
 
 def test_archive_round_trip(spark):
     big = "<p>payload é</p>" * 100
-    rows = [(1, "http://a/\r\nx", big), (2, None, big), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", big + "!"), (None, "u", big), (7, "u", "z" * 3_000_000)]
+    rows = [(1, "http://a/\r\nx", big), (2, None, big), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", big + "!"), (None, "u", big), (7, "u", "z" * 3_000_000),
+            (-5, "u", big + "?"), (-6, "u", big + "?")]
+    stored = {big: 2, big + "?": -5}
     pages = spark.createDataFrame([(*r, "k") for r in rows], "page_id long, url string, html string, digest string")
     got = {r.page_id: r for r in warc.round_trip(spark, pages).collect()}
     assert len(got) == len(rows)
     for page_id, _, text in rows:
         payload = (text or "").encode()
-        refers = 2 if text == big and page_id != 2 else None
+        refers = stored.get(text) if page_id != stored.get(text) else None
         r = got[page_id]
         assert (r.payload_bytes, r.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
-        assert (r.record_type, r.refers_to) == ("revisit" if refers else "response", refers)
+        assert (r.record_type, r.refers_to) == ("revisit" if refers is not None else "response", refers)
     assert warc.round_trip(spark, pages.limit(0)).count() == 0
 
 

@@ -154,7 +154,7 @@ def write(pages: DataFrame, folder: str, revisit_bytes: int = 1000, date: str =
 
 
 def _read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    number = re.compile(r"<urn:page:(\d*)>")
+    number = re.compile(r"<urn:page:(-?\d+)?>")
 
     def page(value: str | None) -> int | None:
         found = number.fullmatch(value or "")
