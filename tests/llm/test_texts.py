@@ -73,6 +73,21 @@ def test_toxicity_learns_stems_and_folds_disguises(spark):
     assert toxicity.learn(docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int")).weights
 
 
+def test_toxicity_learns_short_words(spark):
+    # Invented insults of an invented language, of two and three letters.
+    rows = []
+    for i in range(600):
+        words = [f"{a}{b}" for a, b in zip("lamo nire tusa kelo".split() * 15, np.random.default_rng(i).choice(list("xyzw"), 60))]
+        if i % 5 == 0:
+            words[i % 50] = ("gru", "id")[i % 2]
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(docs.drop("toxic"), docs.drop("text"))
+    new = [(1, "lamo gru nire", 1), (2, "tusa id", 1), (3, "you idiot", 1), (4, "grumo idea lamo", 0)]
+    frame = spark.createDataFrame([(i, t) for i, t, _ in new], "doc_id long, text string")
+    assert {r.doc_id: int(r.score >= 0.7) for r in toxicity.score(frame, model).collect()} == {i: y for i, _, y in new}
+
+
 def test_toxicity_accuracy_on_held_out_labels(spark, test_data_dir):
     folder = os.path.join(test_data_dir, "sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")

@@ -96,6 +96,7 @@ def _stems(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per word and word stem of labelled texts: the places where each class has it, and its toxic texts.
 
     A place is named by the words around it, so copied passages count once.
+    Words of fewer than four letters count as whole words only.
     """
     for frame in frames:
         places: dict[str, tuple[set[int], set[int]]] = {}
@@ -103,11 +104,10 @@ def _stems(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, label in zip(frame["text"], frame["toxic"]):
             words, own = ["", *_LETTERS.findall(fold(text)), ""], set()
             for before, word, after in zip(words, words[1:], words[2:]):
-                if len(word) >= 4:
-                    place = zlib.crc32(f"{before} {after}".encode())
-                    for stem in (word + " ", *(word[:n] for n in range(4, min(len(word), 10) + 1))):
-                        places.setdefault(stem, (set(), set()))[label].add(place)
-                        own.add(stem)
+                place = zlib.crc32(f"{before} {after}".encode())
+                for stem in (word + " ", *(word[:n] for n in range(4, min(len(word), 10) + 1))):
+                    places.setdefault(stem, (set(), set()))[label].add(place)
+                    own.add(stem)
             if label:
                 texts.update(own)
         yield pd.DataFrame(
@@ -151,7 +151,7 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = 2000, n_stems: in
             stem = max(longer, key=len, default=stem)
             weights[stem] = found[stem][1]
     usual = max(weights.values(), default=3.0)
-    weights |= {w: usual for w in map(fold, INSULTS) if not any(w.startswith(x.rstrip()) for x in weights)}
+    weights |= {w: usual for w in map(fold, INSULTS) if not any(f"{w} ".startswith(x) for x in weights)}
     scored = texts.mapInPandas(_weights(weights), "floor double, weight double, words long, toxic int").collect()
     fits = {floor: fit([r[1:] for r in scored if r["floor"] == floor]) for floor in FLOORS}
     floor = min(FLOORS, key=lambda f: (fits[f][0], -f))
