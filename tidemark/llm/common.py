@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +30,30 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def per_text(df: DataFrame, text: str, new: str, start: Callable[[], Callable[[str], tuple]], rows: int = 256) -> DataFrame:
+    """``df`` with the text column replaced by the columns ``new`` (DDL), which Python computes from it.
+
+    ``start`` runs once per task and returns the function from one text to a
+    tuple of values; null counts as an empty text.  All other columns pass
+    through as Arrow arrays, so long numbers beside nulls stay exact.  Results
+    go out ``rows`` at a time.
+    """
+    fields = T.StructType.fromDDL(new).fields
+    kept = [f for f in df.schema.fields if f.name != text]
+    kinds = [to_arrow_type(f.dataType) for f in fields]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                values = zip(*(compute(t or "") for t in part.column(text).to_pylist()))
+                columns = [part.column(f.name) for f in kept] + [pa.array(v, k) for v, k in zip(values, kinds)]
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in [*kept, *fields]])
+
+    return df.mapInArrow(run, T.StructType(kept + fields))
+
+
 def word_count(text: str) -> Column:
     """Words of a text column; null and blank texts have none."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)).cast("long"), F.lit(0).cast("long"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    embedding_dups, exact_dedup, html_text, mixing, packing, secrets, simhash, token_counts, toxicity, warc,
+    collocations, embedding_dups, exact_dedup, html_text, mixing, packing, piece_encoding, secrets, simhash, token_counts, toxicity, warc,
 )
 from tidemark.llm.common import table
 
@@ -77,3 +77,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     return token_counts.token_counts(table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words most keep company."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens under the public piece model, and its text decoded from them, as digests."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = piece_encoding.round_trip(table(spark, data_dir, "documents"), model)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
