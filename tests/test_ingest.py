@@ -2,6 +2,7 @@
 
 import glob
 import itertools
+import random
 import uuid
 from datetime import datetime, timedelta, timezone
 
@@ -193,3 +194,28 @@ def test_held_sequence_number_is_ignored_even_at_another_time(spark):
     stats = ingest.ingest(table, moved)
     assert (stats[0].n_added, stats[0].n_replayed) == (0, 1)
     assert table_rows(table) == before
+
+
+def test_append_only_latest_time_follows_added_rows(spark):
+    """A replayed number with another time isn't added, so it doesn't hold up later batches."""
+    table = create_table(spark, f"{work_root(spark)}/held-{uuid.uuid4().hex[:8]}", spark.createDataFrame([row(1, at(1))], TRADES_SCHEMA), SPEC)
+    feed = [(1,) + row(1, at(10)), (1,) + row(2, at(2)), (2,) + row(3, at(3))]
+    ingest.ingest(table, spark.createDataFrame(feed, FEED_SCHEMA), append_only=True)
+    assert sorted(r.seq for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_append_only_with_shared_numbers_matches_one_batch_at_a_time(spark):
+    rng = random.Random(9)
+    base = [row(i, at(i)) for i in range(5)]
+    feed = [(b,) + row(rng.randrange(0, 60), at(b + rng.choice([-1, 0, 1, 1, 2, 5]))) for b in range(6, 40) for _ in range(2)]
+    feed = list({f[:2]: f for f in feed}.values())
+    held, latest = {r[0]: r for r in base}, at(4)
+    for b in range(6, 40):
+        rows = [f[1:] for f in feed if f[0] == b]
+        if min(r[4] for r in rows) > latest:
+            added = [r for r in rows if r[0] not in held]
+            held |= {r[0]: r for r in added}
+            latest = max([latest, *(r[4] for r in added)])
+    table = create_table(spark, f"{work_root(spark)}/shared-{uuid.uuid4().hex[:8]}", spark.createDataFrame(base, TRADES_SCHEMA), SPEC)
+    ingest.ingest(table, spark.createDataFrame(feed, FEED_SCHEMA), append_only=True)
+    assert sorted((r.seq, r.ts.timestamp()) for r in table.read().collect()) == sorted((s, r[4].timestamp()) for s, r in held.items())

@@ -69,22 +69,16 @@ def ingest(
     done = committed_batches(table)
     sizes = [F.count(F.lit(1)).alias("n")]
     if append_only:
-        sizes += [F.min(ts).alias("lo"), F.max(ts).alias("hi"),
-                  F.count_distinct(F.when(F.col(ts).isNull(), F.col(key))).alias("bad")]
+        sizes += [F.min(ts).alias("lo"), F.count_distinct(F.when(F.col(ts).isNull(), F.col(key))).alias("bad")]
     batches = feed.where(F.col(batch_col).isNotNull()).groupBy(F.col(batch_col).alias("id")).agg(*sizes).collect()
     pending = sorted((r for r in batches if r["id"] not in done), key=lambda r: r["id"])
     out: list[BatchStats] = []
     if append_only:
-        refused, accepted, latest = [], [], table.max_ts()
-        for r in pending:
-            if r["lo"] is None or (latest is not None and r["lo"] <= latest):
-                refused.append(BatchStats(r["id"], "refused", latest, r["lo"], n_rejected=r["bad"]))
-            else:
-                accepted.append(r)
-                latest = r["hi"]
-        if refused:
-            _refuse(table, refused)
-        pending, out = accepted, refused
+        taken, met = _in_order(table, feed, batch_col, pending)
+        out = [BatchStats(r["id"], "refused", met[r["id"]], r["lo"], n_rejected=r["bad"]) for r in pending if r["id"] not in taken]
+        if out:
+            _refuse(table, out)
+        pending = [r for r in pending if r["id"] in taken]
     for group in _groups(pending, rows_per_commit):
         skipped = sorted({r["id"] for r in batches if group[0] < r["id"] < group[-1]} - set(group))
         rows = feed.where(F.col(batch_col).between(group[0], group[-1]))
@@ -94,6 +88,50 @@ def ingest(
     return sorted(out, key=lambda s: s.batch_id)
 
 
+def _in_order(table: TimeSeriesTable, feed: DataFrame, batch_col: str, pending: list) -> tuple[set[int], dict]:
+    """The pending batches that start after the table's latest time when their turn comes, and the time each one met.
+
+    An accepted batch moves the latest time only by rows that it adds: those
+    whose sequence number neither the table nor an earlier accepted batch holds.
+    Which batches are accepted therefore decides which rows count, and those
+    decide in turn.  Each pass settles at least the first batch that the last
+    one had wrong; without numbers shared between batches two passes do.
+    """
+    ts, key = table.spec.ts_column, table.spec.seq_column
+    start = table.max_ts()
+
+    def decide(tops: dict) -> tuple[set[int], dict]:
+        latest, taken, met = start, set(), {}
+        for r in pending:
+            met[r["id"]] = latest
+            if r["lo"] is not None and (latest is None or r["lo"] > latest):
+                taken.add(r["id"])
+                latest = max((t for t in (latest, tops.get(r["id"])) if t is not None), default=None)
+        return taken, met
+
+    taken, met = decide({})
+    if not taken:
+        return taken, met
+
+    def of(ids: set[int]) -> DataFrame:
+        # One row per batch of the feed.
+        return F.broadcast(table.spark.createDataFrame([(i,) for i in sorted(ids)], f"`{batch_col}` long"))
+
+    rows = feed.where(F.col(ts).isNotNull()).join(of(taken), batch_col, "left_semi").select(batch_col, key, ts)
+    fresh = rows.join(table.read().select(key), key, "left_anti").persist()
+    try:
+        while True:
+            owned = fresh.join(of(taken), batch_col, "left_semi").groupBy(key).agg(
+                F.min(batch_col).alias("_first"), F.min_by(ts, batch_col).alias("_ts")
+            )
+            again, met = decide({r[0]: r[1] for r in owned.groupBy("_first").agg(F.max("_ts")).collect()})
+            if again == taken:
+                return taken, met
+            taken = again
+    finally:
+        fresh.unpersist()
+
+
 def _groups(batches: list, rows_per_commit: int) -> list[list[int]]:
     """Runs of batch ids that together hold at most ``rows_per_commit`` rows."""
     groups: list[list[int]] = []

@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import dictionary, ingest, inventory, retention, rollup
+from tidemark.operators import dictionary, gaps, ingest, inventory, retention, rollup
 from tidemark.operators.positions import with_position
 from tidemark.operators.table import BATCH_COL, TimeSeriesTable, create_table
 from tidemark.plans.catalog import SPREAD_COMMITS, TRADES_CUTOFF, TRADES_SPEC, copy_of, stored_trades, table_folder, writer_lock
@@ -153,19 +153,23 @@ def ingest_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Batches in order, each accepted when its earliest timestamp is after the
-# table's latest; an accepted batch holds no replay (a replayed row's
-# timestamp is at or below the latest), so it adds all its rows.
+# table's latest, which an accepted batch moves by the rows that it adds: those
+# whose seq neither the table nor an earlier accepted batch holds.
 APPEND_IN_ORDER_SQL = (
     "WITH RECURSIVE base AS (SELECT DISTINCT seq, symbol, price, amount, ts, venue, recv_ts FROM trades "
     "WHERE ts IS NOT NULL), "
-    "b AS (SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS i, min(ts) AS lo, max(ts) AS hi "
-    "FROM trade_batches GROUP BY batch_id), "
-    "r(i, tmax, accepted) AS (SELECT 0, (SELECT max(ts) FROM base), CAST(NULL AS BIGINT) UNION ALL "
-    "SELECT b.i, CASE WHEN b.lo > r.tmax THEN b.hi ELSE r.tmax END, "
-    "CASE WHEN b.lo > r.tmax THEN b.batch_id END FROM r JOIN b ON b.i = r.i + 1) "
+    "b AS (SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS i, min(ts) AS lo FROM trade_batches GROUP BY batch_id), "
+    "f AS (SELECT DISTINCT * FROM trade_batches WHERE ts IS NOT NULL AND seq NOT IN (SELECT seq FROM base)), "
+    "h AS (SELECT *, list(batch_id) OVER (PARTITION BY seq) AS holders FROM f), "
+    "r(i, tmax, taken) AS (SELECT 0, (SELECT max(ts) FROM base), CAST([] AS BIGINT[]) UNION ALL "
+    "SELECT b.i, CASE WHEN b.lo > r.tmax THEN greatest(r.tmax, max(h.ts)) ELSE r.tmax END, "
+    "CASE WHEN b.lo > r.tmax THEN list_append(r.taken, b.batch_id) ELSE r.taken END "
+    "FROM r JOIN b ON b.i = r.i + 1 LEFT JOIN h ON h.batch_id = b.batch_id AND NOT list_has_any(h.holders, r.taken) "
+    "GROUP BY b.i, b.lo, b.batch_id, r.tmax, r.taken), "
+    "a AS (SELECT unnest(taken) AS batch_id FROM (SELECT taken FROM r ORDER BY i DESC LIMIT 1)) "
     "SELECT *, CAST(NULL AS BIGINT) AS batch_id FROM base UNION ALL "
-    "SELECT DISTINCT f.seq, f.symbol, f.price, f.amount, f.ts, f.venue, f.recv_ts, f.batch_id "
-    "FROM trade_batches f JOIN r ON f.batch_id = r.accepted WHERE f.ts IS NOT NULL"
+    "SELECT seq, symbol, price, amount, ts, venue, recv_ts, batch_id FROM f JOIN a USING (batch_id) "
+    "QUALIFY row_number() OVER (PARTITION BY seq ORDER BY batch_id) = 1"
 )
 
 
@@ -315,3 +319,16 @@ def vacuum_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
     report = spark.createDataFrame([(m, m in dropped, removed[m]) for m in months], "bucket long, dropped boolean, n_removed long")
     left = table.read(hidden=True).groupBy(F.col("_bucket").alias("bucket")).agg(F.count(F.lit(1)).alias("n_rows"))
     return report.join(left, "bucket", "left").select("bucket", "dropped", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_removed")
+
+
+FEED_GAP_RANGES_SQL = (
+    "WITH d AS (SELECT seq FROM trades UNION SELECT seq FROM trade_batches), "
+    "n AS (SELECT seq, lead(seq) OVER (ORDER BY seq) AS following FROM d) "
+    "SELECT seq + 1 AS first_seq, following - 1 AS last_seq FROM n WHERE following - seq > 1"
+)
+
+
+def feed_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of trade numbers that neither history nor feed delivered, to be requested again."""
+    history = read_raw(spark, data_dir, "trades").select("seq")
+    return gaps.missing_ranges(history.unionByName(feed_rows(spark, data_dir).select("seq")), "seq", "first_seq", "last_seq")

@@ -11,11 +11,11 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.buckets import bucket_key
-from tidemark.operators import filters, ingest, inventory, order, retention, series
+from tidemark.operators import curves, filters, ingest, inventory, order, retention, series
 from tidemark.operators.table import create_table
 from tidemark.plans.catalog import READINGS_SPEC, SPREAD_COMMITS, copy_of, stored_readings, table_folder, writer_lock
 from tidemark.session import configure
@@ -160,6 +160,17 @@ def readings_arrival_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sensor_name(name: str = "sensor") -> Column:
+    """A sensor's name in lower case without outer white space; gateways spell it in several ways."""
+    return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+
+
+def named_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings' msg_id, ts and reading under their sensor's plain name."""
+    rows = stored_readings(spark, data_dir).read()
+    return rows.select("msg_id", sensor_name().alias("sensor"), "ts", "reading")
+
+
 SENSOR_EVEN_SERIES_SQL = (
     f"WITH r AS (SELECT lower(trim(sensor)) AS sensor, time_bucket(INTERVAL 5 MINUTE, ts) AS slot_start, reading "
     f"FROM ({LOAD_READINGS_SQL}) WHERE reading IS NOT NULL AND NOT isnan(reading)), "
@@ -174,6 +185,40 @@ SENSOR_EVEN_SERIES_SQL = (
 
 def sensor_even_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One gap-free five-minute series per sensor; names that differ in case or outer blanks are one sensor."""
-    rows = stored_readings(spark, data_dir).read().select("sensor", "ts", "reading")
-    name = F.lower(F.regexp_replace("sensor", r"(?U)^\s+|\s+$", ""))
-    return series.even_series(rows.withColumn("sensor", name), "sensor", "ts", "reading")
+    return series.even_series(named_readings(spark, data_dir), "sensor", "ts", "reading")
+
+
+SENSOR_LEVEL_SHIFTS_SQL = (
+    f"WITH r AS (SELECT lower(trim(sensor)) AS sensor, ts, reading FROM ({LOAD_READINGS_SQL}) WHERE isfinite(reading)), "
+    "m AS (SELECT *, reading - avg(reading) OVER (PARTITION BY sensor) AS d, avg(reading) OVER (PARTITION BY sensor) AS mean FROM r), "
+    "i AS (SELECT sensor, ts, any_value(mean) AS mean, count(*) AS n, sum(d) AS s, sum(d * d) AS q FROM m GROUP BY sensor, ts), "
+    "c AS (SELECT *, sum(n) OVER b AS n1, sum(s) OVER b AS s1, sum(n) OVER a AS nn, sum(s) OVER a AS ss, sum(q) OVER a AS qq "
+    "FROM i WINDOW b AS (PARTITION BY sensor ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), a AS (PARTITION BY sensor)), "
+    "e AS (SELECT sensor, ts AS shifted_at, CAST(n1 AS BIGINT) AS n_before, CAST(nn - n1 AS BIGINT) AS n_after, mean + s1 / n1 AS mean_before, "
+    "mean + (ss - s1) / (nn - n1) AS mean_after, least(1, pow(s1 - ss * n1 / nn, 2) * nn / n1 / (nn - n1) / qq) AS explained "
+    "FROM c WHERE n1 > 0 AND qq > 0) "
+    "SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY sensor ORDER BY explained < "
+    "(1 - 1e-6) * (SELECT max(explained) FROM e AS x WHERE x.sensor = e.sensor), shifted_at) = 1"
+)
+
+
+def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sensor's level changed for good, and how much of its variation that explains."""
+    return curves.level_shifts(named_readings(spark, data_dir), "sensor", "ts", "reading")
+
+
+SENSOR_CHART_POINTS_SQL = (
+    f"WITH r AS (SELECT lower(trim(sensor)) AS sensor, msg_id, ts, reading, epoch_us(ts) AS t FROM ({LOAD_READINGS_SQL}) "
+    "WHERE reading IS NOT NULL AND NOT isnan(reading)), "
+    "s AS (SELECT *, min(t) OVER (PARTITION BY sensor) AS t0, max(t) OVER (PARTITION BY sensor) AS t1 FROM r), "
+    "p AS (SELECT *, CAST(least(99, 100 * (t - t0) // greatest(t1 - t0, 1)) AS INTEGER) AS part FROM s) "
+    "SELECT sensor, part, msg_id, ts, reading FROM p QUALIFY 1 IN (row_number() OVER (PARTITION BY sensor, part ORDER BY ts, msg_id), "
+    "row_number() OVER (PARTITION BY sensor, part ORDER BY ts DESC, msg_id DESC), "
+    "row_number() OVER (PARTITION BY sensor, part ORDER BY reading, ts, msg_id), "
+    "row_number() OVER (PARTITION BY sensor, part ORDER BY reading DESC, ts, msg_id))"
+)
+
+
+def sensor_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most 400 readings per sensor that draw the curve of them all, with every part's exact extremes."""
+    return curves.curve_points(named_readings(spark, data_dir), "sensor", "ts", "reading", "msg_id")
