@@ -54,6 +54,16 @@ def per_text(df: DataFrame, text: str, new: str, start: Callable[[], Callable[[s
     return df.mapInArrow(run, T.StructType(kept + fields))
 
 
+def by_name(df: DataFrame, *ids: str) -> DataFrame:
+    """``df`` with whole-number ids as text: pandas would round long ones wherever a batch holds a null."""
+    return df.withColumns({i: F.col(i).cast("string") for i in ids})
+
+
+def by_number(df: DataFrame, *ids: str) -> DataFrame:
+    """The ids of :func:`by_name` as numbers again."""
+    return df.withColumns({i: F.col(i).cast("long") for i in ids})
+
+
 def word_count(text: str) -> Column:
     """Words of a text column; null and blank texts have none."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)).cast("long"), F.lit(0).cast("long"))

@@ -12,13 +12,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import settled
+from tidemark.llm.common import by_number, settled
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"|<(/?)([a-z][a-z0-9]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+# What hides its content from readers, up to the end of the page if it isn't closed.
+UNSEEN = re.compile(r"<(?:!--|(?:script|style|textarea|noscript|template|svg|iframe|title)\b)", re.IGNORECASE)
+CLOSED = re.compile(r"(?:--|</[a-z]+\s*)>\Z", re.IGNORECASE)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 CHROME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|side-?bar|comments?|replies|notice|cookies?|banner|consent|nav\w*|menu"
@@ -26,6 +29,8 @@ CHROME = re.compile(
     r"(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Classes like ``has-sidebar`` describe the layout around a part, not the part itself.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-][\w-]+", re.IGNORECASE)
 SKIPPED = frozenset("nav footer aside form select button menu dialog head header".split())
 MAIN = frozenset(("article", "main"))
 INLINE = frozenset(
@@ -56,7 +61,13 @@ def lines(page: str) -> list[Line]:
         if block:
             out.append(Line(block, depth > 0))
 
-    for tag in TOKEN.finditer(page):
+    # No tag ends after the last bracket; looking for one at every "<" there would take very long.
+    last = page.rfind(">") + 1
+    opened = UNSEEN.search(page, last)
+    rest = opened.start() if opened else len(page)
+    for tag in TOKEN.finditer(page, 0, last):
+        if tag.end() == last and (tag[1] or tag[0].startswith("<!--")) and not CLOSED.search(tag[0][-40:]):
+            rest = last
         if not skipped:
             text.append(page[at : tag.start()])
         at = tag.end()
@@ -78,11 +89,11 @@ def lines(page: str) -> list[Line]:
             depth = max(0, depth + (-1 if closing else 1))
         elif not closing and name not in VOID and name not in ("html", "body"):
             named = " ".join(filter(None, (x for m in NAMED.findall(tag[4]) for x in m))) if "=" in tag[4] else ""
-            if name in SKIPPED and not (name == "header" and depth) or named and CHROME.search(named):
+            if name in SKIPPED and not (name == "header" and depth) or named and CHROME.search(LAYOUT.sub("", named)):
                 end()
                 skipped, nested = name, 1
     if not skipped:
-        text.append(page[at:])
+        text.append(page[at:rest])
     end()
     return out
 
@@ -155,7 +166,7 @@ def _finished(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             page = lines(text or "")
             if host is None or all(line.main for line in page):
                 out.append((page_id, url, main_text(page, None)))
-        yield pd.DataFrame(out, columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})
+        yield pd.DataFrame(out, columns=["page_id", "url", "text"])
 
 
 def _unfinished(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,7 +179,7 @@ def _unfinished(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 digest = hashlib.sha256("\n".join(f"{line.main:d}{line.text}" for line in page).encode()).hexdigest()
                 out.append((page_id, url, host, path, digest, marks(page), [line.text for line in page], [line.main for line in page]))
         columns = ["page_id", "url", "host", "path", "digest", "marks", "texts", "main"]
-        yield pd.DataFrame(out, columns=columns).astype({"page_id": "Int64"})
+        yield pd.DataFrame(out, columns=columns)
 
 
 def _ends(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -212,7 +223,7 @@ def _extract(before: dict[int, Near | None], after: dict[int, Near | None]):
 
     def extract(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows(out: list) -> pd.DataFrame:
-            return pd.DataFrame(out, columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})
+            return pd.DataFrame(out, columns=["page_id", "url", "text"])
 
         def run(following: Near | None) -> Iterator[tuple]:
             return texts(page, copies, [n for n in (previous, following) if n and n.host == last.host])
@@ -251,14 +262,14 @@ def extract(pages: DataFrame) -> DataFrame:
     gives no rows.
     """
     parts = pages.select(
-        "page_id", "url", "html",
+        F.col("page_id").cast("string").alias("page_id"), "url", "html",
         F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)).alias("host"),
         F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1).alias("path"),
     ).withColumn("host", F.nullif("host", F.lit("")))
-    order = ["host", "path", "page_id", "digest"]
+    order = ["host", "path", F.col("page_id").cast("long"), "digest"]
     rest = parts.mapInPandas(
         _unfinished,
-        "page_id long, url string, host string, path string, digest string, marks array<long>, texts array<string>, main array<boolean>",
+        "page_id string, url string, host string, path string, digest string, marks array<long>, texts array<string>, main array<boolean>",
     )
     rest = settled(rest.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id()))
     ends: dict[int, tuple[list[Near], list[Near]]] = {}
@@ -267,6 +278,6 @@ def extract(pages: DataFrame) -> DataFrame:
         ends.setdefault(r["part"], ([], []))[r["at"] == "last"].append(Near(r["host"], r["path"], r["digest"], r["marks"]))
     before = beyond((part, *ends[part]) for part in sorted(ends))
     after = beyond((part, ends[part][1][::-1], ends[part][0][::-1]) for part in sorted(ends, reverse=True))
-    fields = "page_id long, url string, text string"
+    fields = "page_id string, url string, text string"
     texts = parts.mapInPandas(_finished, fields).unionByName(rest.mapInPandas(_extract(before, after), fields))
-    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+    return by_number(texts, "page_id").withColumn("n_chars", F.char_length("text").cast("long"))

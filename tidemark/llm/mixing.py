@@ -93,6 +93,7 @@ def repeated(docs: DataFrame, **options) -> DataFrame:
     mixed = mix(docs, **options).where("copies > 0").select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies"
     )
-    sized = docs.withColumn("_words", word_count("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_words") == F.col("_size"))
-    return sized.join(mixed, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    # Whole rows travel as one value, so their columns may have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), word_count("text").alias("_words"))
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_id")) & F.col("_row.source").eqNullSafe(F.col("_source")) & (F.col("_words") == F.col("_size"))
+    return rows.join(mixed, same).select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")

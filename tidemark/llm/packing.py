@@ -13,12 +13,13 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tidemark.llm.common import by_name, by_number
 
 # The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 
 
@@ -32,6 +33,21 @@ def encoder(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": 50256})
 
 
+@lru_cache(maxsize=2)
+def _file_encoder(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def encode(folder: str, text: str) -> np.ndarray:
+    """Token ids of a text."""
+    try:
+        return encoder(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its split pattern gives up on runs of about a million blanks
+        return np.array(_file_encoder(folder).encode(text, add_special_tokens=False).ids)
+
+
 def capacities(tokens: int, most: int, last: bool) -> list[int]:
     """Lengths of the sequences that ``tokens`` fill: full ones, at the end also powers of two."""
     rest = tokens % most if last else 0
@@ -64,7 +80,6 @@ def assign(lengths: list[int], rooms: list[int], quadratic: float) -> Iterator[t
 
 def _pack(folder: str, end_id: int, most: int, quadratic: float, buffer_tokens: int):
     def pack(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(folder).encode_to_numpy
         first = TaskContext.get().partitionId() << 33
         held: list[tuple] = []  # (doc_id, ids, start, all tokens)
 
@@ -78,13 +93,12 @@ def _pack(folder: str, end_id: int, most: int, quadratic: float, buffer_tokens:
                 done[doc] = start + n
             held = [(d, ids[k:], before + k, total) for (d, ids, before, total), k in zip(held, done) if k < len(ids)]
             first += len(rooms)
-            out = pd.DataFrame(rows, columns=[f.split()[0] for f in PIECES.split(", ")])
-            return out.astype({"doc_id": "Int64"})
+            return pd.DataFrame(rows, columns=[f.split()[0] for f in PIECES.split(", ")])
 
         waiting = 0
         for frame in frames:
-            for doc_id, text in zip(frame["doc_id"].astype("Int64"), frame["text"]):
-                ids = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                ids = np.append(encode(folder, text or ""), end_id).astype("<u4")
                 held.append((doc_id, ids, 0, len(ids)))
                 waiting += len(ids)
                 if waiting >= buffer_tokens:
@@ -114,4 +128,5 @@ def pack(
     alone; rows that repeat a doc_id are packed each; an empty table gives no
     rows.
     """
-    return docs.select("doc_id", F.col("text")).mapInPandas(_pack(tokenizer_dir, end_id, most, quadratic, buffer_tokens), PIECES)
+    rows = by_name(docs.select("doc_id", "text"), "doc_id")
+    return by_number(rows.mapInPandas(_pack(tokenizer_dir, end_id, most, quadratic, buffer_tokens), PIECES), "doc_id")

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import by_name, by_number
+
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
@@ -106,9 +110,12 @@ def spans(text: str, ratio: np.ndarray, threshold: float) -> list[tuple[int, int
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    base = list(found)
+    base = sorted(found)
+    starts = [start for start, _, _ in base]
+    reach = list(accumulate((end for _, _, end in base), max))  # how far the spans up to each one go
     for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, _, end in base):
+        before = bisect_left(starts, m.end())
+        if before and reach[before - 1] > m.start():
             continue
         if score(ratio, m.group()) > threshold:
             found.append((m.start(), 3, m.end()))
@@ -142,7 +149,8 @@ def scan(docs: DataFrame, threshold: float = THRESHOLD, n_samples: int = 4000) -
     span touches.  Null texts count as empty; an empty table gives no rows.
     """
     ratio = train(labelled_samples(docs, n_samples))
-    return docs.select("doc_id", "text").mapInPandas(
+    found = by_name(docs.select("doc_id", "text"), "doc_id").mapInPandas(
         _scan(ratio, threshold),
-        "doc_id long, n_assign long, n_access long, n_hex long, n_random long, base string, spans string",
+        "doc_id string, n_assign long, n_access long, n_hex long, n_random long, base string, spans string",
     )
+    return by_number(found, "doc_id")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import forest, settled, tiles, whole_groups
+from tidemark.llm.common import by_name, by_number, forest, settled, tiles, whole_groups
 from tidemark.llm.components import components
 
 _PART = 1 << 16
@@ -142,8 +142,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, tile_row
     gives no rows.
     """
     prints = settled(
-        docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-            _fingerprints(shingle), "doc_id long, print long"
+        by_number(
+            by_name(docs.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id").mapInPandas(
+                _fingerprints(shingle), "doc_id string, print long"
+            ),
+            "doc_id",
         )
     )
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))

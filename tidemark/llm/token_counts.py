@@ -10,7 +10,8 @@ from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tidemark.llm.common import by_name, by_number
 
 START = "▁"  # marks the start of a word in the vocabulary
 
@@ -71,12 +72,12 @@ def _count(folder: str, batch_chars: int):
         def tokens(ids: list, texts: list[Counter]) -> pd.DataFrame:
             counts = count_words({w for text in texts for w in text}, scores)
             return pd.DataFrame(
-                {"doc_id": pd.array(ids, "Int64"), "n_words": [t.total() for t in texts], "n_tokens": [sum(counts[w] * n for w, n in t.items()) for t in texts]}
+                {"doc_id": ids, "n_words": [t.total() for t in texts], "n_tokens": [sum(counts[w] * n for w, n in t.items()) for t in texts]}
             )
 
         ids, texts, size = [], [], 0
         for frame in frames:
-            for doc_id, text in zip(frame["doc_id"].astype("Int64"), frame["text"]):
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 ids.append(doc_id)
                 texts.append(Counter(START + word for word in (text or "").split()))
                 size += len(text or "")
@@ -96,4 +97,5 @@ def token_counts(docs: DataFrame, tokenizer_dir: str, batch_chars: int = 1 << 24
     characters of text share a trie.  Null, empty and blank texts count 0; an
     empty table gives no rows.
     """
-    return docs.select("doc_id", F.col("text")).mapInPandas(_count(tokenizer_dir, batch_chars), "doc_id long, n_words long, n_tokens long")
+    rows = by_name(docs.select("doc_id", "text"), "doc_id")
+    return by_number(rows.mapInPandas(_count(tokenizer_dir, batch_chars), "doc_id string, n_words long, n_tokens long"), "doc_id")

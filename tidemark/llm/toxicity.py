@@ -5,16 +5,19 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import settled
+from tidemark.llm.common import by_name, by_number, settled
 
 # Insults known before any label is seen; labels add stems and weights.
 INSULTS = (
@@ -88,7 +91,9 @@ def weigh(automaton: ahocorasick.Automaton, text: str) -> tuple[float, int]:
             hidden.append((start, end))
         else:
             hits[start] = max(weight, hits.get(start, 0.0))
-    total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in hidden))
+    hidden.sort()
+    starts, reach = [a for a, _ in hidden], list(accumulate((b for _, b in hidden), max))
+    total = sum(w for at, w in hits.items() if not (before := bisect_right(starts, at)) or reach[before - 1] < at)
     return total, len(folded.split()) if total else 0
 
 
@@ -183,7 +188,7 @@ def _weights(weights: dict[str, float]):
     return measure
 
 
-def _scores(model: Model, texts: pd.Series, automaton: ahocorasick.Automaton) -> list[float]:
+def _scores(model: Model, texts: Iterable[str | None], automaton: ahocorasick.Automaton) -> list[float]:
     return [model.score(*weigh(automaton, text)) if text else 0.0 for text in texts]
 
 
@@ -199,15 +204,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for frame in frames:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": _scores(model, frame["text"], automaton)})
 
-    return docs.select("doc_id", "text").mapInPandas(add, "doc_id long, score double")
+    return by_number(by_name(docs.select("doc_id", "text"), "doc_id").mapInPandas(add, "doc_id string, score double"), "doc_id")
 
 
 def without_toxic(docs: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more; columns unchanged."""
 
-    def keep(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = matcher(model.weights)
-        for frame in frames:
-            yield frame[[s < threshold for s in _scores(model, frame["text"], automaton)]]
+        for batch in batches:
+            scores = _scores(model, batch.column("text").to_pylist(), automaton)
+            yield batch.filter(pa.array([s < threshold for s in scores], pa.bool_()))
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)

@@ -18,13 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import settled
+from tidemark.llm.common import by_name, by_number, settled
 from tidemark.session import shared_root
 
 DICTIONARY_FRAME = 0x184D2A5D
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-FIELDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
+FIELDS = "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string"
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -104,7 +104,7 @@ def read_archive(source, chunk: int = 1 << 20) -> Iterator[bytes]:
 
 
 def _name(page_id) -> str:
-    return f"<urn:page:{'' if pd.isna(page_id) else int(page_id)}>"
+    return f"<urn:page:{'' if pd.isna(page_id) else page_id}>"
 
 
 def _write(folder: str, date: str):
@@ -113,7 +113,7 @@ def _write(folder: str, date: str):
     def write(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def records() -> Iterator[bytes]:
             for frame in frames:
-                for row in frame.astype({"page_id": "Int64", "refers_to": "Int64"}).itertuples():
+                for row in frame.itertuples():
                     again = not pd.isna(row.refers_to)
                     headers = {
                         "WARC-Type": "revisit" if again else "response", "WARC-Record-ID": _name(row.page_id), "WARC-Date": date,
@@ -150,15 +150,15 @@ def write(pages: DataFrame, folder: str, revisit_bytes: int = 1000, date: str =
     again = rows.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
     marked = rows.join(again.where("n > 1").drop("n"), "digest", "left")
     revisits = F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored"))
-    return settled(marked.withColumn("refers_to", revisits).drop("stored").mapInPandas(_write(folder, date), "path string, records long"))
+    return settled(by_name(marked.withColumn("refers_to", revisits).drop("stored"), "page_id", "refers_to").mapInPandas(_write(folder, date), "path string, records long"))
 
 
 def _read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     number = re.compile(r"<urn:page:(-?\d+)?>")
 
-    def page(value: str | None) -> int | None:
+    def page(value: str | None) -> str | None:
         found = number.fullmatch(value or "")
-        return int(found[1]) if found and found[1] else None
+        return found[1] if found else None
 
     for frame in frames:
         for path, expected in zip(frame["path"], frame["records"]):
@@ -174,13 +174,12 @@ def _read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     rows.append((page(headers["WARC-Record-ID"]), headers.get("WARC-Target-URI"), size, digest, kind, page(headers.get("WARC-Refers-To"))))
             if len(rows) != expected:
                 raise ValueError(f"{path} has {len(rows)} records, not {expected}")
-            out = pd.DataFrame(rows, columns=[f.split()[0] for f in FIELDS.split(", ")])
-            yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
+            yield pd.DataFrame(rows, columns=[f.split()[0] for f in FIELDS.split(", ")])
 
 
 def read(archives: DataFrame) -> DataFrame:
     """One row per record of the archives that :func:`write` returned; damaged archives raise ValueError."""
-    return archives.mapInPandas(_read, FIELDS)
+    return by_number(archives.mapInPandas(_read, FIELDS), "page_id", "refers_to")
 
 
 def round_trip(spark: SparkSession, pages: DataFrame) -> DataFrame:
