@@ -1,5 +1,8 @@
 """Partial dates, time buckets and text rendering."""
 
+import math
+import random
+import struct
 from datetime import datetime, timezone
 
 import pytest
@@ -130,3 +133,14 @@ def test_generated_values_do_not_depend_on_partitioning(spark):
     one = synthetic_trades(spark, 2000, datetime(2022, 12, 30, tzinfo=UTC)).coalesce(1).collect()
     many = synthetic_trades(spark, 2000, datetime(2022, 12, 30, tzinfo=UTC)).repartition(7).collect()
     assert sorted(one) == sorted(many)
+
+
+def test_double_text_is_the_shortest(spark):
+    rng = random.Random(3)
+    values = [2e23, 5e-324, 1e23, 9007199254740993.0, 0.1 + 0.2, -2e23, 1.7976931348623157e308, 0.0, -0.0, 2.2250738585072014e-308]
+    values += [struct.unpack("d", rng.randbytes(8))[0] for _ in range(3000)] + [rng.random() * 100 for _ in range(500)]
+    values = [v for v in values if math.isfinite(v)]
+    texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "x double").select(render.double_text(F.col("x"))).collect()]
+    for value, text in zip(values, texts):
+        assert float(text) == value and "E" not in text
+        assert len(text.strip("-").replace(".", "").strip("0")) <= len(repr(value).split("e")[0].strip("-").replace(".", "").strip("0")), value

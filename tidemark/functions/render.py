@@ -16,11 +16,17 @@ def iso_utc(ts: Column) -> Column:
 def double_text(x: Column) -> Column:
     """Shortest decimal text that reads back as the same double, never in exponent form.
 
-    Spark's cast already yields the shortest digits with at least one digit
-    after the point ('50.62', '22.0', 'NaN'); only its exponent form
-    ('1.0E-4', '1.2345678925E8') is rewritten positionally, on the JVM.
+    Spark's cast yields at least one digit after the point ('50.62', '22.0',
+    'NaN'); its exponent form ('1.0E-4', '1.2345678925E8') is rewritten
+    positionally, on the JVM.  Up to 15 digits are the shortest there are, save
+    for the tiniest numbers.  Of longer texts some Java versions write more than
+    it takes (2.0E23 as 1.9999999999999998E23), so fewer digits are tried first.
     """
     s = x.cast("string")
+    tried = F.transform(F.sequence(F.lit(0), F.lit(15)), lambda n: F.call_function("format_string", F.concat(F.lit("%."), n, F.lit("E")), x))
+    shorter = F.get(F.filter(tried, lambda t: t.cast("double") == x), F.lit(0))
+    doubtful = (F.length(F.regexp_replace(F.substring_index(s, "E", 1), "[^0-9]", "")) > 15) | ((F.abs(x) < 2.3e-308) & (x != 0))
+    s = F.when(doubtful, F.coalesce(shorter, s)).otherwise(s)
     mantissa = F.substring_index(s, "E", 1)
     exp = F.substring_index(s, "E", -1).cast("int")
     sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))

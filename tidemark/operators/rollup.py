@@ -55,7 +55,8 @@ class Rollup:
             frames.append(self.table.read(hidden=True).where(F.col(BATCH_COL).isNull()))
         if adds:
             batches = sorted({r["batch_id"] for r in adds})
-            rows = self.table.read(buckets={r["bucket"] for r in adds}, hidden=True)
+            # Rows of new commits lie in folders that these or later commits wrote.
+            rows = self.table.read(parts=[p for p in self.table.parts() if p.commit > covered], hidden=True)
             ids = self.table.spark.createDataFrame([(b,) for b in batches], f"{BATCH_COL} long")
             frames.append(rows.where(F.col(BATCH_COL).between(batches[0], batches[-1])).join(F.broadcast(ids), BATCH_COL, "left_semi"))
         folder = None
