@@ -29,6 +29,8 @@ LONGEST = 5
 ENDS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 # Marks are at most 2^27 bits (16 MB); beyond some 50 million frequent pairs they sort out less.
 MOST_BITS = 27
+# Parts of a language that are ranked on their own first.
+SHARES = 256
 # Bytes of text that a task counts at a time.
 CHUNK = 1 << 23
 
@@ -187,6 +189,9 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2000) -> DataFra
     score = F.expr("(1000 * cast(a as decimal(16,0)) * cast(n as decimal(16,0))) div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")
     scored = cuts.join(totals, "lang").withColumn("score", score)
     lowest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    order = (F.desc("cut.score"), F.desc("a"), "phrase")
+    # The best of each share of a language's phrases hold the best of all.
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
+    leading = lowest.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= best)
+    ranked = leading.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= best)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
