@@ -119,17 +119,24 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
 
 
 def _counted(docs: DataFrame, key: str, kind: str, count: Callable[[Chunk], tuple]) -> DataFrame:
-    """Sum of the counts that ``count`` finds in every chunk of text, by language and ``key``."""
-    arrow = pa.int64() if kind == "long" else pa.string()
+    """Sum of the counts that ``count`` finds in every chunk of text, by language and ``key``.
+
+    Hashes (``kind`` long) name the language themselves.
+    """
+    hashed = kind == "long"
+    names = [key] if hashed else ["lang", key]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             keys, n = count(chunk)
-            keys = pa.array(keys, arrow) if kind == "long" else pa.array(keys, pa.binary()).cast(arrow)
-            columns = [pa.array([chunk.lang] * len(keys), pa.string()), keys, pa.array(n, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", key, "n"])
+            if hashed:
+                columns = [pa.array(keys, pa.int64())]
+            else:
+                columns = [pa.array([chunk.lang] * len(keys), pa.string()), pa.array(keys, pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(n, pa.int64())], [*names, "n"])
 
-    return docs.mapInArrow(run, f"lang string, {key} {kind}, n long").groupBy("lang", key).agg(F.sum("n").alias("n"))
+    fields = f"{key} long, n long" if hashed else f"lang string, {key} string, n long"
+    return docs.mapInArrow(run, fields).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -140,18 +147,24 @@ def phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
     words = settled(_counted(texts, "phrase", "string", Chunk.counts))
     frequent = words.where(F.col("n") >= least)
+    # Pairs are counted by short hashes, with at least eight of them for each word of the corpus: a shared
+    # one only adds to a pair's count, and few pairs share one.
+    total = words.agg(F.sum("n")).first()[0] or 0
+    short = np.uint64((1 << min(62, max(30, total.bit_length() + 3))) - 1)
     known = Marks.of(frequent.select(F.xxhash64("lang", "phrase").alias("h")), "h")
 
     def pairs(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         keys, both = chunk.pairs(known)
-        found, n = np.unique(keys[both], return_counts=True)
+        found, n = np.unique(keys[both] & short, return_counts=True)
         return found.view(np.int64), n
 
     together = Marks.of(settled(_counted(texts, "h", "long", pairs).where(F.col("n") >= least).select("h")), "h")
     edges = _counted(texts, "edge", "string", lambda chunk: chunk.edges(known, together))
     # The flow through a phrase: all edges that begin with it, whether they lead on or end there.
+    # Nothing leads on from the longest phrases, so the rare ones among them count for their beginnings alone.
     inner = F.split("edge", " ")
-    ahead = F.transform(F.sequence(F.lit(2), F.size(inner)), lambda k: F.struct(F.array_join(F.slice(inner, 1, k), " ").alias("phrase"), k.alias("size")))
+    most = F.when(F.col("n") < least, F.least(F.size(inner), F.lit(LONGEST - 1))).otherwise(F.size(inner))
+    ahead = F.transform(F.sequence(F.lit(2), most), lambda k: F.struct(F.array_join(F.slice(inner, 1, k), " ").alias("phrase"), k.alias("size")))
     flow = edges.select("lang", "n", F.explode(ahead).alias("p")).groupBy("lang", "p.phrase", "p.size").agg(F.sum("n").alias("n"))
     longer = flow.where(F.col("n") >= least)
     counts = frequent.select("lang", "phrase", F.lit(1).alias("size"), "n").unionByName(longer)
