@@ -33,6 +33,7 @@ JOBS = [
     (trades, "filter_symbol_id"), (trades, "cross_venue_price_check"), (feed, "hourly_trade_bars"),
     (readings, "sensor_even_series"), (streams, "stream_latest_trades"), (streams, "stream_commit_log"),
     (streams, "stream_ingest_readings"), (streams, "stream_sensor_faults"),
+    (feed, "prices_as_known"), (readings, "repair_sensor_faults"), (trades, "symbol_correlations"),
 ]
 
 
@@ -46,7 +47,8 @@ ODD = ["load_trades", "quarantine_trades", "flagship_query", "designated_order",
        "symbol_dictionary", "batch_request_counts", "parse_period_bounds", "ingest_trade_batches",
        "ingest_batch_profile", "replayed_rows", "load_readings", "sensor_fault_report", "validate_table_specs",
        "readings_arrival_commits", "render_trade_rows", "filter_symbol_id", "cross_venue_price_check",
-       "hourly_trade_bars", "sensor_even_series", "stream_latest_trades", "stream_commit_log"]
+       "hourly_trade_bars", "sensor_even_series", "stream_latest_trades", "stream_commit_log",
+       "prices_as_known", "repair_sensor_faults", "symbol_correlations"]
 
 
 @pytest.mark.parametrize("module,name", [j for j in JOBS if j[1] in ODD], ids=[n for _, n in JOBS if n in ODD])

@@ -1,4 +1,4 @@
-"""Series operators: even time slots without gaps, and the latest earlier row of another group."""
+"""Series operators: even time slots, earlier rows of other groups, values as once known, conflicts settled."""
 
 from __future__ import annotations
 
@@ -67,3 +67,56 @@ def _before_run(rows: DataFrame, window, place: str, seq: str, value: str) -> Da
     turned = turned.withColumn("_turn", F.when(F.col(f"_previous.{place}") != F.col(place), F.col("_previous")))
     running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return turned.withColumn("_ref", F.last("_turn", ignorenulls=True).over(running)).drop("_previous", "_turn")
+
+
+def values_as_known(rows: DataFrame, key: str, ts: str, seq: str, value: str, arrived: str) -> DataFrame:
+    """(key, as_of, seq, ts, value): each key's latest value as it was known at every UTC midnight.
+
+    A row is known from ``arrived`` on, whatever its ``ts``; of the known rows
+    the greatest (ts, seq) is shown.  A key's midnights run from the first at
+    which one of its rows is known to the last before anything else arrived.
+    Rows are reduced to the best one per key and day of arrival before the
+    window, so what one key brings there grows with time, not with its rows.
+    """
+    midnight = F.unix_date(F.to_date(F.timestamp_micros(F.unix_micros(arrived) - 1))) + 1
+    news = rows.groupBy(key, midnight.alias("_day")).agg(F.max(F.struct(ts, seq, value)).alias("_row"))
+    last = rows.agg(F.max(F.unix_date(F.to_date(arrived)))).scalar()
+    in_key = Window.partitionBy(key).orderBy("_day")
+    shown = news.withColumns({"_best": F.max("_row").over(in_key), "_next": F.lead("_day").over(in_key)})
+    shown = shown.withColumn("_until", F.coalesce(F.col("_next") - 1, last)).where("_day <= _until")
+    return shown.withColumn("_at", F.explode(F.sequence("_day", "_until"))).select(
+        key, F.date_from_unix_date("_at").cast("timestamp").alias("as_of"), *(f"_best.{c}" for c in (seq, ts, value))
+    )
+
+
+def settle_conflicts(rows: DataFrame, key: str, ts: str, value: str) -> DataFrame:
+    """(key, ts, value, n_values): one value per instant where a key may have reported several.
+
+    An instant with one distinct value is sound.  Elsewhere the value nearest to
+    the latest earlier sound one stays, or to the first sound one where none is
+    earlier; of equally near values the lower.  A key without any sound instant
+    keeps its least values.  Null, NaN and infinite values don't count.
+
+    Sound values reach later hours through a summary of one row per key and
+    hour, so one busy key spreads over as many tasks as it has hours.  Only
+    disputed instants look at their values again.
+    """
+    finite = rows.where(F.col(value).isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))).select(key, ts, value)
+    instants = finite.groupBy(key, F.date_trunc("hour", ts).alias("_hour"), ts).agg(
+        F.count_distinct(value).alias("n_values"), F.min(value).alias("_least")
+    ).withColumn("_sound", F.when(F.col("n_values") == 1, F.col("_least")))
+    when_sound = F.when(F.col("n_values") == 1, F.col(ts))
+    hours = instants.groupBy(key, "_hour").agg(F.min_by("_sound", when_sound).alias("_first"), F.max_by("_sound", when_sound).alias("_last"))
+    in_key = Window.partitionBy(key).orderBy("_hour")
+    earlier = in_key.rowsBetween(Window.unboundedPreceding, -1)
+    ever = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hours = hours.select(
+        key, "_hour", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"), F.first("_first", ignorenulls=True).over(ever).alias("_opening")
+    )
+    inside = Window.partitionBy(key, "_hour").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    guided = instants.withColumn("_inside", F.last("_sound", ignorenulls=True).over(inside)).join(hours, [key, "_hour"])
+    sound = guided.where("n_values = 1").select(key, ts, F.col("_least").alias(value), "n_values")
+    disputed = guided.where("n_values > 1").select(key, ts, "n_values", F.coalesce("_inside", "_carried", "_opening").alias("_guide"))
+    nearest = F.struct(F.abs(F.col(value) - F.col("_guide")), value)
+    settled = finite.join(disputed, [key, ts]).groupBy(key, ts).agg(F.min_by(value, nearest).alias(value), F.first("n_values").alias("n_values"))
+    return sound.unionByName(settled)

@@ -17,10 +17,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import dictionary, gaps, ingest, inventory, retention, rollup
+from tidemark.operators import dictionary, gaps, ingest, inventory, retention, rollup, series
 from tidemark.operators.positions import with_position
 from tidemark.operators.table import BATCH_COL, TimeSeriesTable, create_table
 from tidemark.plans.catalog import SPREAD_COMMITS, TRADES_CUTOFF, TRADES_SPEC, copy_of, stored_trades, table_folder, writer_lock
+from tidemark.plans.trades import symbol_name
 from tidemark.session import configure
 from tidemark.sources.raw import TRADE_COLUMNS, read_raw
 
@@ -332,3 +333,19 @@ def feed_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of trade numbers that neither history nor feed delivered, to be requested again."""
     history = read_raw(spark, data_dir, "trades").select("seq")
     return gaps.missing_ranges(history.unionByName(feed_rows(spark, data_dir).select("seq")), "seq", "first_seq", "last_seq")
+
+
+PRICES_AS_KNOWN_SQL = (
+    f"WITH {STORED_AND_FEED}, c AS (SELECT seq, upper(trim(symbol)) AS symbol, ts, price, recv_ts FROM final "
+    "WHERE symbol IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)), "
+    "d AS (SELECT unnest(generate_series(date_trunc('day', min(recv_ts)), date_trunc('day', max(recv_ts)), INTERVAL 1 DAY)) AS as_of FROM c) "
+    "SELECT symbol, as_of, arg_max(seq, (ts, seq)) AS seq, max(ts) AS ts, arg_max(price, (ts, seq)) AS price "
+    "FROM d JOIN c ON recv_ts <= as_of GROUP BY symbol, as_of"
+)
+
+
+def prices_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's latest price at every midnight, late trades counting only from their arrival."""
+    rows = ingested_trades(spark, data_dir).read().select("seq", symbol_name().alias("symbol"), "ts", "price", "recv_ts")
+    counted = rows.where(F.col("symbol").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
+    return series.values_as_known(counted, "symbol", "ts", "seq", "price", "recv_ts")

@@ -222,3 +222,20 @@ SENSOR_CHART_POINTS_SQL = (
 def sensor_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most 400 readings per sensor that draw the curve of them all, with every part's exact extremes."""
     return curves.curve_points(named_readings(spark, data_dir), "sensor", "ts", "reading", "msg_id")
+
+
+REPAIR_SENSOR_FAULTS_SQL = (
+    f"WITH r AS (SELECT DISTINCT lower(trim(sensor)) AS sensor, ts, reading FROM ({LOAD_READINGS_SQL}) WHERE isfinite(reading)), "
+    "i AS (SELECT sensor, ts, count(*) AS n_values, min(reading) AS least FROM r GROUP BY sensor, ts), "
+    "s AS (SELECT sensor, ts, least AS sound FROM i WHERE n_values = 1), "
+    "f AS (SELECT sensor, arg_min(sound, ts) AS opening FROM s GROUP BY sensor), "
+    "g AS (SELECT i.sensor, i.ts, i.n_values, coalesce(s.sound, f.opening) AS guide "
+    "FROM i ASOF LEFT JOIN s ON i.sensor = s.sensor AND i.ts > s.ts LEFT JOIN f ON i.sensor = f.sensor) "
+    "SELECT sensor, ts, reading, n_values FROM r JOIN g USING (sensor, ts) "
+    "QUALIFY row_number() OVER (PARTITION BY sensor, ts ORDER BY abs(reading - guide), reading) = 1"
+)
+
+
+def repair_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One believable reading per sensor and instant: where several were reported, the one nearest to the last sound reading."""
+    return series.settle_conflicts(named_readings(spark, data_dir), "sensor", "ts", "reading")

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.buckets import bucket_key
 from tidemark.functions.periods import period_end, period_start
 from tidemark.functions.render import trade_line
-from tidemark.operators import dictionary, filters, inventory, order, requests, retention, series, sketches
+from tidemark.operators import correlation, dictionary, filters, inventory, order, requests, retention, series, sketches
 from tidemark.operators.table import create_table
 from tidemark.plans.catalog import ENCODED_TRADES_SPEC, TRADES_CUTOFF, TRADES_SPEC, copy_of, stored_rows, stored_trades
 from tidemark.session import configure, work_root
@@ -358,6 +358,32 @@ def cross_venue_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def symbol_name(name: str = "symbol") -> Column:
+    """A symbol in upper case without outer white space; venues spell it in several ways."""
+    return F.upper(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+
+
+SYMBOL_CORRELATIONS_SQL = (
+    f"WITH {STORED}, c AS (SELECT upper(trim(symbol)) AS symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, "
+    "arg_max(price, (ts, seq)) AS price FROM stored WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0 GROUP BY 1, 2), "
+    "d AS (SELECT symbol, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM c), INTERVAL 1 DAY)) AS DATE) AS day FROM c GROUP BY symbol), "
+    "f AS (SELECT d.symbol, d.day, c.price FROM d ASOF JOIN c ON d.symbol = c.symbol AND d.day >= c.day), "
+    "r AS (SELECT symbol, day, price / lag(price) OVER (PARTITION BY symbol ORDER BY day) - 1 AS r FROM f), "
+    "p AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(a.r + b.r) AS n_days, "
+    "min(a.r) FILTER (WHERE b.r IS NOT NULL) < max(a.r) FILTER (WHERE b.r IS NOT NULL) AND "
+    "min(b.r) FILTER (WHERE a.r IS NOT NULL) < max(b.r) FILTER (WHERE a.r IS NOT NULL) AS varied, corr(a.r, b.r) AS correlation "
+    "FROM r AS a JOIN r AS b ON a.day = b.day AND a.symbol < b.symbol GROUP BY 1, 2) "
+    "SELECT symbol_a, symbol_b, n_days, CASE WHEN varied THEN correlation END AS correlation FROM p"
+)
+
+
+def symbol_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the daily returns of every two symbols move together."""
+    rows = stored_trades(spark, data_dir).read().select("seq", symbol_name().alias("symbol"), "ts", "price")
+    counted = rows.where(F.col("symbol").isNotNull() & (F.col("price") > 0) & (F.col("price") < float("inf")))
+    return correlation.return_correlations(counted, "symbol", "ts", "seq", "price")
+
+
 # ---------------------------------------------------------------- sketches
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival lag (recv_ts - ts, ms) percentiles per venue, each within 1% of the exact value."""
