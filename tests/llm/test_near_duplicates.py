@@ -1,11 +1,13 @@
 """Embedding and SimHash near-duplicates against brute force."""
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tidemark.llm import embedding_dups, simhash
-from tidemark.llm.common import forest
+from tidemark.llm.common import forest, with_facts
 from tidemark.llm.components import components
 
 
@@ -105,3 +107,27 @@ def test_embedding_links_match_brute_force(spark):
     for vec_id, _, _ in odd:
         assert (got[vec_id].n_links, got[vec_id].component_id, got[vec_id].kept) == (0, vec_id, True)
     assert embedding_dups.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_pairs_at_the_threshold_meet_in_tables_of_any_size():
+    rng = np.random.default_rng(8)
+    a = rng.standard_normal((500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    side = rng.standard_normal((500, 64))
+    side -= (side * a).sum(axis=1, keepdims=True) * a
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    b = 0.98 * a + (1 - 0.98**2) ** 0.5 * side
+    assert embedding_dups.table_sizes(0, 0.98) == embedding_dups.table_sizes(60_000, 0.98) == (16, 10)
+    for n in (60_000, 1 << 22, 1 << 30):
+        tables, bits = embedding_dups.table_sizes(n, 0.98)
+        assert n / 2**bits <= 64
+        frame = pd.DataFrame({"vector": list(np.concatenate([a, b]))})
+        codes = np.stack(next(embedding_dups._signatures(tables, bits, 3)([frame]))["codes"].to_numpy())
+        assert (codes[:500] == codes[500:]).any(axis=1).mean() >= 0.99
+
+
+def test_facts_join_alike_with_and_without_broadcast(spark):
+    rows = spark.createDataFrame([(i, "hot" if i % 2 else str(i)) for i in range(60)] + [(99, None)], "id long, name string")
+    facts = rows.groupBy("name").agg(F.max("id").alias("last"))
+    wide, narrow = (sorted(map(str, with_facts(rows, facts, "name", most=n).collect())) for n in (0, 100))
+    assert wide == narrow and len(wide) == 61

@@ -30,6 +30,17 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def with_facts(rows: DataFrame, facts: DataFrame, key: str, how: str = "left", most: int = 1 << 18) -> DataFrame:
+    """``rows`` joined with ``facts``, which hold one small row per ``key``.
+
+    Up to ``most`` facts are broadcast and the rows stay where they lie.  More
+    are joined by a shuffle; as the facts are written beforehand, Spark can
+    split a key there that holds a large share of the rows.
+    """
+    facts = settled(facts)
+    return rows.join(F.broadcast(facts) if facts.count() <= most else facts, key, how)
+
+
 def per_text(df: DataFrame, text: str, new: str, start: Callable[[], Callable[[str], tuple]], rows: int = 256) -> DataFrame:
     """``df`` with the text column replaced by the columns ``new`` (DDL), which Python computes from it.
 

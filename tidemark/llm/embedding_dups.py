@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -82,11 +83,22 @@ def _verify(threshold: float):
     return compare
 
 
+def table_sizes(n: int, threshold: float, misses: float = 1e-5, bucket: int = 64) -> tuple[int, int]:
+    """(tables, bits) for ``n`` vectors: buckets of about ``bucket`` unlike vectors, and a stated share of missed pairs.
+
+    Two vectors at an angle share one sign with probability 1 - angle / pi, so
+    longer codes need more tables to miss no more than ``misses`` of the pairs
+    at the threshold.
+    """
+    bits = min(30, max(10, math.ceil(math.log2(max(n, 1) / bucket))))
+    meet = (1 - math.acos(threshold) / math.pi) ** bits
+    return (math.ceil(math.log(misses) / math.log1p(-meet)) if meet < 1 else 1), bits
+
+
 def near_duplicates(
     vectors: DataFrame,
     threshold: float = 0.98,
-    n_tables: int = 16,
-    bits: int = 10,
+    misses: float = 1e-5,
     tile_rows: int = 1024,
     seed: int = 11,
 ) -> DataFrame:
@@ -99,8 +111,9 @@ def near_duplicates(
     are their own component.  Repeated rows link with each other.  An empty
     table gives no rows.
 
-    Two vectors at cosine 0.98 share a 10-bit bucket with probability 0.52,
-    so 16 tables miss about one such pair in 100,000.
+    The number of tables and their bits follow the number of different vectors,
+    so that each is compared with about as many others in a table of any size.
+    About one pair in 100,000 at the threshold is missed, fewer above it.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     usable = (
@@ -113,6 +126,7 @@ def near_duplicates(
         rows.where("vector is not null").groupBy("label", "vector")
         .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
     )
+    n_tables, bits = table_sizes(classes.count(), threshold, misses)
     # Vectors travel as stored, once per table; the tasks compute in double precision.
     stored = classes.schema["vector"].dataType.simpleString()
     schema = f"label long, vector {stored}, rep long, copies long, width int, codes array<int>"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import SPACE, settled
+from tidemark.llm.common import SPACE, settled, with_facts
 
 # Slots of the filter: at most 2^26 / 64 words of 64 bits, 16 MB, are ever broadcast.
 SLOTS = 1 << 26
@@ -66,7 +66,7 @@ def duplicates(docs: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.max(F.struct("points", -F.col("doc_id"), -F.col("row"))).alias("best")
     )
     best = best.select("text_sha256", "group_size", (-F.col("best.col2")).alias("keep_id"), (-F.col("best.col3")).alias("keep_row"))
-    grouped = some.join(best, "text_sha256").select(
+    grouped = with_facts(some, best, "text_sha256", "inner").select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"
     )
     return alone.unionByName(grouped)

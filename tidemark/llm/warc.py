@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import by_name, by_number, settled
+from tidemark.llm.common import by_name, by_number, settled, with_facts
 from tidemark.session import shared_root
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -148,7 +148,7 @@ def write(pages: DataFrame, folder: str, revisit_bytes: int = 1000, date: str =
         {"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("long")}
     )
     again = rows.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
-    marked = rows.join(again.where("n > 1").drop("n"), "digest", "left")
+    marked = with_facts(rows, again.where("n > 1").drop("n"), "digest")
     revisits = F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored"))
     return settled(by_name(marked.withColumn("refers_to", revisits).drop("stored"), "page_id", "refers_to").mapInPandas(_write(folder, date), "path string, records long"))
 
