@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import math
 import os
 import zlib
 
@@ -142,6 +143,17 @@ def test_token_counts_match_each_word_alone(spark, tokenizers_dir):
     assert got == {1: (3, 2 * counts["▁the"] + counts["▁there"]), 2: (0, 0), 3: (0, 0), None: (1, counts["▁x"])}
 
 
+def test_fitted_pieces_explain_unseen_text_better(spark, test_data_dir, tokenizers_dir):
+    docs = spark.read.parquet(f"{test_data_dir}/sf0.001/documents.parquet")
+    zipf = token_counts.vocabulary(tokenizers_dir)
+    fitted = token_counts.fitted(docs.where("doc_id % 2 = 0"), zipf)
+    assert fitted.keys() == zipf.keys() and sum(map(math.exp, fitted.values())) == pytest.approx(1)
+    unseen = [token_counts.START + w for r in docs.where("doc_id % 2 = 1 and text is not null").collect() for w in r.text.split()]
+    before, after = (sum(best[-1] for _, best, _, _ in token_counts.segment(unseen, scores)) for scores in (zipf, fitted))
+    assert after > 0.9 * before  # log-likelihoods are negative
+    assert token_counts.fitted(docs.limit(0), zipf) == pytest.approx(zipf)
+
+
 PAGE = """<html><head><title>No</title><script>var t="</p>";</script></head><body><nav><ul><li><a href="/x">Menu</a></li></ul></nav>
 <div class="ad">Buy <div>now</div></div><article><header><h1>Head &amp; line</h1></header><p><b>One
  two<br><p>Thr<i>ee</i></p><aside>Side</aside><div class="comments"><p>Me too</p></div><p>End &lt;here&gt;</p></article><footer>&copy; us</footer>"""
