@@ -113,7 +113,7 @@ def _count(scores: dict[str, float], batch_chars: int):
         def tokens(ids: list, texts: list[Counter]) -> pd.DataFrame:
             counts = count_words({w for text in texts for w in text}, scores)
             return pd.DataFrame(
-                {"doc_id": ids, "n_words": [t.total() for t in texts], "n_tokens": [sum(counts[w] * n for w, n in t.items()) for t in texts]}
+                {"doc_id": pd.Series(ids, dtype=object), "n_words": [t.total() for t in texts], "n_tokens": [sum(counts[w] * n for w, n in t.items()) for t in texts]}
             )
 
         ids, texts, size = [], [], 0
