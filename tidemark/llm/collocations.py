@@ -6,10 +6,10 @@ phrase are the weights of the edges that lead on from it, plus those of the
 edges that end with it.  A phrase whose whole flow runs on into one longer
 phrase is an inner node of an unbranched path and is merged into it.
 
-A phrase can't be more frequent than any two neighbouring words in it.  So
-words, and then pairs, that are too rare are marked first and edges stop there.
-The marks are hashed bits: a collision lets a rare pair through, to be counted
-like any other, and never hides a frequent one.
+A phrase can't be more frequent than any shorter one in it.  So frequent words,
+then pairs and triples of frequent ones, are marked first, and edges stop at the
+first rare one.  The marks are hashed bits: a collision lets a rare phrase
+through, to be counted like any other, and never hides a frequent one.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import settled
 
 LONGEST = 5
+# Phrases of up to so many words are marked before edges are counted.
+MARKED = 3
 # All signs that end a piece become a full stop, tabs become blanks.
 ENDS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
-# Marks are at most 2^27 bits (16 MB); beyond some 50 million frequent pairs they sort out less.
+# Marks are at most 2^27 bits (16 MB); beyond some 50 million frequent phrases they sort out less.
 MOST_BITS = 27
 # Parts of a language that are ranked on their own first.
 SHARES = 256
@@ -57,24 +59,30 @@ class Chunk:
         kept = [i for i, w in enumerate(self.words) if w != b"."]
         return [self.words[i] for i in kept], n[kept]
 
-    def pairs(self, words: Marks) -> tuple[np.ndarray, np.ndarray]:
-        """(hash, whether both words are frequent) of every two neighbours."""
-        frequent = words.has(self.hashes)
-        frequent &= np.array([w != b"." for w in self.words], bool)
-        frequent = frequent[self.at]
-        return _mixed(self.hashes_at[:-1], self.hashes_at[1:]), frequent[:-1] & frequent[1:]
-
-    def edges(self, words: Marks, pairs: Marks) -> tuple[list[bytes], np.ndarray]:
-        """Distinct phrases from every place on, up to LONGEST words or the next rare pair, and their occurrences."""
-        keys, linked = self.pairs(words)
-        linked[linked] = pairs.has(keys[linked])
-        linked = np.append(linked, np.zeros(LONGEST, bool))
-        starts = np.flatnonzero(linked)
+    def runs(self, marks: list[Marks]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Of every phrase one word longer than the last marks: its hash, and whether both phrases in it are frequent.
+
+        Also tells for each size before whether the phrase at a place is frequent.
+        """
+        keys, whole = self.hashes_at, np.array([w != b"." for w in self.words], bool)[self.at]
+        frequent = []
+        for size, known in enumerate(marks, 1):
+            whole[whole] = known.has(keys[whole])
+            frequent.append(whole)
+            keys, whole = _mixed(keys[:-1], self.hashes_at[size:]), whole[:-1] & whole[1:]
+        return keys, whole, frequent
+
+    def edges(self, marks: list[Marks]) -> tuple[list[bytes], np.ndarray]:
+        """Distinct phrases from every place on, up to LONGEST words or the next rare phrase, and their occurrences."""
+        frequent = [np.append(x, np.zeros(LONGEST, bool)) for x in self.runs(marks)[2]]
+        starts = np.flatnonzero(frequent[1])
         rows = np.full((len(starts), LONGEST), -1, np.int32)
         rows[:, 0] = self.at[starts]
         going = np.ones(len(starts), bool)
         for k in range(1, LONGEST):
-            going &= linked[starts + k - 1]
+            # The longest marked phrase that ends with the next word decides whether the edge leads on to it.
+            size = min(k + 1, len(marks))
+            going &= frequent[size - 1][starts + k + 1 - size]
             rows[going, k] = self.at[starts[going] + k]
         phrases, n = np.unique(rows.view([("", np.int32)] * LONGEST).ravel(), return_counts=True)
         return [b" ".join([self.words[i] for i in p if i >= 0]) for p in phrases.tolist()], n
@@ -147,19 +155,20 @@ def phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
     words = settled(_counted(texts, "phrase", "string", Chunk.counts))
     frequent = words.where(F.col("n") >= least)
-    # Pairs are counted by short hashes, with at least eight of them for each word of the corpus: a shared
-    # one only adds to a pair's count, and few pairs share one.
+    # Phrases are marked by short hashes, with at least eight of them for each word of the corpus: a shared
+    # one only adds to a phrase's count, and few share one.
     total = words.agg(F.sum("n")).first()[0] or 0
     short = np.uint64((1 << min(62, max(30, total.bit_length() + 3))) - 1)
-    known = Marks.of(frequent.select(F.xxhash64("lang", "phrase").alias("h")), "h")
+    marks = [Marks.of(frequent.select(F.xxhash64("lang", "phrase").alias("h")), "h")]
 
-    def pairs(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-        keys, both = chunk.pairs(known)
-        found, n = np.unique(keys[both] & short, return_counts=True)
+    def longer_by_one(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        keys, whole, _ = chunk.runs(marks)
+        found, n = np.unique(keys[whole] & short, return_counts=True)
         return found.view(np.int64), n
 
-    together = Marks.of(settled(_counted(texts, "h", "long", pairs).where(F.col("n") >= least).select("h")), "h")
-    edges = _counted(texts, "edge", "string", lambda chunk: chunk.edges(known, together))
+    while len(marks) < MARKED:
+        marks.append(Marks.of(settled(_counted(texts, "h", "long", longer_by_one).where(F.col("n") >= least).select("h")), "h"))
+    edges = _counted(texts, "edge", "string", lambda chunk: chunk.edges(marks))
     # The flow through a phrase: all edges that begin with it, whether they lead on or end there.
     # Nothing leads on from the longest phrases, so the rare ones among them count for their beginnings alone.
     inner = F.split("edge", " ")
