@@ -34,7 +34,9 @@ MOST_BITS = 27
 # Parts of a language that are ranked on their own first.
 SHARES = 256
 # Bytes of text that a task counts at a time.
-CHUNK = 1 << 23
+CHUNK = 1 << 22
+# Bytes of counts that a task adds up before it hands them on.
+HELD = 1 << 25
 
 
 def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -126,6 +128,23 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
     yield from (Chunk(*x) for x in texts.items())
 
 
+def _summed(counts: Iterable[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Counts (``names``, n) of successive chunks, equal keys added up as far as HELD bytes reach."""
+
+    def total() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).group_by(names, use_threads=False).aggregate([("n", "sum")])
+        return table.select([*names, "n_sum"]).rename_columns([*names, "n"]).to_batches()
+
+    held: list[pa.RecordBatch] = []
+    for batch in counts:
+        held.append(batch)
+        if sum(x.nbytes for x in held) >= HELD:
+            yield from total()
+            held = []
+    if held:
+        yield from total()
+
+
 def _counted(docs: DataFrame, key: str, kind: str, count: Callable[[Chunk], tuple]) -> DataFrame:
     """Sum of the counts that ``count`` finds in every chunk of text, by language and ``key``.
 
@@ -134,7 +153,7 @@ def _counted(docs: DataFrame, key: str, kind: str, count: Callable[[Chunk], tupl
     hashed = kind == "long"
     names = [key] if hashed else ["lang", key]
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             keys, n = count(chunk)
             if hashed:
@@ -143,6 +162,9 @@ def _counted(docs: DataFrame, key: str, kind: str, count: Callable[[Chunk], tupl
                 columns = [pa.array([chunk.lang] * len(keys), pa.string()), pa.array(keys, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n, pa.int64())], [*names, "n"])
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _summed(counts(batches), names)
+
     fields = f"{key} long, n long" if hashed else f"lang string, {key} string, n long"
     return docs.mapInArrow(run, fields).groupBy(*names).agg(F.sum("n").alias("n"))
 
