@@ -58,6 +58,17 @@ def test_create_reads_back_one_row_per_seq(spark):
     assert [(r.seq, r.reason) for r in q] == [(1000, "null ts")]
 
 
+def test_load_shuffles_rows_once_and_drops_copies(spark):
+    table = create_table(spark, fresh(spark), sample(spark), SPEC)
+    rows = table.prepare(sample(spark).where("ts IS NOT NULL").withColumn("_batch", F.lit(None).cast("long")))
+    arranged = table.arrange(rows, n_rows=402, drop_copies=True)
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        arranged.explain()
+    assert shown.getvalue().count("Exchange") == 1
+    assert sorted(r.seq for r in arranged.select("seq").collect()) == [*range(1, 400), 1001]
+
+
 def test_create_modes(spark):
     path = fresh(spark)
     df = sample(spark)

@@ -419,33 +419,35 @@ class TimeSeriesTable:
         need = max(need, -(-n_folders // FOLDERS_PER_TASK))
         return min(cap, need) if n_rows < ROWS_PER_TASK * cap else max(cap, need)
 
-    def write_folder(
-        self,
-        rows: DataFrame,
-        dir_id: int,
-        n_rows: int,
-        n_folders: int | None = None,
-    ) -> None:
-        """Write prepared rows to a new commit folder.
+    def arrange(self, rows: DataFrame, n_rows: int, n_folders: int | None = None, drop_copies: bool = False) -> DataFrame:
+        """Prepared rows in storage order, split into tasks.
 
         Range partitioning on (partition, hash folder, time, sequence) keeps
         every task's files ordered and splits a hot partition or symbol over
-        many tasks instead of one.
+        many tasks instead of one.  Rows equal in all of these land in one task,
+        so ``drop_copies`` keeps one of each without another shuffle.
         """
         order = self.partition_columns + self.spec.order_columns
         cols = self.columns + [BATCH_COL] + self.partition_columns
-        out = f"{self.data_path}/_v={dir_id}"
         # An explicit task count: adaptive coalescing would otherwise fold a
         # small input of many folders into one task that writes them serially.
-        width = self.write_width(n_rows, n_folders)
-        (
-            rows.select(*cols)
-            .repartitionByRange(width, *order)
-            .sortWithinPartitions(*order)
-            .write.mode("errorifexists")
-            .partitionBy(*self.partition_columns)
-            .parquet(out)
-        )
+        spread = rows.select(*cols).repartitionByRange(self.write_width(n_rows, n_folders), *order)
+        if drop_copies:
+            spread = spread.dropDuplicates(order)
+        return spread.sortWithinPartitions(*order)
+
+    def write_folder(
+        self,
+        rows: DataFrame,
+        dir_id: int,
+        n_rows: int,
+        n_folders: int | None = None,
+        drop_copies: bool = False,
+    ) -> None:
+        """Write prepared rows, arranged in storage order, to a new commit folder."""
+        out = f"{self.data_path}/_v={dir_id}"
+        arranged = self.arrange(rows, n_rows, n_folders, drop_copies)
+        arranged.write.mode("errorifexists").partitionBy(*self.partition_columns).parquet(out)
         fs.mark_made(out)
 
     def write_quarantine(self, rows: DataFrame, dir_id: int, reason: str, count: bool = True) -> int:
@@ -494,12 +496,8 @@ def create_table(
     ts = F.col(spec.ts_column)
     batch = F.lit(None).cast("long").alias(BATCH_COL)
     rows = table.prepare(user.where(ts.isNotNull()).select("*", batch))
-    if spec.seq_column:
-        # Pre-aggregated on the map side, so a hot group of copies never
-        # lands whole in one task.
-        rows = rows.dropDuplicates(table.partition_columns + spec.order_columns)
     dir_id = new_dir_id()
-    table.write_folder(rows, dir_id, n_rows=user.count())
+    table.write_folder(rows, dir_id, n_rows=user.count(), drop_copies=bool(spec.seq_column))
     # Statistics per folder come from the files just written, timestamps alone.
     stored = spark.read.schema(table._stored_schema(with_version=False)).parquet(f"{table.data_path}/_v={dir_id}")
     sym = F.col("_sym") if table.indexed else F.lit(None).cast("int")
