@@ -1,6 +1,8 @@
 """Feed ingest laws, checked against a brute-force replay of the batches in Python."""
 
+import contextlib
 import glob
+import io
 import itertools
 import random
 import uuid
@@ -88,6 +90,17 @@ def test_ingest_matches_sequential_replay(spark):
     assert profile[30][0] == "merge" and profile[10][0] == "append"
 
 
+def test_feed_rows_are_shuffled_once_to_find_copies_and_first_batches(spark):
+    table = fresh_table(spark)
+    feed = spark.createDataFrame(feed_rows(), FEED_SCHEMA)
+    firsts = ingest._first_rows(table, ingest._by_number(table, feed, "batch_id").where("ts IS NOT NULL"), "batch_id")
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        firsts.explain()
+    assert shown.getvalue().count("Exchange") == 1
+    assert {r.seq: r._first for r in firsts.collect()}[300] == 30
+
+
 def test_replay_and_restart_change_nothing(spark):
     table = fresh_table(spark)
     feed = spark.createDataFrame(feed_rows(), FEED_SCHEMA)

@@ -158,26 +158,31 @@ def ingest_group(
     a batch may arrive in several parts.  ``stream`` and ``epoch`` name the
     micro-batch in the log.  The commit point is the log file written last.
     """
-    spec = table.spec
-    key = spec.seq_column
-    if not key:
+    if not table.spec.seq_column:
         raise ValueError("ingest needs a table with a sequence column")
-    cols = table.columns
     state = table.state()
-    # Identical deliveries collapse map-side.  The group is kept in memory
-    # for the steps below; a lost executor recomputes it from the feed.
-    prepared = table.prepare(rows.select(F.col(batch_col).cast("long").alias(batch_col), *cols))
-    prepared = prepared.dropDuplicates([batch_col, key]).persist()
+    # The group is kept in memory for the steps below; a lost executor
+    # recomputes it from the feed.
+    prepared = _by_number(table, rows, batch_col).persist()
     try:
         return _apply(table, state, prepared, batch_col, (stream, epoch))
     finally:
         prepared.unpersist()
 
 
+def _by_number(table: TimeSeriesTable, rows: DataFrame, batch_col: str) -> DataFrame:
+    """The rows once per batch, shuffled by sequence number.
+
+    Identical deliveries, first batches and replays are then all found inside a task.
+    """
+    key = table.spec.seq_column
+    prepared = table.prepare(rows.select(F.col(batch_col).cast("long").alias(batch_col), *table.columns))
+    return prepared.repartition(key).dropDuplicates([batch_col, key])
+
+
 def _apply(table, state, prepared, batch_col, epoch) -> list[BatchStats]:
     spec = table.spec
     ts, key = spec.ts_column, spec.seq_column
-    cols = table.columns
     shape = prepared.groupBy(batch_col).agg(F.min(key), F.max(key)).collect()
     ids = sorted(r[0] for r in shape)
     if not ids:
@@ -192,15 +197,7 @@ def _apply(table, state, prepared, batch_col, epoch) -> list[BatchStats]:
     table_max = max(folder_max.values()) if folder_max else None
 
     valid = prepared.where(F.col(ts).isNotNull())
-    payload = [c for c in cols if c != key] + ["_bucket"] + (["_sym"] if table.indexed else [])
-    firsts = (
-        valid.groupBy(key)
-        .agg(
-            F.min(batch_col).alias("_first"),
-            F.min_by(F.struct(*payload), F.col(batch_col)).alias("_row"),
-        )
-        .select(key, "_first", "_row.*")
-    )
+    firsts = _first_rows(table, valid, batch_col)
     # The table's side keeps only numbers that the commit holds, so what is
     # joined back is never larger than the commit.
     held = (
@@ -219,6 +216,16 @@ def _apply(table, state, prepared, batch_col, epoch) -> list[BatchStats]:
         flagged.unpersist()
 
 
+def _first_rows(table: TimeSeriesTable, valid: DataFrame, batch_col: str) -> DataFrame:
+    """Each sequence number's row from the lowest batch that carries it, which ``_first`` names."""
+    key = table.spec.seq_column
+    payload = [c for c in table.columns if c != key] + ["_bucket"] + (["_sym"] if table.indexed else [])
+    grouped = valid.groupBy(key).agg(
+        F.min(batch_col).alias("_first"), F.min_by(F.struct(*payload), F.col(batch_col)).alias("_row")
+    )
+    return grouped.select(key, "_first", "_row.*")
+
+
 def _commit(table, state, prepared, flagged, batch_col, epoch, ids, parts, live, folder_max, table_max):
     spec = table.spec
     ts, key = spec.ts_column, spec.seq_column
