@@ -125,6 +125,31 @@ def test_any_grouping_gives_the_same_table(spark):
         assert log == profile
 
 
+def test_several_commits_rewrite_a_folder_once(spark):
+    """Late rows made up for the test: every batch has one for the same folder."""
+    table = fresh_table(spark)
+    feed = [(b,) + row(1000 + b, at(10 * b + 1)) for b in range(1, 6)]
+    ingest.ingest(table, spark.createDataFrame(feed, FEED_SCHEMA), rows_per_commit=1)
+    january = [p for p in table.parts(live_only=False) if p.bucket == 2026010100]
+    assert [p.op for p in january] == ["base"] + ["delta"] * 5 + ["base"]
+    assert [p.n_rows for p in table.parts() if p.bucket == 2026010100] == [january[0].n_rows + 5]
+    assert table_rows(table) == norm(brute(base_rows(), feed)[0])
+
+
+def test_late_files_of_a_stopped_ingest_are_put_in_order_by_the_next(spark):
+    table = fresh_table(spark)
+    feed = [(b,) + row(1000 + b, at(10 * b + 1)) for b in range(1, 6)]
+    frame = spark.createDataFrame(feed, FEED_SCHEMA)
+    for b in range(1, 6):
+        ingest.ingest_group(table, frame.where(F.col("batch_id") == b), late_files=2)
+    # Two late files are gathered, the third commit rewrites the folder, and two more are gathered.
+    assert [p.op for p in table.parts() if p.bucket == 2026010100] == ["base", "delta", "delta"]
+    assert table_rows(table) == norm(brute(base_rows(), feed)[0])
+    ingest.ingest(table, frame)
+    assert [p.op for p in table.parts() if p.bucket == 2026010100] == ["base"]
+    assert table_rows(table) == norm(brute(base_rows(), feed)[0])
+
+
 def test_untouched_partitions_keep_their_files(spark):
     table = fresh_table(spark)
     jan = sorted(glob.glob(table.data_path.replace("file:", "") + "/*/_bucket=2026010100/**/*.parquet", recursive=True))

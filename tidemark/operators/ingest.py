@@ -30,6 +30,8 @@ from tidemark.operators.table import BATCH_COL, TimeSeriesTable, log_row, new_di
 
 # Rows of whole batches that one commit takes (a larger batch has a commit of its own).
 ROWS_PER_COMMIT = 50_000_000
+# Files of late rows that a folder gathers, while more commits follow, before one of them rewrites it.
+LATE_FILES = 16
 
 
 @dataclass
@@ -79,12 +81,15 @@ def ingest(
         if out:
             _refuse(table, out)
         pending = [r for r in pending if r["id"] in taken]
-    for group in whole_batches([(r["id"], r["n"]) for r in pending], rows_per_commit):
+    groups = whole_batches([(r["id"], r["n"]) for r in pending], rows_per_commit)
+    for group in groups:
         skipped = sorted({r["id"] for r in batches if group[0] < r["id"] < group[-1]} - set(group))
         rows = feed.where(F.col(batch_col).between(group[0], group[-1]))
         if skipped:
             rows = rows.where(~F.col(batch_col).isin(skipped))
-        out.extend(ingest_group(table, rows, batch_col=batch_col))
+        out.extend(ingest_group(table, rows, batch_col=batch_col, late_files=LATE_FILES if len(groups) > 1 else 0))
+    if not append_only:
+        put_in_order(table)
     return sorted(out, key=lambda s: s.batch_id)
 
 
@@ -151,12 +156,15 @@ def ingest_group(
     batch_col: str = "batch_id",
     epoch: int | None = None,
     stream: str | None = None,
+    late_files: int = 0,
 ) -> list[BatchStats]:
     """Apply the batches in ``rows`` as one commit; return per-batch statistics.
 
     Rows whose sequence number the table holds are replays and add nothing, so
     a batch may arrive in several parts.  ``stream`` and ``epoch`` name the
     micro-batch in the log.  The commit point is the log file written last.
+    A folder may gather up to ``late_files`` files of late rows before it is
+    rewritten in order; :func:`put_in_order` rewrites those that still hold some.
     """
     if not table.spec.seq_column:
         raise ValueError("ingest needs a table with a sequence column")
@@ -165,7 +173,7 @@ def ingest_group(
     # recomputes it from the feed.
     prepared = _by_number(table, rows, batch_col).persist()
     try:
-        return _apply(table, state, prepared, batch_col, (stream, epoch))
+        return _apply(table, state, prepared, batch_col, (stream, epoch), late_files)
     finally:
         prepared.unpersist()
 
@@ -180,7 +188,7 @@ def _by_number(table: TimeSeriesTable, rows: DataFrame, batch_col: str) -> DataF
     return prepared.repartition(key).dropDuplicates([batch_col, key])
 
 
-def _apply(table, state, prepared, batch_col, epoch) -> list[BatchStats]:
+def _apply(table, state, prepared, batch_col, epoch, late_files) -> list[BatchStats]:
     spec = table.spec
     ts, key = spec.ts_column, spec.seq_column
     shape = prepared.groupBy(batch_col).agg(F.min(key), F.max(key)).collect()
@@ -211,7 +219,7 @@ def _apply(table, state, prepared, batch_col, epoch) -> list[BatchStats]:
     # Group-sized; kept so the statistics pass and the write share one join.
     flagged = flagged.persist()
     try:
-        return _commit(table, state, prepared, flagged, batch_col, epoch, ids, parts, live, folder_max, table_max)
+        return _commit(table, state, prepared, flagged, batch_col, epoch, late_files, ids, parts, live, folder_max, table_max)
     finally:
         flagged.unpersist()
 
@@ -226,7 +234,7 @@ def _first_rows(table: TimeSeriesTable, valid: DataFrame, batch_col: str) -> Dat
     return grouped.select(key, "_first", "_row.*")
 
 
-def _commit(table, state, prepared, flagged, batch_col, epoch, ids, parts, live, folder_max, table_max):
+def _commit(table, state, prepared, flagged, batch_col, epoch, late_files, ids, parts, live, folder_max, table_max):
     spec = table.spec
     ts, key = spec.ts_column, spec.seq_column
     added = flagged.where(~F.col("_held")).drop("_held")
@@ -297,9 +305,13 @@ def _commit(table, state, prepared, flagged, batch_col, epoch, ids, parts, live,
             stats[r[0]].n_late = r["count"]
 
     # Physical plan per touched (partition, index folder): one whose new rows
-    # all follow its current rows gains a file; any other is rewritten, and
-    # the partition's other index folders keep their files.
-    rewrite = {f for f, (_, lo, _) in new_rows.items() if f in folder_max and lo <= folder_max[f]}
+    # all follow its current rows gains a file, as does one that may gather late
+    # files; any other is rewritten, and the partition's other index folders keep
+    # their files.
+    gathered = _late_files(parts)
+    rewrite = {
+        f for f, (_, lo, _) in new_rows.items() if f in folder_max and lo <= folder_max[f] and gathered.get(f, 0) >= late_files
+    }
 
     commit = state.next_commit
     log = []
@@ -360,6 +372,37 @@ def _commit(table, state, prepared, flagged, batch_col, epoch, ids, parts, live,
     return [stats[b] for b in ids]
 
 
+def _late_files(parts: list) -> dict[tuple, int]:
+    """Per folder that isn't in order: its live files, given by commit, that don't start after the ones before them."""
+    latest: dict[tuple, datetime] = {}
+    late: dict[tuple, int] = {}
+    for p in parts:
+        if p.folder in latest and p.min_ts <= latest[p.folder]:
+            late[p.folder] = late.get(p.folder, 0) + 1
+        latest[p.folder] = max(latest.get(p.folder, p.max_ts), p.max_ts)
+    return late
+
+
+def put_in_order(table: TimeSeriesTable) -> None:
+    """Rewrite the folders that gathered files of late rows, each in order, as one commit; others keep their files."""
+    state = table.state()
+    folders: dict[tuple, list] = {f: [] for f in _late_files(state.live)}
+    if not folders:
+        return
+    for p in state.live:
+        if p.folder in folders:
+            folders[p.folder].append(p)
+    dir_id, commit = new_dir_id(), state.next_commit
+    total = sum(p.n_rows for parts in folders.values() for p in parts)
+    table.write_folder(table.read(folders=set(folders), hidden=True).drop("_v"), dir_id, n_rows=total, n_folders=len(folders))
+    log = [
+        log_row(commit=commit, kind="part", bucket=bucket, sym=sym, op="base", dir_id=dir_id, n_rows=sum(p.n_rows for p in parts),
+                min_ts=min(p.min_ts for p in parts), max_ts=max(p.max_ts for p in parts))
+        for (bucket, sym), parts in folders.items()
+    ]
+    table.append_log(log + [log_row(commit=commit, kind="commit", op="order", n_rows=0)])
+
+
 def _refuse(table: TimeSeriesTable, refused: list[BatchStats]) -> None:
     """Log refused batches: the table is unchanged and they are not retried."""
     commit = table.next_commit()
