@@ -101,6 +101,11 @@ def test_feed_rows_are_shuffled_once_to_find_copies_and_first_batches(spark):
     assert {r.seq: r._first for r in firsts.collect()}[300] == 30
 
 
+def test_small_commit_runs_in_few_tasks(spark):
+    feed = spark.createDataFrame(feed_rows(), FEED_SCHEMA)
+    assert ingest._by_number(fresh_table(spark), feed, "batch_id", len(feed_rows())).rdd.getNumPartitions() == 1
+
+
 def test_replay_and_restart_change_nothing(spark):
     table = fresh_table(spark)
     feed = spark.createDataFrame(feed_rows(), FEED_SCHEMA)
