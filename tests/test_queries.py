@@ -1,14 +1,17 @@
 """Every job with expected-result SQL returns what the SQL states, on the smallest data set and on odd rows."""
 
 import uuid
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import dictionary
-from tidemark.operators.table import clone_table
+from tidemark.operators.table import TimeSeriesTable, clone_table
 from tidemark.plans import feed, readings, specs, streams, trades
+from tidemark.plans.catalog import table_folder
 from tidemark.session import work_root
+from tidemark.sources.raw import FEED_SCHEMA, TRADES_SCHEMA
 
 from .conftest import assert_same, duck
 
@@ -146,6 +149,18 @@ def test_vacuum_leaves_the_retained_months(spark, small_dir):
     assert all(r.n_removed >= r.dropped for r in report.collect())
 
 
+def test_vacuum_loads_the_trades_once(spark, tmp_path):
+    """Trades made up for the test."""
+    january, june = (datetime(2026, m, 5, tzinfo=timezone.utc) for m in (1, 6))
+    rows = [(i, "ZORB", 1.0, 1.0, t, "V", t) for i, t in enumerate((january, june, june))]
+    spark.createDataFrame(rows + rows[:1], TRADES_SCHEMA).write.parquet(f"{tmp_path}/trades.parquet")
+    late = [(100, 7, "ZORB", 1.0, 1.0, june, "V", june)]
+    spark.createDataFrame(late, FEED_SCHEMA).write.parquet(f"{tmp_path}/trade_batches.parquet")
+    report = {r.bucket: (r.dropped, r.n_rows) for r in feed.vacuum_superseded(spark, str(tmp_path)).collect()}
+    assert report == {2026010100: (True, 0), 2026060100: (False, 3)}
+    assert not TimeSeriesTable.exists(spark, table_folder(spark, str(tmp_path), "trades"))
+
+
 def test_unknown_symbol_has_no_trades_by_id(spark, small_dir):
     none = trades.trades_of_symbol_id(spark, small_dir, "no such symbol")
     assert none.count() == 0 and none.columns == trades.filter_symbol_id(spark, small_dir).columns

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import dictionary, gaps, ingest, inventory, retention, rollup, series
 from tidemark.operators.positions import with_position
-from tidemark.operators.table import BATCH_COL, TimeSeriesTable, create_table
-from tidemark.plans.catalog import SPREAD_COMMITS, TRADES_CUTOFF, TRADES_SPEC, copy_of, stored_trades, table_folder, writer_lock
+from tidemark.operators.table import BATCH_COL, TimeSeriesTable
+from tidemark.plans.catalog import SPREAD_COMMITS, TRADES_CUTOFF, TRADES_SPEC, copy_of, stored, stored_trades, writer_lock
 from tidemark.plans.trades import symbol_name
 from tidemark.session import configure
 from tidemark.sources.raw import TRADE_COLUMNS, read_raw
@@ -307,12 +307,10 @@ RETAINED_MONTHS_SQL = (
 def vacuum_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months of an ingested table after retention: rows left, and data folders removed from disk.
 
-    The table is this run's own copy of the trades, so no one else reads the
-    folders that it removes.
+    The trades are loaded into a table of this run's own, so no one else reads
+    the folders that it removes.
     """
-    source = stored_trades(spark, data_dir)
-    path = table_folder(spark, data_dir, f"trades-vacuumed-{uuid.uuid4().hex[:8]}")
-    table = create_table(spark, path, source.read(), TRADES_SPEC)
+    table = stored(spark, data_dir, "trades", TRADES_SPEC, f"trades-vacuumed-{uuid.uuid4().hex[:8]}")
     ingest.ingest(table, feed_rows(spark, data_dir))
     months = sorted({p.bucket for p in table.parts()})
     dropped = set(retention.retain(table, TRADES_CUTOFF))
