@@ -3,6 +3,7 @@
 import contextlib
 import glob
 import io
+import re
 import uuid
 from datetime import datetime, timedelta, timezone
 
@@ -69,6 +70,15 @@ def test_load_shuffles_rows_once_and_drops_copies(spark):
     assert sorted(r.seq for r in arranged.select("seq").collect()) == [*range(1, 400), 1001]
 
 
+def test_rows_are_shuffled_without_their_partition_columns(spark):
+    table = create_table(spark, fresh(spark), sample(spark), SPEC)
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        table.arrange(table.read(hidden=True), n_rows=400).explain("formatted")
+    shuffled = re.search(r"\) Exchange\nInput \[8\]: (.*)", shown.getvalue())[1]
+    assert "_bucket" not in shuffled and "_sym" not in shuffled
+
+
 def test_create_modes(spark):
     path = fresh(spark)
     df = sample(spark)

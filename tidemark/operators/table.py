@@ -425,13 +425,19 @@ class TimeSeriesTable:
         Range partitioning on (partition, hash folder, time, sequence) keeps
         every task's files ordered and splits a hot partition or symbol over
         many tasks instead of one.  Rows equal in all of these land in one task,
-        so ``drop_copies`` keeps one of each without another shuffle.
+        so ``drop_copies`` keeps one of each without another shuffle.  The
+        partition columns follow from a row's other values, so they are computed
+        again after the shuffle instead of taking part in it.
         """
         order = self.partition_columns + self.spec.order_columns
-        cols = self.columns + [BATCH_COL] + self.partition_columns
+        places = [self.bucket_expr()] + ([self.sym_expr(F.col(self.spec.index_column))] if self.indexed else [])
         # An explicit task count: adaptive coalescing would otherwise fold a
         # small input of many folders into one task that writes them serially.
-        spread = rows.select(*cols).repartitionByRange(self.write_width(n_rows, n_folders), *order)
+        # The batch, alike in most rows, goes first: rows compress best that way.
+        spread = rows.select(BATCH_COL, *self.columns).repartitionByRange(
+            self.write_width(n_rows, n_folders), *places, *self.spec.order_columns
+        )
+        spread = self.prepare(spread)
         if drop_copies:
             spread = spread.dropDuplicates(order)
         return spread.sortWithinPartitions(*order)
