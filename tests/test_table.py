@@ -79,6 +79,12 @@ def test_rows_are_shuffled_without_their_partition_columns(spark):
     assert "_bucket" not in shuffled and "_sym" not in shuffled
 
 
+def test_stored_files_are_compressed_with_zstd(spark):
+    table = create_table(spark, fresh(spark), sample(spark), SPEC)
+    files = glob.glob(f"{local(table.data_path)}/**/*.parquet", recursive=True)
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_create_modes(spark):
     path = fresh(spark)
     df = sample(spark)

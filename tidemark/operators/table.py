@@ -453,7 +453,7 @@ class TimeSeriesTable:
         """Write prepared rows, arranged in storage order, to a new commit folder."""
         out = f"{self.data_path}/_v={dir_id}"
         arranged = self.arrange(rows, n_rows, n_folders, drop_copies)
-        arranged.write.mode("errorifexists").partitionBy(*self.partition_columns).parquet(out)
+        arranged.write.mode("errorifexists").partitionBy(*self.partition_columns).parquet(out, compression="zstd")
         fs.mark_made(out)
 
     def write_quarantine(self, rows: DataFrame, dir_id: int, reason: str, count: bool = True) -> int:
