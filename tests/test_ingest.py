@@ -5,6 +5,7 @@ import glob
 import io
 import itertools
 import random
+import re
 import uuid
 from datetime import datetime, timedelta, timezone
 
@@ -101,6 +102,15 @@ def test_feed_rows_are_shuffled_once_to_find_copies_and_first_batches(spark):
     assert {r.seq: r._first for r in firsts.collect()}[300] == 30
 
 
+def test_feed_rows_are_shuffled_without_their_partition_columns(spark):
+    table = fresh_table(spark)
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        ingest._by_number(table, spark.createDataFrame(feed_rows(), FEED_SCHEMA), "batch_id").explain("formatted")
+    shuffled = re.search(r"\) Exchange\nInput \[8\]: (.*)", shown.getvalue())[1]
+    assert "_bucket" not in shuffled and "_sym" not in shuffled
+
+
 def test_small_commit_runs_in_few_tasks(spark):
     feed = spark.createDataFrame(feed_rows(), FEED_SCHEMA)
     assert ingest._by_number(fresh_table(spark), feed, "batch_id", len(feed_rows())).rdd.getNumPartitions() == 1

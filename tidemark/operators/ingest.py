@@ -189,11 +189,14 @@ def _by_number(table: TimeSeriesTable, rows: DataFrame, batch_col: str, n_rows:
     Few rows (``n_rows``) get few tasks, as each step of a commit runs that many.
     """
     key = table.spec.seq_column
-    prepared = table.prepare(rows.select(F.col(batch_col).cast("long").alias(batch_col), *table.columns))
+    rows = rows.select(F.col(batch_col).cast("long").alias(batch_col), *table.columns)
     tasks = None if n_rows is None else max(-(-n_rows // ROWS_PER_SMALL_TASK), 1)
     if tasks is None or tasks >= int(table.spark.conf.get("spark.sql.shuffle.partitions")):
-        return prepared.repartition(key).dropDuplicates([batch_col, key])
-    return prepared.repartition(tasks, key).dropDuplicates([batch_col, key])
+        spread = rows.repartition(key)
+    else:
+        spread = rows.repartition(tasks, key)
+    # Partition columns are computed after the shuffle, which is smaller without them.
+    return table.prepare(spread).dropDuplicates([batch_col, key])
 
 
 def _apply(table, state, prepared, shape, batch_col, epoch, late_files) -> list[BatchStats]:
